@@ -16,7 +16,13 @@ from encore.operators.aggregates import play_activity
 from encore.operators.ordering import top_k_per_group
 from encore.operators.predicates import PLAY
 from encore.operators.sessionize import sessions
-from encore.plans.staging import staged_events, timed_events
+from encore.plans.marts import SESSIONS_SQL
+from encore.plans.staging import (
+    STAGED_WITH_CONTEXT_SQL,
+    TIMED_SQL,
+    staged_events,
+    timed_events,
+)
 
 TOP_USERS = 100
 TOP_SONGS_PER_LOCATION = 10
@@ -190,3 +196,67 @@ def top_songs_per_location_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def user_listening_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_listening_summary(timed_events(spark, tables_dir))
+
+
+# DuckDB statements of these reports, used to check the Spark jobs.
+DAILY_ACTIVE_USERS_SQL = f"""SELECT CAST(event_timestamp AS DATE) AS activity_date,
+  count(DISTINCT user_id) AS active_users, count(*) AS plays
+FROM ({TIMED_SQL}) WHERE event_type = 'play' GROUP BY 1"""
+
+WEEKLY_ACTIVE_USERS_DAILY_SQL = f"""WITH plays AS (
+  SELECT user_id, CAST(event_timestamp AS DATE) AS d FROM ({TIMED_SQL}) WHERE event_type = 'play'),
+ends AS (SELECT DISTINCT d + CAST(k AS INTEGER) AS window_end_date FROM plays, range(7) AS r(k))
+SELECT window_end_date, count(DISTINCT user_id) AS active_users, count(*) AS plays
+FROM ends JOIN plays ON plays.d > ends.window_end_date - 7 AND plays.d <= ends.window_end_date
+GROUP BY window_end_date"""
+
+LOCATION_DAILY_ACTIVE_USERS_SQL = f"""SELECT CAST(event_timestamp AS DATE) AS activity_date, location,
+  count(DISTINCT user_id) AS active_users, count(*) AS plays
+FROM ({TIMED_SQL}) WHERE event_type = 'play' GROUP BY 1, 2"""
+
+DEVICE_MIX_DAILY_SQL = f"""SELECT CAST(event_timestamp AS DATE) AS activity_date, device,
+  count(*) AS events, count(DISTINCT user_id) AS users
+FROM ({TIMED_SQL}) GROUP BY 1, 2"""
+
+HOURLY_EVENT_COUNTS_SQL = f"""SELECT date_trunc('hour', event_timestamp) AS event_hour, event_type,
+  count(*) AS events, count(DISTINCT user_id) AS users
+FROM ({TIMED_SQL}) GROUP BY 1, 2"""
+
+NEW_LISTENERS_DAILY_SQL = f"""WITH ud AS (SELECT DISTINCT user_id, CAST(event_timestamp AS DATE) AS d FROM ({TIMED_SQL})),
+firsts AS (SELECT user_id, min(d) AS first_d FROM ud GROUP BY user_id)
+SELECT ud.d AS activity_date, count(*) AS active_users,
+  count(*) FILTER (WHERE firsts.first_d = ud.d) AS new_users,
+  count(*) FILTER (WHERE firsts.first_d < ud.d) AS returning_users
+FROM ud JOIN firsts USING (user_id) GROUP BY ud.d"""
+
+WEEKLY_RETENTION_COHORTS_SQL = f"""WITH uw AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', event_timestamp) AS DATE) AS w
+  FROM ({TIMED_SQL}) WHERE event_type = 'play'),
+c AS (SELECT user_id, min(w) AS cohort_week FROM uw GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, CAST((uw.w - c.cohort_week) // 7 AS INTEGER) AS week_offset, sizes.cohort_size,
+  count(*) AS retained_users
+FROM uw JOIN c USING (user_id) JOIN sizes USING (cohort_week)
+GROUP BY 1, 2, 3"""
+
+TOP_USERS_BY_PLAYS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY plays DESC, user_id) AS INTEGER) AS user_rank,
+  user_id, plays
+FROM (SELECT user_id, count(*) AS plays FROM ({STAGED_WITH_CONTEXT_SQL}) WHERE event_type = 'play' GROUP BY user_id)
+QUALIFY user_rank <= 100 ORDER BY user_rank"""
+
+TOP_SONGS_PER_LOCATION_SQL = f"""SELECT location, CAST(song_rank AS INTEGER) AS song_rank, song_id, play_count FROM (
+  SELECT location, song_id, count(*) AS play_count,
+    row_number() OVER (PARTITION BY location ORDER BY count(*) DESC, song_id) AS song_rank
+  FROM ({STAGED_WITH_CONTEXT_SQL})
+  WHERE event_type = 'play' AND song_id IS NOT NULL AND location IS NOT NULL
+  GROUP BY location, song_id) WHERE song_rank <= 10"""
+
+USER_LISTENING_SUMMARY_SQL = f"""WITH t AS ({TIMED_SQL}),
+totals AS (SELECT user_id, count(*) AS events, count(*) FILTER (WHERE event_type = 'play') AS plays,
+    count(DISTINCT song_id) FILTER (WHERE event_type = 'play') AS distinct_songs,
+    min(event_timestamp) AS first_event_time, max(event_timestamp) AS last_event_time
+  FROM t GROUP BY user_id),
+s AS (SELECT user_id, count(*) AS sessions, CAST(sum(session_duration_seconds) AS BIGINT) AS total_session_seconds
+  FROM ({SESSIONS_SQL}) GROUP BY user_id)
+SELECT totals.*, coalesce(s.sessions, 0) AS sessions, coalesce(s.total_session_seconds, 0) AS total_session_seconds
+FROM totals LEFT JOIN s USING (user_id)"""

@@ -22,7 +22,13 @@ from encore.operators.sessionize import (
     sessions,
 )
 from encore.plans.inputs import song_totals
-from encore.plans.staging import stage_song_counts, staged_events, timed_events
+from encore.plans.staging import (
+    STAGED_WITH_CONTEXT_SQL,
+    TIMED_SQL,
+    stage_song_counts,
+    staged_events,
+    timed_events,
+)
 from encore.sources.tables import store_table
 
 # The reporting range of the active-users mart: 1 May 2024 to 21 May 2024,
@@ -120,3 +126,55 @@ def user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the user sessions table and return it by user and start time."""
     mart = user_sessions(timed_events(spark, tables_dir))
     return order_sessions(store_table(mart, table_path(spark, USER_SESSIONS_TABLE)))
+
+
+# DuckDB statements of the marts, used to check the Spark jobs.
+
+TOP_SONGS_SQL = """SELECT song_id, song_title, artist_name, play_count AS total_play_count
+FROM song_count WHERE play_count > 0 ORDER BY total_play_count DESC, song_id"""
+
+TOP_N_SONGS_SQL = TOP_SONGS_SQL + " LIMIT 100"
+
+
+def _active_users_sql(start: str, end: str, more_than: int | None = None) -> str:
+    having = f"HAVING count(*) > {more_than}" if more_than is not None else ""
+    return f"""SELECT user_id, count(*) AS total_plays_last_7_days,
+  count(DISTINCT song_id) AS distinct_songs_played_last_7_days, max(event_timestamp) AS last_active_time
+FROM ({STAGED_WITH_CONTEXT_SQL})
+WHERE event_type = 'play' AND event_timestamp >= TIMESTAMP '{start}' AND event_timestamp < TIMESTAMP '{end}'
+GROUP BY user_id {having}
+ORDER BY total_plays_last_7_days DESC, last_active_time DESC, user_id"""
+
+
+ACTIVE_USERS_SQL = _active_users_sql("2024-05-01", "2024-05-21")
+ACTIVE_USERS_OVER_THRESHOLD_SQL = _active_users_sql("2024-05-01", "2024-05-21", 5)
+ACTIVE_USERS_TRAILING_7D_SQL = _active_users_sql("2024-05-14", "2024-05-21")
+
+# Sessions in SQL: a start flag per event, a running count, one row per session.
+SESSION_EVENTS_SQL = f"""WITH timed AS ({TIMED_SQL}),
+gaps AS (
+  SELECT *, lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS previous_event_timestamp
+  FROM timed),
+flags AS (
+  SELECT *, (epoch_us(event_timestamp) - epoch_us(previous_event_timestamp)) // 60000000 AS gap_minutes,
+    CASE WHEN previous_event_timestamp IS NULL
+      OR (epoch_us(event_timestamp) - epoch_us(previous_event_timestamp)) // 60000000 > 30 THEN 1 ELSE 0 END AS flag
+  FROM gaps)
+SELECT *, sum(flag) OVER (PARTITION BY user_id ORDER BY event_timestamp
+  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_number
+FROM flags"""
+
+SESSIONS_SQL = f"""WITH numbered AS ({SESSION_EVENTS_SQL}),
+grouped AS (
+  SELECT user_id, session_number, min(event_timestamp) AS session_start_time,
+    max(event_timestamp) AS session_end_time, count(*) AS total_events_in_session,
+    count(DISTINCT song_id) AS distinct_songs_in_session
+  FROM numbered GROUP BY user_id, session_number)
+SELECT CAST(CASE WHEN h >= 9223372036854775808 THEN h - 18446744073709551616 ELSE h END AS BIGINT) AS session_id,
+  user_id, session_start_time, session_end_time,
+  (epoch_us(session_end_time) - epoch_us(session_start_time)) // 1000000 AS session_duration_seconds,
+  total_events_in_session, distinct_songs_in_session
+FROM (SELECT *, CAST(CAST(('0x' || substr(md5(user_id || ':' || CAST(session_number AS VARCHAR)), 1, 16)) AS UBIGINT)
+  AS HUGEINT) AS h FROM grouped)"""
+
+USER_SESSIONS_SQL = SESSIONS_SQL + " ORDER BY user_id, session_start_time"

@@ -61,3 +61,24 @@ def stage_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_song_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged song totals, also exposed to SQL as ``stg_song_counts``."""
     return expose_view(stage_song_counts(song_totals(spark, tables_dir)), STAGED_SONG_COUNTS_VIEW)
+
+
+# DuckDB statement of the staging rule, used to check the Spark jobs: the
+# event time of trimmed ISO text with a T, two-digit fields (hour 00 to 23),
+# an optional fraction of 1 to 9 digits (cut to microseconds) and a Z.
+EVENT_TIME_SQL = r"""CASE WHEN regexp_full_match(trim("timestamp", ' '),
+    '\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):\d{2}:\d{2}(\.\d{1,9})?Z')
+  THEN try_cast(regexp_replace(regexp_replace(trim("timestamp", ' '), '(\.\d{6})\d+Z$', '\1Z'), 'Z$', '')
+    AS TIMESTAMP) END"""
+
+STAGED_WITH_CONTEXT_SQL = f"""SELECT user_id, event_type, {EVENT_TIME_SQL} AS event_timestamp, song_id,
+  song_title, artist_name, device, location
+FROM listen_events
+WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND "timestamp" IS NOT NULL"""
+
+TIMED_SQL = f"SELECT * FROM ({STAGED_WITH_CONTEXT_SQL}) WHERE event_timestamp IS NOT NULL"
+
+STAGE_EVENTS_SQL = f"""SELECT user_id, event_type, event_timestamp, song_id, song_title, artist_name
+FROM ({STAGED_WITH_CONTEXT_SQL})"""
+
+STAGE_SONG_COUNTS_SQL = "SELECT song_id, song_title, artist_name, play_count FROM song_count"
