@@ -151,7 +151,9 @@ ACTIVE_USERS_OVER_THRESHOLD_SQL = _active_users_sql("2024-05-01", "2024-05-21",
 ACTIVE_USERS_TRAILING_7D_SQL = _active_users_sql("2024-05-14", "2024-05-21")
 
 # Sessions in SQL: a start flag per event, a running count, one row per session.
-SESSION_EVENTS_SQL = f"""WITH timed AS ({TIMED_SQL}),
+def session_events_sql(timed: str = TIMED_SQL) -> str:
+    """Every timed event with its gap and session number (DuckDB)."""
+    return f"""WITH timed AS ({timed}),
 gaps AS (
   SELECT *, lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS previous_event_timestamp
   FROM timed),
@@ -164,7 +166,10 @@ SELECT *, sum(flag) OVER (PARTITION BY user_id ORDER BY event_timestamp
   RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_number
 FROM flags"""
 
-SESSIONS_SQL = f"""WITH numbered AS ({SESSION_EVENTS_SQL}),
+
+def sessions_sql(timed: str = TIMED_SQL) -> str:
+    """One row per session of the timed events (DuckDB)."""
+    return f"""WITH numbered AS ({session_events_sql(timed)}),
 grouped AS (
   SELECT user_id, session_number, min(event_timestamp) AS session_start_time,
     max(event_timestamp) AS session_end_time, count(*) AS total_events_in_session,
@@ -177,4 +182,8 @@ SELECT CAST(CASE WHEN h >= 9223372036854775808 THEN h - 18446744073709551616 ELS
 FROM (SELECT *, CAST(CAST(('0x' || substr(md5(user_id || ':' || CAST(session_number AS VARCHAR)), 1, 16)) AS UBIGINT)
   AS HUGEINT) AS h FROM grouped)"""
 
+
+SESSION_EVENTS_SQL = session_events_sql()
+SESSIONS_SQL = sessions_sql()
+
 USER_SESSIONS_SQL = SESSIONS_SQL + " ORDER BY user_id, session_start_time"

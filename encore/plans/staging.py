@@ -71,12 +71,23 @@ EVENT_TIME_SQL = r"""CASE WHEN regexp_full_match(trim("timestamp", ' '),
   THEN try_cast(regexp_replace(regexp_replace(trim("timestamp", ' '), '(\.\d{6})\d+Z$', '\1Z'), 'Z$', '')
     AS TIMESTAMP) END"""
 
-STAGED_WITH_CONTEXT_SQL = f"""SELECT user_id, event_type, {EVENT_TIME_SQL} AS event_timestamp, song_id,
+
+
+def staged_sql(source: str = "listen_events") -> str:
+    """Staged rows of a relation with the raw event columns (DuckDB)."""
+    return f"""SELECT user_id, event_type, {EVENT_TIME_SQL} AS event_timestamp, song_id,
   song_title, artist_name, device, location
-FROM listen_events
+FROM {source}
 WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND "timestamp" IS NOT NULL"""
 
-TIMED_SQL = f"SELECT * FROM ({STAGED_WITH_CONTEXT_SQL}) WHERE event_timestamp IS NOT NULL"
+
+def timed_sql(source: str = "listen_events") -> str:
+    return f"SELECT * FROM ({staged_sql(source)}) WHERE event_timestamp IS NOT NULL"
+
+
+STAGED_WITH_CONTEXT_SQL = staged_sql()
+
+TIMED_SQL = timed_sql()
 
 STAGE_EVENTS_SQL = f"""SELECT user_id, event_type, event_timestamp, song_id, song_title, artist_name
 FROM ({STAGED_WITH_CONTEXT_SQL})"""

@@ -11,7 +11,10 @@ from encore.operators.predicates import PLAY
 from encore.operators.sessionize import SESSION_COLUMNS, sessions
 from encore.plans import marts
 from encore.plans.inputs import raw_events, song_totals, topic_records
+from encore.plans.marts import sessions_sql
+from encore.plans.messages import DECODED_RECORDS_SQL, TOPIC_EVENTS_SQL
 from encore.plans.staging import (
+    staged_sql,
     STAGED_EVENTS_VIEW,
     STAGED_SONG_COUNTS_VIEW,
     stage_events,
@@ -217,3 +220,27 @@ def build_core_marts(spark: SparkSession, raw: DataFrame, song_count: DataFrame)
 
 def build_core_marts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_core_marts(spark, raw_events(spark, tables_dir), song_totals(spark, tables_dir))
+
+
+# DuckDB statements of these jobs' results, used to check the Spark jobs.
+_FIELDS_SQL = ", ".join(EVENT_FIELDS)
+
+LOAD_LAKE_HOUR_SQL = f"""SELECT {_FIELDS_SQL}, ingest_time FROM listen_events
+WHERE date_trunc('hour', ingest_time) <> TIMESTAMPTZ '2024-05-10 13:00:00+00'
+UNION ALL
+SELECT {_FIELDS_SQL}, record_time AS ingest_time FROM {TOPIC_EVENTS_SQL}
+WHERE date_trunc('hour', record_time) = TIMESTAMPTZ '2024-05-10 13:00:00+00'"""
+
+LAKE_ROWS_SQL = f"""SELECT topic, "partition", "offset", record_time AS ingest_time,
+  date_trunc('hour', record_time) AS ingest_hour, {_FIELDS_SQL}, bad_payload
+FROM ({DECODED_RECORDS_SQL})"""
+
+BACKFILL_LAKE_DAY_SQL = f"""SELECT * FROM ({LAKE_ROWS_SQL})
+WHERE ingest_time >= TIMESTAMPTZ '2024-05-10 00:00:00+00' AND ingest_time < TIMESTAMPTZ '2024-05-11 00:00:00+00'"""
+
+_BOTH_EVENTS_SQL = f"""(SELECT {_FIELDS_SQL} FROM listen_events
+  UNION ALL SELECT {_FIELDS_SQL} FROM {TOPIC_EVENTS_SQL})"""
+
+SESSIONS_INCREMENTAL_UPSERT_SQL = sessions_sql(
+    f"SELECT * FROM ({staged_sql(_BOTH_EVENTS_SQL)}) WHERE event_timestamp IS NOT NULL"
+)

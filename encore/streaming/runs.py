@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.config import fresh_path, table_path
 from encore.plans.inputs import TOPIC_RECORDS
+from encore.plans.messages import DECODED_RECORDS_SQL
+from encore.plans.warehouse import LAKE_ROWS_SQL
 from encore.sources.lake import LAKE_COLUMNS
 from encore.sources.topic import file_topic_stream
 from encore.streaming import jobs
@@ -62,3 +64,26 @@ def stream_dedupe_messages_job(spark: SparkSession, tables_dir: str) -> DataFram
     path = table_path(spark, STREAM_DEDUPED_TABLE)
     run_to_end(jobs.dedupe_messages(topic_stream(spark, tables_dir), path, fresh_path(spark, "checkpoints"), once=True))
     return spark.read.parquet(path)
+
+
+# DuckDB statements of the final tables, used to check the stream jobs: a
+# finished stream equals the same counts done in one batch.
+STREAM_EVENTS_TO_LAKE_SQL = LAKE_ROWS_SQL
+
+STREAM_SONG_COUNTS_SQL = f"""SELECT song_id, song_title, artist_name, count(*) AS play_count
+FROM ({DECODED_RECORDS_SQL}) WHERE event_type = 'play' AND song_id IS NOT NULL
+GROUP BY song_id, song_title, artist_name"""
+
+STREAM_EVENT_COUNTS_SQL = f"""SELECT event_type, song_id, count(*) AS event_count
+FROM ({DECODED_RECORDS_SQL}) GROUP BY event_type, song_id"""
+
+STREAM_LOCATION_COUNTS_SQL = f"""SELECT location, song_id, count(*) AS event_count
+FROM ({DECODED_RECORDS_SQL}) GROUP BY location, song_id"""
+
+STREAM_DEDUPE_MESSAGES_SQL = f"""SELECT topic, "partition", "offset", record_time, user_id, event_type, "timestamp",
+  song_id, song_title, artist_name, device, location
+FROM ({DECODED_RECORDS_SQL})
+QUALIFY value IS NULL
+  OR lag(record_time) OVER (PARTITION BY value ORDER BY record_time, "partition", "offset") IS NULL
+  OR record_time - lag(record_time) OVER (PARTITION BY value ORDER BY record_time, "partition", "offset")
+    > INTERVAL 10 MINUTE"""

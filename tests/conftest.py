@@ -56,6 +56,33 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+TABLES = ("listen_events", "topic_messages", "song_count", "dataset_lines")
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    """DuckDB with the project tables of sf0.01 as views under their names."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(sf001, name)}.parquet')")
+    yield con
+    con.close()
+
+
+def check_against_sql(df, duck, sql):
+    """Assert that a DataFrame holds the rows of a DuckDB statement (as a multiset)."""
+    expected = duck.execute(sql)
+    names = [d[0] for d in expected.description]
+    assert df.columns == names
+    got = as_multiset(tuple(r) for r in df.collect())
+    want = as_multiset(expected.fetchall())
+    assert len(got) == len(want)
+    assert got == want
+
+
 def normalize(value):
     """Comparable form of a cell: floats rounded, times naive UTC."""
     if isinstance(value, float):
