@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.config import table_path
+from encore.config import fresh_path, table_path
 from encore.functions.payloads import EVENT_FIELDS
 from encore.operators.predicates import PLAY
 from encore.operators.sessionize import SESSION_COLUMNS, sessions
 from encore.plans import marts
-from encore.plans.inputs import raw_events, song_totals, topic_records
+from encore.plans.inputs import csv_lines, raw_events, song_totals, topic_records
 from encore.plans.marts import sessions_sql
 from encore.plans.messages import DECODED_RECORDS_SQL, TOPIC_EVENTS_SQL
 from encore.plans.staging import (
@@ -27,12 +27,13 @@ from encore.sources.lake import (
     day_bounds,
     lake_rows,
     load_hour_into_warehouse,
+    load_lake_hours,
     read_lake,
     read_warehouse_events,
     write_lake_partitions,
 )
 from encore.sources.tables import expose_view, store_table
-from encore.sources.topic import decode_records
+from encore.sources.topic import decode_records, file_topic_stream
 
 # The ingest hour reloaded by the hourly load job and the day rebuilt by the
 # backfill job.
@@ -222,6 +223,54 @@ def build_core_marts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_core_marts(spark, raw_events(spark, tables_dir), song_totals(spark, tables_dir))
 
 
+PIPELINE_TOPIC = "pipeline_topic"
+PIPELINE_LAKE = "pipeline_lake"
+PIPELINE_WAREHOUSE = "pipeline_raw_user_events"
+PIPELINE_SONG_COUNT = "pipeline_song_count"
+
+
+def end_to_end_run(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Event files through publishing, the stream, the lake, the warehouse and the marts.
+
+    1. Every data line of the CSV files is published as one JSON message to
+       the (file-backed) event topic.
+    2. The stream job decodes the topic into the lake, partitioned by ingest
+       hour; the count stream keeps the song_count table current.
+    3. The lake's hours are loaded into the warehouse events table.
+    4. The core marts are rebuilt from the warehouse tables.
+
+    Returns one row per table written with its row count.
+    """
+    from encore.plans.messages import EVENT_TOPIC, publish_event_files
+    from encore.streaming import jobs
+    from encore.streaming.runs import run_to_end
+
+    topic = table_path(spark, PIPELINE_TOPIC)
+    lake = table_path(spark, PIPELINE_LAKE)
+    warehouse = table_path(spark, PIPELINE_WAREHOUSE)
+    song_count = table_path(spark, PIPELINE_SONG_COUNT)
+    publish_event_files(lines, EVENT_TOPIC, file_topic_path=topic)
+    run_to_end(jobs.events_to_lake(file_topic_stream(spark, topic), lake, fresh_path(spark, "checkpoints"), once=True))
+    run_to_end(
+        jobs.running_counts(file_topic_stream(spark, topic), "songs", song_count, fresh_path(spark, "checkpoints"), once=True)
+    )
+    load_lake_hours(read_lake(spark, lake), warehouse)
+    marts_built = build_core_marts(
+        spark, read_warehouse_events(spark, warehouse).drop("load_hour"), spark.read.parquet(song_count)
+    )
+    sources = None
+    for name, path in ((PIPELINE_LAKE, lake), (PIPELINE_WAREHOUSE, warehouse), (PIPELINE_SONG_COUNT, song_count)):
+        size = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows"
+        )
+        sources = size if sources is None else sources.unionByName(size)
+    return sources.unionByName(marts_built)
+
+
+def end_to_end_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return end_to_end_run(spark, csv_lines(spark, tables_dir))
+
+
 # DuckDB statements of these jobs' results, used to check the Spark jobs.
 _FIELDS_SQL = ", ".join(EVENT_FIELDS)
 

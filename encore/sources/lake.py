@@ -44,9 +44,14 @@ def lake_rows(records: DataFrame) -> DataFrame:
 
 
 def write_lake_partitions(rows: DataFrame, lake_path: str) -> None:
-    """Replace the ingest-hour partitions present in ``rows``; keep the rest."""
+    """Replace the ingest-hour partitions present in ``rows``; keep the rest.
+
+    The rebalance hint lets adaptive execution cut a large hour into several
+    files and merge small hours, instead of one task per hour.
+    """
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", "ingest_hour")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_hour")
         .parquet(lake_path)
@@ -71,11 +76,15 @@ def _hour_text(hour: str) -> str:
 
 
 def build_warehouse_events(events: DataFrame, warehouse_path: str) -> None:
-    """Write raw events as the warehouse table, one partition per ingest hour."""
+    """Write raw events as the warehouse table, one partition per ingest hour.
+
+    Rows are rebalanced by hour: adaptive execution splits a busy hour over
+    several tasks and packs quiet hours together, so file sizes stay even.
+    """
     (
         events.select(*EVENT_FIELDS, "ingest_time")
         .withColumn(WAREHOUSE_HOUR, hour_key(utc_hour("ingest_time")))
-        .repartition(WAREHOUSE_HOUR)
+        .hint("rebalance", WAREHOUSE_HOUR)
         .write.mode("overwrite")
         .partitionBy(WAREHOUSE_HOUR)
         .parquet(warehouse_path)
@@ -102,6 +111,24 @@ def load_hour_into_warehouse(lake: DataFrame, warehouse_path: str, hour: str) ->
     )
 
 
+def load_lake_hours(lake: DataFrame, warehouse_path: str) -> None:
+    """Load every ingest hour present in the lake, replacing those hours only.
+
+    Equivalent to running the hourly load for each hour the lake holds, as
+    one job with a dynamic partition overwrite.
+    """
+    rows = lake.where(F.col("is_event")).select(
+        *EVENT_FIELDS, "ingest_time", hour_key(F.col("ingest_hour")).alias(WAREHOUSE_HOUR)
+    )
+    (
+        rows.hint("rebalance", WAREHOUSE_HOUR)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(WAREHOUSE_HOUR)
+        .parquet(warehouse_path)
+    )
+
+
 def day_bounds(day: str) -> tuple[int, int]:
     """Microsecond range ``[start, end)`` of a UTC date given as text."""
     from datetime import date
