@@ -2,9 +2,9 @@
 
 Each round is one join of the edge table with the current vertex values and
 one aggregation per target vertex. The edge table is cached once; vertex
-values are checkpointed every few rounds so lineage (and recovery work
-after a lost executor) stays short. Only scalars (convergence measures,
-dangling mass) reach the driver.
+values are checkpointed every round, so lineage (and the work to recover a
+lost executor) stays one round long and the plan never grows. Only scalars
+(convergence measures, dangling mass) reach the driver.
 """
 
 from __future__ import annotations
@@ -14,13 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-CHECKPOINT_EVERY = 10
-
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        return df.checkpoint()
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def pagerank(
@@ -30,7 +23,7 @@ def pagerank(
     weight: str = "weight",
     damping: float = DAMPING,
     tolerance: float = 1e-10,
-    max_rounds: int = 500,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """Stationary importance of every vertex of a weighted directed graph.
 
@@ -38,12 +31,20 @@ def pagerank(
     with ``D`` the rank held by vertices without outgoing edges, by power
     iteration until the L1 change falls below ``tolerance``. Returns
     ``vertex`` and ``rank`` (summing to 1).
+
+    The edge table is hash-partitioned by source and the rank table by
+    vertex with the same partition count, so a round's join with the edges
+    and its join with the summed contributions need no shuffle; the only
+    exchange per round is the aggregation by target vertex.
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     out_weight = e.groupBy("src").agg(F.sum("w").alias("_out"))
     probs = (
         e.join(out_weight, "src")
         .select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
+        .repartition(parts, "src")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     vertices = (
@@ -52,42 +53,39 @@ def pagerank(
         .distinct()
         .join(out_weight.select(F.col("src").alias("vertex"), F.lit(False).alias("_sink")), "vertex", "left")
         .select("vertex", F.coalesce("_sink", F.lit(True)).alias("dangling"))
+        .repartition(parts, "vertex")
         .checkpoint()
     )
     n = vertices.count()
     if n == 0:
+        probs.unpersist()
         return vertices.select("vertex", F.lit(0.0).alias("rank"))
-    ranks = vertices.select("vertex", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = 1.0 * vertices.where("dangling").count() / n
+    state = vertices.withColumn("rank", F.lit(1.0 / n))
+    dangling_mass = vertices.where("dangling").count() / n
     base = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         contrib = (
-            probs.join(ranks.select(F.col("vertex").alias("src"), "rank"), "src")
+            probs.join(state.select(F.col("vertex").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
         spread = damping * dangling_mass / n
-        previous = ranks
-        ranks = vertices.join(contrib, vertices["vertex"] == contrib["dst"], "left").select(
-            "vertex",
-            (F.lit(base + spread) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-        )
-        ranks = _cut(ranks, round_no)
-        stats = (
-            ranks.join(previous.select("vertex", F.col("rank").alias("_old")), "vertex")
-            .join(vertices, "vertex")
-            .agg(
-                F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("mass"),
-            )
-            .first()
+        fresh = F.lit(base + spread) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
+        stepped = (
+            state.join(contrib, state["vertex"] == contrib["dst"], "left")
+            .select("vertex", "dangling", fresh.alias("rank"), F.col("rank").alias("_old"))
+            .checkpoint()
         )
-        previous.unpersist()
+        stats = stepped.agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("mass"),
+        ).first()
+        state = stepped.select("vertex", "dangling", "rank")
         dangling_mass = stats["mass"] or 0.0
         if stats["delta"] < tolerance:
             break
     probs.unpersist()
-    return ranks.select("vertex", "rank")
+    return state.select("vertex", "rank")
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 200) -> DataFrame:

@@ -131,7 +131,8 @@ def _user_bucket(user: str = "user_id") -> F.Column:
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "user_bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("user_bucket")
         .parquet(path)
