@@ -42,7 +42,7 @@ BACKFILL_DAY = "2024-05-10"
 
 LAKE_TABLE = "event_lake"
 WAREHOUSE_EVENTS_TABLE = "raw_user_events"
-SONG_COUNT_TABLE = "song_count"
+SONG_COUNT_TABLE = "warehouse_song_count"
 SESSION_EVENTS_TABLE = "session_events"
 SESSIONS_TABLE = "user_sessions"
 
