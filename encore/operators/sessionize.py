@@ -156,7 +156,61 @@ def sessions(
     ts: str = "event_timestamp",
     gap: int = DEFAULT_GAP_MINUTES,
     slice_minutes: int = DEFAULT_SLICE_MINUTES,
+    song: str = "song_id",
 ) -> DataFrame:
-    """Split events into inactivity sessions and summarize each (with its number)."""
-    numbered = number_sessions(events.select(user, ts, "song_id"), user, ts, gap, slice_minutes)
-    return summarize_sessions(numbered, user, ts)
+    """Split events into inactivity sessions and summarize each (with its number).
+
+    One pass over the events: the slice window numbers the runs inside each
+    (user, slice), and the rows are reduced at once to one cell per (user,
+    slice, run, song) holding first time, last time and row count. Both the
+    per-slice summary and the sessions are built from those cells, which are
+    far fewer than the events, so the events are read and shuffled once.
+    """
+    e = require_not_null(events.select(user, ts, song), [user, ts]).withColumn(
+        SLICE, time_bucket(ts, slice_minutes * MICROS_PER_MINUTE)
+    )
+    local = Window.partitionBy(user, SLICE).orderBy(ts)
+    e = e.withColumn(_PREV_LOCAL, F.lag(ts).over(local))
+    e = e.withColumn(
+        _STARTS_LOCAL,
+        F.when(F.col(_PREV_LOCAL).isNotNull() & (gap_minutes(ts, _PREV_LOCAL) > gap), 1).otherwise(0),
+    )
+    e = e.withColumn(
+        _RUN_LOCAL,
+        F.sum(_STARTS_LOCAL).over(local.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    cells = e.groupBy(user, SLICE, _RUN_LOCAL, song).agg(
+        F.min(ts).alias(_FIRST), F.max(ts).alias(_LAST), F.count(F.lit(1)).alias(_N_ROWS)
+    )
+    per_user = Window.partitionBy(user).orderBy(SLICE)
+    before = per_user.rowsBetween(Window.unboundedPreceding, -1)
+    slices = (
+        cells.groupBy(user, SLICE)
+        .agg(F.min(_FIRST).alias(_FIRST), F.max(_LAST).alias(_LAST), F.max(_RUN_LOCAL).alias(_N_STARTS))
+        .withColumn(_PREV_SLICE_LAST, F.lag(_LAST).over(per_user))
+        .withColumn(_FIRST_FLAG, session_start_flag(_FIRST, _PREV_SLICE_LAST, gap))
+        .withColumn(
+            _SESSION_OFFSET,
+            F.coalesce(F.sum(F.col(_FIRST_FLAG) + F.col(_N_STARTS)).over(before), F.lit(0)),
+        )
+        .select(user, SLICE, _FIRST_FLAG, _SESSION_OFFSET)
+    )
+    numbered = cells.join(slices, [user, SLICE]).withColumn(
+        "session_number", (F.col(_SESSION_OFFSET) + F.col(_FIRST_FLAG) + F.col(_RUN_LOCAL)).cast("long")
+    )
+    g = numbered.groupBy(user, "session_number").agg(
+        F.min(_FIRST).alias("session_start_time"),
+        F.max(_LAST).alias("session_end_time"),
+        F.sum(_N_ROWS).cast("long").alias("total_events_in_session"),
+        F.count_distinct(song).alias("distinct_songs_in_session"),
+    )
+    return g.select(
+        session_fingerprint(user, "session_number").alias("session_id"),
+        F.col(user).alias("user_id"),
+        "session_start_time",
+        "session_end_time",
+        duration_seconds("session_end_time", "session_start_time").alias("session_duration_seconds"),
+        "total_events_in_session",
+        "distinct_songs_in_session",
+        "session_number",
+    )

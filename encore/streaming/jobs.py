@@ -198,23 +198,43 @@ _KEPT_SCHEMA = StructType(
 _STATE_SCHEMA = StructType([StructField("kept_micros", LongType())])
 
 
+def _micros(ts: pd.Series) -> pd.Series:
+    if getattr(ts.dt, "tz", None) is not None:
+        ts = ts.dt.tz_convert("UTC").dt.tz_localize(None)
+    return ts.astype("datetime64[us]").astype("int64")
+
+
 def _first_delivery(key, frames, state):
+    """Pass the earliest copy of a payload; drop copies within 10 minutes of it.
+
+    Memory stays bounded however many copies arrive: each Arrow batch is
+    reduced to its earliest copy per 10-minute bucket before the buckets'
+    candidates are walked in time order.
+    """
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(frames), ignore_index=True).sort_values(["timestamp", "partition", "offset"])
+    order = ["micros", "partition", "offset"]
+    best = None
+    for frame in frames:
+        frame = frame.assign(micros=_micros(frame["timestamp"]))
+        frame = frame.assign(bucket=frame["micros"] // RETRY_WINDOW_MICROS)
+        earliest = frame.sort_values(order).drop_duplicates("bucket")
+        merged = earliest if best is None else pd.concat([best, earliest], ignore_index=True)
+        best = merged.sort_values(order).drop_duplicates("bucket")
+    if best is None:
+        return
     kept_micros = state.get[0] if state.exists else None
     keep = []
-    for row in rows.itertuples(index=False):
-        micros = int(pd.Timestamp(row.timestamp).value // 1000)
-        if kept_micros is None or micros - kept_micros > RETRY_WINDOW_MICROS:
+    for row in best.sort_values(order).itertuples(index=False):
+        if kept_micros is None or row.micros - kept_micros > RETRY_WINDOW_MICROS:
             keep.append(row)
-            kept_micros = micros
+            kept_micros = int(row.micros)
     state.update((kept_micros,))
     expiry_ms = kept_micros // 1000 + RETRY_WINDOW_MICROS // 1000
     state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
     if keep:
-        yield pd.DataFrame(keep, columns=rows.columns)[list(_KEPT_SCHEMA.fieldNames())]
+        yield pd.DataFrame(keep, columns=best.columns)[list(_KEPT_SCHEMA.fieldNames())]
 
 
 def dedupe_messages(records: DataFrame, path: str, checkpoint: str, once: bool = False) -> StreamingQuery:
