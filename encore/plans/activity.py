@@ -260,3 +260,41 @@ s AS (SELECT user_id, count(*) AS sessions, CAST(sum(session_duration_seconds) A
   FROM ({SESSIONS_SQL}) GROUP BY user_id)
 SELECT totals.*, coalesce(s.sessions, 0) AS sessions, coalesce(s.total_session_seconds, 0) AS total_session_seconds
 FROM totals LEFT JOIN s USING (user_id)"""
+
+
+def listener_churn_weekly(timed: DataFrame) -> DataFrame:
+    """Per Monday week: listeners with a play, how many play again the next week, how many do not.
+
+    Weeks are reported up to the last week before the latest week with plays,
+    so that every reported week has a following week to look at.
+    """
+    user_weeks = _plays(timed).select("user_id", utc_week_start("event_timestamp").alias("week")).distinct()
+    following = user_weeks.select("user_id", F.date_sub("week", 7).alias("week"), F.lit(1).alias("_back"))
+    joined = user_weeks.join(following, ["user_id", "week"], "left")
+    per_week = joined.groupBy("week").agg(
+        F.count(F.lit(1)).alias("active_users"), F.count("_back").alias("retained_next_week")
+    )
+    last = user_weeks.agg(F.max("week")).first()[0]
+    return (
+        per_week.where(F.col("week") < F.lit(last))
+        .select(
+            F.col("week").alias("week_start"),
+            "active_users",
+            "retained_next_week",
+            (F.col("active_users") - F.col("retained_next_week")).alias("churned_next_week"),
+        )
+    )
+
+
+def listener_churn_weekly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listener_churn_weekly(timed_events(spark, tables_dir))
+
+
+LISTENER_CHURN_WEEKLY_SQL = f"""WITH uw AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', event_timestamp) AS DATE) AS w
+  FROM ({TIMED_SQL}) WHERE event_type = 'play')
+SELECT a.w AS week_start, count(*) AS active_users, count(b.user_id) AS retained_next_week,
+  count(*) - count(b.user_id) AS churned_next_week
+FROM uw a LEFT JOIN uw b ON a.user_id = b.user_id AND b.w = a.w + 7
+WHERE a.w < (SELECT max(w) FROM uw)
+GROUP BY a.w"""
