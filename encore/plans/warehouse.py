@@ -224,10 +224,10 @@ def build_core_marts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_core_marts(spark, raw_events(spark, tables_dir), song_totals(spark, tables_dir))
 
 
-PIPELINE_TOPIC = "pipeline_topic"
-PIPELINE_LAKE = "pipeline_lake"
-PIPELINE_WAREHOUSE = "pipeline_raw_user_events"
-PIPELINE_SONG_COUNT = "pipeline_song_count"
+RUN_TOPIC = "end_to_end_topic"
+RUN_LAKE = "end_to_end_lake"
+RUN_WAREHOUSE = "end_to_end_raw_user_events"
+RUN_SONG_COUNT = "end_to_end_song_count"
 
 
 def end_to_end_run(spark: SparkSession, lines: DataFrame) -> DataFrame:
@@ -246,10 +246,10 @@ def end_to_end_run(spark: SparkSession, lines: DataFrame) -> DataFrame:
     from encore.streaming import jobs
     from encore.streaming.runs import run_to_end
 
-    topic = table_path(spark, PIPELINE_TOPIC)
-    lake = table_path(spark, PIPELINE_LAKE)
-    warehouse = table_path(spark, PIPELINE_WAREHOUSE)
-    song_count = table_path(spark, PIPELINE_SONG_COUNT)
+    topic = table_path(spark, RUN_TOPIC)
+    lake = table_path(spark, RUN_LAKE)
+    warehouse = table_path(spark, RUN_WAREHOUSE)
+    song_count = table_path(spark, RUN_SONG_COUNT)
     publish_event_files(lines, EVENT_TOPIC, file_topic_path=topic)
     run_to_end(jobs.events_to_lake(file_topic_stream(spark, topic), lake, fresh_path(spark, "checkpoints"), once=True))
     run_to_end(
@@ -260,7 +260,7 @@ def end_to_end_run(spark: SparkSession, lines: DataFrame) -> DataFrame:
         spark, read_warehouse_events(spark, warehouse).drop("load_hour"), spark.read.parquet(song_count)
     )
     sources = None
-    for name, path in ((PIPELINE_LAKE, lake), (PIPELINE_WAREHOUSE, warehouse), (PIPELINE_SONG_COUNT, song_count)):
+    for name, path in ((RUN_LAKE, lake), (RUN_WAREHOUSE, warehouse), (RUN_SONG_COUNT, song_count)):
         size = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         )

@@ -262,12 +262,12 @@ def test_segments_cover_every_listener(spark, sf0001):
     assert {r.segment for r in rows} <= set(range(learning.SEGMENTS))
 
 
-def test_core_marts_and_pipeline_sizes(spark, sf0001):
+def test_core_marts_and_end_to_end_sizes(spark, sf0001):
     sizes = {r.table_name: r.rows for r in warehouse.build_core_marts_job(spark, sf0001).collect()}
     assert sizes[marts.TOP_SONGS_TABLE] == marts.top_songs_job(spark, sf0001).count()
     assert sizes[marts.ACTIVE_USERS_TABLE] == marts.active_users_job(spark, sf0001).count()
     assert sizes[marts.USER_SESSIONS_TABLE] == marts.user_sessions_job(spark, sf0001).count()
     run = {r.table_name: r.rows for r in warehouse.end_to_end_run_job(spark, sf0001).collect()}
     lines = parsed_lines(sf0001)
-    assert run[warehouse.PIPELINE_LAKE] == len(lines)
-    assert run[warehouse.PIPELINE_WAREHOUSE] == len(lines)
+    assert run[warehouse.RUN_LAKE] == len(lines)
+    assert run[warehouse.RUN_WAREHOUSE] == len(lines)
