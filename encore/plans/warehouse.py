@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from encore.config import fresh_path, table_path
 from encore.functions.payloads import EVENT_FIELDS
 from encore.operators.predicates import PLAY
-from encore.operators.sessionize import SESSION_COLUMNS, sessions
+from encore.functions.keys import session_fingerprint
+from encore.functions.times import gap_minutes
+from encore.operators.sessionize import DEFAULT_GAP_MINUTES, SESSION_COLUMNS, sessions
 from encore.plans import marts
 from encore.plans.inputs import csv_lines, raw_events, song_totals, topic_records
 from encore.plans.marts import sessions_sql
@@ -129,10 +131,12 @@ def _user_bucket(user: str = "user_id") -> F.Column:
     return F.pmod(F.xxhash64(F.col(user)), F.lit(USER_BUCKETS)).cast("int")
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
+def _overwrite_buckets(df: DataFrame, path: str, sort_by: str | None = None) -> None:
+    rows = df.hint("rebalance", "user_bucket")
+    if sort_by:
+        rows = rows.sortWithinPartitions("user_bucket", sort_by)
     (
-        df.hint("rebalance", "user_bucket")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("user_bucket")
         .parquet(path)
@@ -140,7 +144,11 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
 
 
 def build_sessions_store(staged: DataFrame, events_path: str, sessions_path: str) -> None:
-    """Write the event store and the sessions table, both bucketed by user."""
+    """Write the event store and the sessions table, both bucketed by user.
+
+    Events are sorted by time inside each bucket, so Parquet row-group
+    statistics let a later upsert skip the history it does not need.
+    """
     timed = staged.where(F.col("event_timestamp").isNotNull()).select(
         "user_id",
         "event_timestamp",
@@ -150,19 +158,34 @@ def build_sessions_store(staged: DataFrame, events_path: str, sessions_path: str
         F.lit(None).cast("long").alias("offset"),
     )
     events = timed.withColumn("user_bucket", _user_bucket())
-    _overwrite_buckets(events, events_path)
+    _overwrite_buckets(events, events_path, sort_by="event_timestamp")
     summary = sessions(timed).select(*SESSION_COLUMNS).withColumn("user_bucket", _user_bucket())
     _overwrite_buckets(summary, sessions_path)
 
 
-def upsert_sessions(spark: SparkSession, records: DataFrame, events_path: str, sessions_path: str) -> None:
+def _renumbered(rows: DataFrame, offset: str) -> DataFrame:
+    """Sessions of a user's tail, numbered after the sessions kept before it."""
+    numbered = rows.withColumn("session_number", F.col("session_number") + F.col(offset))
+    return numbered.select(
+        session_fingerprint("user_id", "session_number").alias("session_id"),
+        *[c for c in SESSION_COLUMNS if c != "session_id"],
+    )
+
+
+def upsert_sessions(
+    spark: SparkSession, records: DataFrame, events_path: str, sessions_path: str, gap: int = DEFAULT_GAP_MINUTES
+) -> None:
     """Bring the sessions table up to date with new topic records.
 
-    Records are staged like raw events. Only users with new timed events are
-    recomputed, from their stored events plus the new ones (records already
-    stored, known by topic position, are not added twice), and only the
-    hash buckets holding those users are rewritten. Running it again with the
-    same records leaves both tables unchanged.
+    Records are staged like raw events; records already in the event store
+    (known by topic position) are not added again, so a repeated run changes
+    nothing. For each user with new timed events, sessions that end more than
+    ``gap`` whole minutes before the user's earliest new event cannot change
+    and are kept with their numbers; the rest of the user's history (from the
+    first session not kept) is sessionized again and numbered after the kept
+    ones. Only the hash buckets holding those users are rewritten, and only
+    the tail of their history is read, so a busy account does not cause its
+    whole history to be recomputed on every batch.
     """
     decoded = decode_records(records).where(F.col("is_event"))
     staged = stage_events(decoded, keep=("topic", "partition", "offset"))
@@ -170,24 +193,55 @@ def upsert_sessions(spark: SparkSession, records: DataFrame, events_path: str, s
         staged.where(F.col("event_timestamp").isNotNull())
         .select("user_id", "event_timestamp", "song_id", "topic", "partition", "offset")
         .withColumn("user_bucket", _user_bucket())
+        .checkpoint()
     )
-    affected = fresh.select("user_id", "user_bucket").distinct()
-    buckets = [r.user_bucket for r in affected.select("user_bucket").distinct().collect()]
+    cuts = fresh.groupBy("user_id", "user_bucket").agg(F.min("event_timestamp").alias("_cut")).checkpoint()
+    buckets = [r.user_bucket for r in cuts.select("user_bucket").distinct().collect()]
     if not buckets:
         return
-    stored_events = spark.read.parquet(events_path).where(F.col("user_bucket").isin(buckets))
     position = ["topic", "partition", "offset"]
-    unseen = fresh.join(
-        stored_events.where(F.col("offset").isNotNull()).select(*position), position, "left_anti"
+    known = (
+        spark.read.parquet(events_path)
+        .where(F.col("user_bucket").isin(buckets) & F.col("offset").isNotNull())
+        .select(*position)
+    )
+    unseen = fresh.join(known, position, "left_anti").checkpoint()
+    unseen.hint("rebalance", "user_bucket").write.mode("append").partitionBy("user_bucket").parquet(events_path)
+
+    stored = spark.read.parquet(sessions_path).where(F.col("user_bucket").isin(buckets))
+    of_affected = stored.join(cuts.select("user_id", "_cut"), "user_id")
+    keep = gap_minutes("_cut", "session_end_time") > gap
+    kept = of_affected.where(keep)
+    bounds = (
+        of_affected.groupBy("user_id")
+        .agg(
+            F.count(F.when(keep, 1)).alias("_kept"),
+            F.min(F.when(~keep, F.col("session_start_time"))).alias("_tail"),
+        )
+        .join(cuts.select("user_id", F.col("_cut").alias("_new_cut")), "user_id", "right")
+        .select(
+            "user_id",
+            F.coalesce("_kept", F.lit(0)).cast("long").alias("_kept"),
+            F.least(F.col("_tail"), F.col("_new_cut")).alias("_from"),
+        )
+        .checkpoint()
+    )
+    earliest = bounds.agg(F.min("_from")).first()[0]
+    events = spark.read.parquet(events_path).where(
+        F.col("user_bucket").isin(buckets) & (F.col("event_timestamp") >= F.lit(earliest))
+    )
+    tail = events.join(bounds.select("user_id", "_from"), "user_id").where(
+        F.col("event_timestamp") >= F.col("_from")
+    )
+    renewed = _renumbered(sessions(tail).join(bounds.select("user_id", "_kept"), "user_id"), "_kept")
+    untouched = stored.join(cuts.select("user_id"), "user_id", "left_anti").select(*SESSION_COLUMNS)
+    table = (
+        untouched.unionByName(kept.select(*SESSION_COLUMNS))
+        .unionByName(renewed)
+        .withColumn("user_bucket", _user_bucket())
+        .checkpoint()
     )
-    events = stored_events.unionByName(unseen).checkpoint()
-    of_affected = events.join(affected.select("user_id"), "user_id", "left_semi")
-    renewed = sessions(of_affected).select(*SESSION_COLUMNS).withColumn("user_bucket", _user_bucket())
-    stored_sessions = spark.read.parquet(sessions_path).where(F.col("user_bucket").isin(buckets))
-    kept = stored_sessions.join(affected.select("user_id"), "user_id", "left_anti")
-    table = kept.unionByName(renewed).checkpoint()
     _overwrite_buckets(table, sessions_path)
-    _overwrite_buckets(events, events_path)
 
 
 def sessions_incremental_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
