@@ -61,15 +61,15 @@ def build_lake(records: DataFrame, lake_path: str) -> None:
 def load_lake_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse events after loading one ingest hour from the lake.
 
-    The warehouse starts as the raw events table, partitioned by ingest hour;
-    the lake is the decoded topic. Loading the hour replaces exactly its
-    partition, so loading it again gives the same rows.
+    The warehouse starts as the raw events table, partitioned by ingest hour.
+    The lake is the topic decoded record by record, read here straight from
+    the topic (the load filters it to one hour, so only that hour's records
+    are decoded). Loading the hour replaces exactly its partition, so loading
+    it again gives the same rows.
     """
     warehouse = table_path(spark, WAREHOUSE_EVENTS_TABLE)
-    lake = table_path(spark, LAKE_TABLE)
     build_warehouse_events(raw_events(spark, tables_dir), warehouse)
-    build_lake(topic_records(spark, tables_dir), lake)
-    load_hour_into_warehouse(read_lake(spark, lake), warehouse, LOAD_HOUR)
+    load_hour_into_warehouse(lake_rows(topic_records(spark, tables_dir)), warehouse, LOAD_HOUR)
     return read_warehouse_events(spark, warehouse).select(*EVENT_FIELDS, "ingest_time")
 
 

@@ -76,9 +76,14 @@ def events_to_lake(records: DataFrame, lake_path: str, checkpoint: str, once: bo
     restart every record is in the lake exactly once. Undecodable payloads
     are kept in ``bad_payload`` instead of failing the stream.
     """
-    return _start(
-        lake_rows(records), checkpoint, "append", once, path=lake_path, partition_by=["ingest_hour"]
-    )
+    rows = lake_rows(records)
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range-partition each micro-batch on (hour, topic position): a batch that
+    # spans many hours (a catch-up after an outage) spreads the hours over
+    # the tasks, and a batch within one busy hour splits that hour evenly,
+    # so no task writes everything and files stay few and even.
+    balanced = rows.repartitionByRange(parts, "ingest_hour", "partition", "offset")
+    return _start(balanced, checkpoint, "append", once, path=lake_path, partition_by=["ingest_hour"])
 
 
 def _rewrite(table_path: str):
