@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from encore.functions.payloads import EVENT_FIELDS
-from encore.functions.times import MICROS_PER_DAY, utc_hour
+from encore.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date, utc_hour
 from encore.sources.topic import decode_records
 
 LAKE_COLUMNS = (
@@ -29,7 +29,6 @@ LAKE_COLUMNS = (
 
 # Partition column of the warehouse events table: the ingest hour as text.
 WAREHOUSE_HOUR = "load_hour"
-_HOUR_FORMAT = "yyyy-MM-dd-HH"
 
 WAREHOUSE_EVENT_SCHEMA = StructType(
     [StructField(n, StringType()) for n in EVENT_FIELDS]
@@ -63,7 +62,10 @@ def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
 
 
 def hour_key(ts: F.Column) -> F.Column:
-    return F.date_format(ts, _HOUR_FORMAT)
+    """``yyyy-MM-dd-HH`` of the UTC hour of a timestamp, whatever the session zone."""
+    micros = F.unix_micros(ts)
+    hour = F.floor(F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR))
+    return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit("-"), F.lpad(hour.cast("string"), 2, "0"))
 
 
 def _hour_text(hour: str) -> str:
