@@ -6,6 +6,7 @@ scan when it tests a stored column.
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,3 +48,19 @@ def session_start_flag(ts: Column | str, previous: Column | str, gap: int = 30)
     t = F.col(ts) if isinstance(ts, str) else ts
     p = F.col(previous) if isinstance(previous, str) else previous
     return F.when(p.isNull(), F.lit(1)).when(gap_minutes(t, p) > gap, F.lit(1)).otherwise(F.lit(0))
+
+
+def time_text_prefilter(raw: DataFrame, start: str, end: str, column: str = "timestamp") -> DataFrame:
+    """Drop raw rows whose time text cannot fall in ``[start, end)``.
+
+    Readable time text is fixed-width ISO, so its string order is its time
+    order; text of an instant in the range sorts between the two dates, and
+    text with leading spaces (read after trimming) is kept as well. The test
+    is on the stored column, so Parquet can skip row groups with it; the
+    exact range test still follows after parsing.
+    """
+    text = F.col(column)
+    end_day = datetime.fromisoformat(end)
+    upper = end_day.date().isoformat() if end_day.time() == time(0) else (end_day.date() + timedelta(days=1)).isoformat()
+    lower = datetime.fromisoformat(start).date().isoformat()
+    return raw.where(((text >= F.lit(lower)) & (text < F.lit(upper))) | text.startswith(" "))

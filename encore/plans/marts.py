@@ -14,17 +14,23 @@ from pyspark.sql import functions as F
 from encore.config import table_path
 from encore.functions.times import utc_instant
 from encore.operators.ordering import order_active_users, order_sessions, order_songs
-from encore.operators.predicates import filter_event_type, filter_positive_plays, filter_time_range
+from encore.operators.predicates import (
+    filter_event_type,
+    filter_positive_plays,
+    filter_time_range,
+    time_text_prefilter,
+)
 from encore.operators.sessionize import (
     DEFAULT_GAP_MINUTES,
     DEFAULT_SLICE_MINUTES,
     SESSION_COLUMNS,
     sessions,
 )
-from encore.plans.inputs import song_totals
+from encore.plans.inputs import raw_events, song_totals
 from encore.plans.staging import (
     STAGED_WITH_CONTEXT_SQL,
     TIMED_SQL,
+    stage_events,
     stage_song_counts,
     staged_events,
     timed_events,
@@ -106,20 +112,28 @@ def top_n_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_songs(stage_song_counts(song_totals(spark, tables_dir)), limit=TOP_N_SONGS)
 
 
+def _events_in_range(spark: SparkSession, tables_dir: str, start: str, end: str) -> DataFrame:
+    """Staged events, with a scan-level prefilter on the raw time text."""
+    return stage_events(time_text_prefilter(raw_events(spark, tables_dir), start, end))
+
+
 def active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the active users table of the fixed May range and return it ordered."""
-    mart = active_users(staged_events(spark, tables_dir))
+    mart = active_users(_events_in_range(spark, tables_dir, ACTIVE_RANGE_START, ACTIVE_RANGE_END))
     return order_active_users(store_table(mart, table_path(spark, ACTIVE_USERS_TABLE)))
 
 
 def active_users_over_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active users of the fixed May range with more than five plays."""
-    return active_users(staged_events(spark, tables_dir), more_than=ACTIVE_MORE_THAN)
+    staged = _events_in_range(spark, tables_dir, ACTIVE_RANGE_START, ACTIVE_RANGE_END)
+    return active_users(staged, more_than=ACTIVE_MORE_THAN)
 
 
 def active_users_trailing_7d_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active users over the seven days before 21 May 2024."""
-    return active_users_trailing(staged_events(spark, tables_dir))
+    end = datetime.fromisoformat(TRAILING_AS_OF)
+    start = (end - timedelta(days=TRAILING_DAYS)).isoformat()
+    return active_users_trailing(_events_in_range(spark, tables_dir, start, TRAILING_AS_OF))
 
 
 def user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
