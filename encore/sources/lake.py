@@ -146,6 +146,9 @@ def backfill_lake_day(records: DataFrame, lake_path: str, day: str) -> None:
     the dynamic overwrite replaces that day's hour partitions and no other.
     """
     start, end = day_bounds(day)
-    micros = F.unix_micros("timestamp")
-    day_records = records.where((micros >= F.lit(start)) & (micros < F.lit(end)))
+    # Plain comparisons with constant instants, so the range reaches the scan.
+    ts = F.col("timestamp")
+    day_records = records.where(
+        (ts >= F.timestamp_micros(F.lit(start))) & (ts < F.timestamp_micros(F.lit(end)))
+    )
     write_lake_partitions(lake_rows(day_records), lake_path)
