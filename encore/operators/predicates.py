@@ -61,6 +61,7 @@ def time_text_prefilter(raw: DataFrame, start: str, end: str, column: str = "tim
     """
     text = F.col(column)
     end_day = datetime.fromisoformat(end)
-    upper = end_day.date().isoformat() if end_day.time() == time(0) else (end_day.date() + timedelta(days=1)).isoformat()
+    last_day = end_day.date() if end_day.time() == time(0) else end_day.date() + timedelta(days=1)
+    upper = last_day.isoformat()
     lower = datetime.fromisoformat(start).date().isoformat()
     return raw.where(((text >= F.lit(lower)) & (text < F.lit(upper))) | text.startswith(" "))

@@ -222,7 +222,8 @@ HOURLY_EVENT_COUNTS_SQL = f"""SELECT date_trunc('hour', event_timestamp) AS even
   count(*) AS events, count(DISTINCT user_id) AS users
 FROM ({TIMED_SQL}) GROUP BY 1, 2"""
 
-NEW_LISTENERS_DAILY_SQL = f"""WITH ud AS (SELECT DISTINCT user_id, CAST(event_timestamp AS DATE) AS d FROM ({TIMED_SQL})),
+NEW_LISTENERS_DAILY_SQL = f"""WITH ud AS (
+  SELECT DISTINCT user_id, CAST(event_timestamp AS DATE) AS d FROM ({TIMED_SQL})),
 firsts AS (SELECT user_id, min(d) AS first_d FROM ud GROUP BY user_id)
 SELECT ud.d AS activity_date, count(*) AS active_users,
   count(*) FILTER (WHERE firsts.first_d = ud.d) AS new_users,

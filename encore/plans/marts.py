@@ -32,7 +32,6 @@ from encore.plans.staging import (
     TIMED_SQL,
     stage_events,
     stage_song_counts,
-    staged_events,
     timed_events,
 )
 from encore.sources.tables import store_table

@@ -306,9 +306,8 @@ def end_to_end_run(spark: SparkSession, lines: DataFrame) -> DataFrame:
     song_count = table_path(spark, RUN_SONG_COUNT)
     publish_event_files(lines, EVENT_TOPIC, file_topic_path=topic)
     run_to_end(jobs.events_to_lake(file_topic_stream(spark, topic), lake, fresh_path(spark, "checkpoints"), once=True))
-    run_to_end(
-        jobs.running_counts(file_topic_stream(spark, topic), "songs", song_count, fresh_path(spark, "checkpoints"), once=True)
-    )
+    counts_checkpoint = fresh_path(spark, "checkpoints")
+    run_to_end(jobs.running_counts(file_topic_stream(spark, topic), "songs", song_count, counts_checkpoint, once=True))
     load_lake_hours(read_lake(spark, lake), warehouse)
     marts_built = build_core_marts(
         spark, read_warehouse_events(spark, warehouse).drop("load_hour"), spark.read.parquet(song_count)

@@ -93,7 +93,9 @@ def _rewrite(table_path: str):
     return write
 
 
-def running_counts(records: DataFrame, kind: str, table_path: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+def running_counts(
+    records: DataFrame, kind: str, table_path: str, checkpoint: str, once: bool = False
+) -> StreamingQuery:
     """Keep one all-time count table current, rewritten after each micro-batch.
 
     ``kind`` is ``songs`` (plays per song, title and artist), ``event_types``
@@ -155,7 +157,9 @@ def _append_top_songs(table_path: str, k: int):
     return write
 
 
-def top_songs_hourly(records: DataFrame, path: str, checkpoint: str, once: bool = False, k: int = TOP_SONGS_PER_HOUR) -> StreamingQuery:
+def top_songs_hourly(
+    records: DataFrame, path: str, checkpoint: str, once: bool = False, k: int = TOP_SONGS_PER_HOUR
+) -> StreamingQuery:
     """The ``k`` most played songs of each event-time hour, once the hour closes.
 
     Per-hour song counts are kept in state; a closed hour leaves the state in

@@ -44,7 +44,8 @@ def stream_events_to_lake_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _counts(spark: SparkSession, tables_dir: str, kind: str, table: str) -> DataFrame:
     path = table_path(spark, table)
-    run_to_end(jobs.running_counts(topic_stream(spark, tables_dir), kind, path, fresh_path(spark, "checkpoints"), once=True))
+    checkpoint = fresh_path(spark, "checkpoints")
+    run_to_end(jobs.running_counts(topic_stream(spark, tables_dir), kind, path, checkpoint, once=True))
     return spark.read.parquet(path)
 
 

@@ -9,7 +9,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from encore.operators.graphs import connected_components, pagerank
 from encore.operators.ids import dense_ids

@@ -10,7 +10,6 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from encore.functions.payloads import EVENT_FIELDS
