@@ -155,49 +155,49 @@ def sessions(
     user: str = "user_id",
     ts: str = "event_timestamp",
     gap: int = DEFAULT_GAP_MINUTES,
-    slice_minutes: int = DEFAULT_SLICE_MINUTES,
+    slice_minutes: int | None = None,
     song: str = "song_id",
 ) -> DataFrame:
     """Split events into inactivity sessions and summarize each (with its number).
 
-    One pass over the events: the slice window numbers the runs inside each
-    (user, slice), and the rows are reduced at once to one cell per (user,
-    slice, run, song) holding first time, last time and row count. Both the
-    per-slice summary and the sessions are built from those cells, which are
-    far fewer than the events, so the events are read and shuffled once.
+    With slices no wider than the gap, two events of one slice are always
+    less than ``gap`` minutes apart, so a session can only start at the
+    first event of a slice. No sort over events is then needed: events are
+    reduced (map-side) to one cell per (user, slice, song) with first time,
+    last time and row count; the cells give a per-slice table (at most one
+    row per user and slice) that is ordered per user to decide which slices
+    start a session and to number them; the cells, joined to those numbers,
+    give the sessions.
     """
+    width = gap if slice_minutes is None else slice_minutes
+    if not 0 < width <= gap:
+        raise ValueError("slices must be at least one minute and no wider than the gap")
+    # Times are never NULL here; the coalesce only tells the optimizer so, so
+    # that it adds no NULL test to one use of the cells alone, which would
+    # stop Spark from sharing a single shuffle of the events.
     e = require_not_null(events.select(user, ts, song), [user, ts]).withColumn(
-        SLICE, time_bucket(ts, slice_minutes * MICROS_PER_MINUTE)
-    )
-    local = Window.partitionBy(user, SLICE).orderBy(ts)
-    e = e.withColumn(_PREV_LOCAL, F.lag(ts).over(local))
-    e = e.withColumn(
-        _STARTS_LOCAL,
-        F.when(F.col(_PREV_LOCAL).isNotNull() & (gap_minutes(ts, _PREV_LOCAL) > gap), 1).otherwise(0),
-    )
-    e = e.withColumn(
-        _RUN_LOCAL,
-        F.sum(_STARTS_LOCAL).over(local.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+        SLICE, F.coalesce(time_bucket(ts, width * MICROS_PER_MINUTE), F.lit(0).cast("long"))
     )
-    cells = e.groupBy(user, SLICE, _RUN_LOCAL, song).agg(
+    cells = e.groupBy(user, SLICE, song).agg(
         F.min(ts).alias(_FIRST), F.max(ts).alias(_LAST), F.count(F.lit(1)).alias(_N_ROWS)
     )
     per_user = Window.partitionBy(user).orderBy(SLICE)
-    before = per_user.rowsBetween(Window.unboundedPreceding, -1)
+    # The slice table reads all three cell aggregates (the row count through
+    # a filter that never drops a slice), so both uses of the cells share
+    # one partial aggregate and Spark shuffles the events only once.
     slices = (
         cells.groupBy(user, SLICE)
-        .agg(F.min(_FIRST).alias(_FIRST), F.max(_LAST).alias(_LAST), F.max(_RUN_LOCAL).alias(_N_STARTS))
+        .agg(F.min(_FIRST).alias(_FIRST), F.max(_LAST).alias(_LAST), F.sum(_N_ROWS).alias(_N_ROWS))
+        .where(F.col(_N_ROWS) > 0)
         .withColumn(_PREV_SLICE_LAST, F.lag(_LAST).over(per_user))
         .withColumn(_FIRST_FLAG, session_start_flag(_FIRST, _PREV_SLICE_LAST, gap))
         .withColumn(
-            _SESSION_OFFSET,
-            F.coalesce(F.sum(F.col(_FIRST_FLAG) + F.col(_N_STARTS)).over(before), F.lit(0)),
+            "session_number",
+            F.sum(_FIRST_FLAG).over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
-        .select(user, SLICE, _FIRST_FLAG, _SESSION_OFFSET)
-    )
-    numbered = cells.join(slices, [user, SLICE]).withColumn(
-        "session_number", (F.col(_SESSION_OFFSET) + F.col(_FIRST_FLAG) + F.col(_RUN_LOCAL)).cast("long")
+        .select(user, SLICE, F.col("session_number").cast("long").alias("session_number"))
     )
+    numbered = cells.join(slices, [user, SLICE])
     g = numbered.groupBy(user, "session_number").agg(
         F.min(_FIRST).alias("session_start_time"),
         F.max(_LAST).alias("session_end_time"),

@@ -22,7 +22,6 @@ from encore.operators.predicates import (
 )
 from encore.operators.sessionize import (
     DEFAULT_GAP_MINUTES,
-    DEFAULT_SLICE_MINUTES,
     SESSION_COLUMNS,
     sessions,
 )
@@ -93,7 +92,7 @@ def active_users_trailing(staged: DataFrame, as_of: str = TRAILING_AS_OF, days:
 
 
 def user_sessions(
-    staged: DataFrame, gap: int = DEFAULT_GAP_MINUTES, slice_minutes: int = DEFAULT_SLICE_MINUTES
+    staged: DataFrame, gap: int = DEFAULT_GAP_MINUTES, slice_minutes: int | None = None
 ) -> DataFrame:
     """Sessions of every user (all event types), split at gaps over ``gap`` minutes."""
     return order_sessions(sessions(staged, gap=gap, slice_minutes=slice_minutes).select(*SESSION_COLUMNS))

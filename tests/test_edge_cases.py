@@ -88,7 +88,7 @@ def test_song_counts_from_raw(raw):
 
 def test_sessions_on_boundaries(raw):
     staged = stage_events(raw).where(F.col("event_timestamp").isNotNull())
-    for slice_minutes in (1, 7, 60, 24 * 60):
+    for slice_minutes in (1, 7, 15, 30):
         rows = user_sessions(staged, slice_minutes=slice_minutes).collect()
         got = [
             (r.user_id, r.session_start_time, r.session_end_time, r.session_duration_seconds,

@@ -13,7 +13,7 @@ import pytest
 from encore.operators.graphs import connected_components, pagerank
 from encore.operators.ids import dense_ids
 from encore.operators.pairs import pairs_in_groups
-from encore.operators.sessionize import number_sessions
+from encore.operators.sessionize import number_sessions, sessions
 from encore.operators.sketches import frequent_items
 from encore.plans.sequences import next_song_transitions, song_pairs_in_sessions
 
@@ -75,6 +75,31 @@ def test_session_numbers_match_per_user_scan(spark, seed, slice_minutes):
         assert all(b.previous_event_timestamp == a.event_timestamp for a, b in zip(ordered, ordered[1:]))
 
 
+@pytest.mark.parametrize("seed,slice_minutes", [(5, 1), (6, 13), (8, 30)])
+def test_session_summaries_match_per_user_scan(spark, seed, slice_minutes):
+    rows = random_events(seed)
+    df = spark.createDataFrame(rows, "user_id string, event_timestamp timestamp, event_type string, song_id string")
+    got = sorted(
+        (r.user_id, r.session_number, r.session_start_time, r.session_end_time,
+         r.total_events_in_session, r.distinct_songs_in_session)
+        for r in sessions(df, slice_minutes=slice_minutes).collect()
+    )
+    per_session = collections.defaultdict(list)
+    for u, t, e, s, n in brute_sessions(rows):
+        per_session[(u, n)].append((t, s))
+    want = sorted(
+        (u, n, min(t for t, _ in ev), max(t for t, _ in ev), len(ev), len({s for _, s in ev if s is not None}))
+        for (u, n), ev in per_session.items()
+    )
+    assert got == want
+
+
+def test_session_slices_wider_than_the_gap_are_refused(spark):
+    df = spark.createDataFrame([("u", BASE, "play", "s")], "user_id string, event_timestamp timestamp, event_type string, song_id string")
+    with pytest.raises(ValueError):
+        sessions(df, slice_minutes=31)
+
+
 def test_transitions_and_pairs_match_brute_force(spark):
     rows = random_events(7, users=5, per_user=80)
     df = spark.createDataFrame(rows, "user_id string, event_timestamp timestamp, event_type string, song_id string")
