@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,9 +194,13 @@ def upsert_sessions(
         staged.where(F.col("event_timestamp").isNotNull())
         .select("user_id", "event_timestamp", "song_id", "topic", "partition", "offset")
         .withColumn("user_bucket", _user_bucket())
-        .checkpoint()
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    cuts = (
+        fresh.groupBy("user_id", "user_bucket")
+        .agg(F.min("event_timestamp").alias("_cut"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    cuts = fresh.groupBy("user_id", "user_bucket").agg(F.min("event_timestamp").alias("_cut")).checkpoint()
     buckets = [r.user_bucket for r in cuts.select("user_bucket").distinct().collect()]
     if not buckets:
         return
@@ -224,7 +229,7 @@ def upsert_sessions(
             F.coalesce("_kept", F.lit(0)).cast("long").alias("_kept"),
             F.least(F.col("_tail"), F.col("_new_cut")).alias("_from"),
         )
-        .checkpoint()
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     earliest = bounds.agg(F.min("_from")).first()[0]
     events = spark.read.parquet(events_path).where(
@@ -242,6 +247,8 @@ def upsert_sessions(
         .checkpoint()
     )
     _overwrite_buckets(table, sessions_path)
+    for small in (fresh, cuts, bounds):
+        small.unpersist()
 
 
 def sessions_incremental_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
