@@ -21,6 +21,7 @@ BASE = dt.datetime(2024, 5, 1)
 
 
 def random_events(seed: int, users: int = 6, per_user: int = 60):
+    """Made-up events whose gaps sit on and around the 30/31-minute boundary."""
     rng = random.Random(seed)
     rows = []
     for u in range(users):
@@ -135,6 +136,7 @@ def test_blocked_pairs_cover_each_pair_once(spark):
 
 
 def test_pagerank_matches_dense_power_iteration(spark):
+    # A made-up weighted graph with a vertex that has no outgoing edge.
     edges = [("a", "b", 2.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 1.0), ("d", "a", 3.0), ("c", "e", 1.0)]
     got = {r.vertex: r.rank for r in pagerank(spark.createDataFrame(edges, "src string, dst string, weight double")).collect()}
     names = sorted({x for e in edges for x in e[:2]})
@@ -176,6 +178,7 @@ def test_components_match_union_find(spark):
 
 
 def test_frequent_items_bounds(spark):
+    # Made-up values: five heavy items over a long tail.
     rng = random.Random(11)
     values = [f"h{i}" for i in range(5) for _ in range(400)] + [f"t{rng.randint(0, 5000)}" for _ in range(20000)]
     rng.shuffle(values)
