@@ -12,6 +12,11 @@ and its event number, exactly as a per-user window would.
 
 The result does not depend on the slice width; the width only bounds how many
 events one task sorts.
+
+Session summaries alone need no sort over events at all: with slices no
+wider than the gap, only a slice's first event can start a session, so
+``sessions`` works from per-(user, slice, song) partial aggregates and
+orders just the per-slice table.
 """
 
 from __future__ import annotations
