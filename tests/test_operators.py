@@ -13,7 +13,7 @@ import pytest
 from encore.operators.graphs import connected_components, pagerank
 from encore.operators.ids import dense_ids
 from encore.operators.pairs import pairs_in_groups
-from encore.operators.sessionize import number_sessions, sessions
+from encore.operators.sessionize import number_sessions, sessions, summarize_sessions
 from encore.operators.sketches import frequent_items
 from encore.plans.sequences import next_song_transitions, song_pairs_in_sessions
 
@@ -95,6 +95,14 @@ def test_session_summaries_match_per_user_scan(spark, seed, slice_minutes):
     assert got == want
 
 
+def test_both_session_paths_agree(spark):
+    rows = random_events(9)
+    df = spark.createDataFrame(rows, "user_id string, event_timestamp timestamp, event_type string, song_id string")
+    by_events = summarize_sessions(number_sessions(df, slice_minutes=45)).collect()
+    by_cells = sessions(df).collect()
+    assert sorted(tuple(r) for r in by_events) == sorted(tuple(r) for r in by_cells)
+
+
 def test_session_slices_wider_than_the_gap_are_refused(spark):
     df = spark.createDataFrame([("u", BASE, "play", "s")], "user_id string, event_timestamp timestamp, event_type string, song_id string")
     with pytest.raises(ValueError):
