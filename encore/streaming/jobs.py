@@ -49,6 +49,7 @@ TOP_SONGS_PER_HOUR = 10
 
 
 def _start(stream: DataFrame, checkpoint: str, mode: str, once: bool, **sink) -> StreamingQuery:
+    every = sink.pop("every", LAKE_TRIGGER)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if "foreach_batch" in sink:
         writer = writer.foreachBatch(sink.pop("foreach_batch"))
@@ -56,7 +57,7 @@ def _start(stream: DataFrame, checkpoint: str, mode: str, once: bool, **sink) ->
         writer = writer.format("parquet").option("path", sink.pop("path"))
         if "partition_by" in sink:
             writer = writer.partitionBy(*sink.pop("partition_by"))
-    trigger = {"availableNow": True} if once else {"processingTime": sink.pop("every", LAKE_TRIGGER)}
+    trigger = {"availableNow": True} if once else {"processingTime": every}
     return writer.trigger(**trigger).start()
 
 
@@ -69,12 +70,15 @@ def staged_stream(records: DataFrame, timed: bool = True) -> DataFrame:
     return staged.withWatermark("event_timestamp", LATENESS)
 
 
-def events_to_lake(records: DataFrame, lake_path: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+def events_to_lake(
+    records: DataFrame, lake_path: str, checkpoint: str, once: bool = False, every: str = LAKE_TRIGGER
+) -> StreamingQuery:
     """Append decoded records to the lake, partitioned by ingest hour.
 
     The file sink commits each micro-batch through its log, so after a
     restart every record is in the lake exactly once. Undecodable payloads
-    are kept in ``bad_payload`` instead of failing the stream.
+    are kept in ``bad_payload`` instead of failing the stream. A micro-batch
+    runs every ``every`` (two minutes by default) unless ``once`` is set.
     """
     rows = lake_rows(records)
     parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -83,7 +87,9 @@ def events_to_lake(records: DataFrame, lake_path: str, checkpoint: str, once: bo
     # the tasks, and a batch within one busy hour splits that hour evenly,
     # so no task writes everything and files stay few and even.
     balanced = rows.repartitionByRange(parts, "ingest_hour", "partition", "offset")
-    return _start(balanced, checkpoint, "append", once, path=lake_path, partition_by=["ingest_hour"])
+    return _start(
+        balanced, checkpoint, "append", once, path=lake_path, partition_by=["ingest_hour"], every=every
+    )
 
 
 def _rewrite(table_path: str):

@@ -129,3 +129,16 @@ def test_session_ids_do_not_collide_across_users(spark):
     df = spark.createDataFrame([("1", 11), ("11", 1)], "user_id string, n long")
     ids = [r.i for r in df.select(session_fingerprint("user_id", "n").alias("i")).collect()]
     assert ids[0] != ids[1]
+
+
+def test_event_time_from_timestamp_columns(spark):
+    from pyspark.sql.types import TimestampNTZType, TimestampType
+
+    from encore.functions.times import cast_event_time
+
+    df = spark.createDataFrame([("2024-05-01 10:00:00.123456",)], "t string")
+    ntz = df.select(F.col("t").cast("timestamp_ntz").alias("t"))
+    ltz = df.select(F.to_utc_timestamp(F.col("t").cast("timestamp"), "UTC").alias("t"))
+    want = ts("2024-05-01 10:00:00.123456")
+    assert ntz.select(cast_event_time("t", TimestampNTZType()).alias("e")).first().e == want
+    assert ltz.select(cast_event_time("t", TimestampType()).alias("e")).first().e == want
