@@ -77,3 +77,18 @@ def test_dedupe_passes_each_payload_once(spark):
     run_to_end(jobs.dedupe_messages(file_topic_stream(spark, f"{folder}/*"), out, f"{out}-checkpoint", once=True))
     kept = sorted((r.partition, r.offset) for r in spark.read.parquet(out).collect())
     assert kept == [(0, 10), (0, 12), (0, 13), (0, 40), (1, 5)]
+
+
+def test_lake_writer_on_a_processing_time_trigger(spark, halves):
+    records, folder, first, second = halves
+    first.write.parquet(f"{folder}/part-1")
+    second.write.parquet(f"{folder}/part-2")
+    lake = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lake"
+    query = jobs.events_to_lake(file_topic_stream(spark, f"{folder}/*"), lake, f"{lake}-checkpoint", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = as_multiset(tuple(r) for r in spark.read.parquet(lake).select(*LAKE_COLUMNS).collect())
+    want = as_multiset(tuple(r) for r in lake_rows(records).select(*LAKE_COLUMNS).collect())
+    assert got == want
