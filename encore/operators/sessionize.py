@@ -118,6 +118,58 @@ def number_sessions(
     return out.drop(*internal)
 
 
+def _slice_starts(
+    events: DataFrame, user: str, ts: str, gap: int, slice_minutes: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """Events with a slice no wider than the gap, and the numbered slice table.
+
+    Only a slice's first event can start a session, so the slice table (first
+    and last time per user and slice, reduced map-side) ordered per user
+    decides every session start and gives each slice its session number.
+    """
+    width = gap if slice_minutes is None else slice_minutes
+    if not 0 < width <= gap:
+        raise ValueError("slices must be at least one minute and no wider than the gap")
+    # Times are never NULL here; the coalesce only tells the optimizer so, so
+    # that it adds no NULL test to one use of the events alone, which would
+    # stop Spark from sharing a single shuffle of them.
+    e = require_not_null(events, [user, ts]).withColumn(
+        SLICE, F.coalesce(time_bucket(ts, width * MICROS_PER_MINUTE), F.lit(0).cast("long"))
+    )
+    per_user = Window.partitionBy(user).orderBy(SLICE)
+    slices = (
+        e.groupBy(user, SLICE)
+        .agg(F.min(ts).alias(_FIRST), F.max(ts).alias(_LAST))
+        .withColumn(_PREV_SLICE_LAST, F.lag(_LAST).over(per_user))
+        .withColumn(_FIRST_FLAG, session_start_flag(_FIRST, _PREV_SLICE_LAST, gap))
+        .withColumn(
+            "session_number",
+            F.sum(_FIRST_FLAG).over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        )
+        .select(user, SLICE, F.col("session_number").cast("long").alias("session_number"))
+    )
+    return e, slices
+
+
+def session_numbers(
+    events: DataFrame,
+    user: str = "user_id",
+    ts: str = "event_timestamp",
+    gap: int = DEFAULT_GAP_MINUTES,
+    slice_minutes: int | None = None,
+    keep_slice: bool = False,
+) -> DataFrame:
+    """Tag every event with its session number without sorting the events.
+
+    Rows with a NULL user or time are dropped. Numbers run 1, 2, ... per user
+    and equal those of ``number_sessions``; the events are only joined to the
+    small per-slice table.
+    """
+    e, slices = _slice_starts(events, user, ts, gap, slice_minutes)
+    out = e.join(slices, [user, SLICE])
+    return out if keep_slice else out.drop(SLICE)
+
+
 SESSION_COLUMNS = (
     "session_id",
     "user_id",

@@ -13,7 +13,7 @@ import pytest
 from encore.operators.graphs import connected_components, pagerank
 from encore.operators.ids import dense_ids
 from encore.operators.pairs import pairs_in_groups
-from encore.operators.sessionize import number_sessions, sessions, summarize_sessions
+from encore.operators.sessionize import number_sessions, session_numbers, sessions, summarize_sessions
 from encore.operators.sketches import frequent_items
 from encore.plans.sequences import next_song_transitions, song_pairs_in_sessions
 
@@ -95,6 +95,19 @@ def test_session_summaries_match_per_user_scan(spark, seed, slice_minutes):
     assert got == want
 
 
+@pytest.mark.parametrize("seed,slice_minutes", [(10, 1), (11, 17), (12, 30)])
+def test_sort_free_session_numbers_match_per_user_scan(spark, seed, slice_minutes):
+    rows = random_events(seed)
+    df = spark.createDataFrame(rows, "user_id string, event_timestamp timestamp, event_type string, song_id string")
+    got = session_numbers(df, slice_minutes=slice_minutes).select(
+        "user_id", "event_timestamp", "event_type", "song_id", "session_number"
+    ).collect()
+    want = brute_sessions(rows)
+    assert sorted((r[0], r[1], r[2] or "", r[3] or "", r[4]) for r in got) == sorted(
+        (u, t, e or "", s or "", n) for u, t, e, s, n in want
+    )
+
+
 def test_both_session_paths_agree(spark):
     rows = random_events(9)
     df = spark.createDataFrame(rows, "user_id string, event_timestamp timestamp, event_type string, song_id string")
