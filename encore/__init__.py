@@ -16,4 +16,13 @@ Layout:
 - ``streaming``: Structured Streaming forms of the lake writer and the marts.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python code that runs inside tasks (pandas batch functions, stream state
+# functions) is shipped by value, so executors need no installed copy of
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
