@@ -3,9 +3,9 @@
 For every language, a sample of labelled texts becomes a raw-content
 Zstandard dictionary. A text is compressed once with each dictionary; the
 language whose dictionary makes it smallest is the prediction. Texts are
-compressed whole, in pieces short enough that the dictionary, not the text's
-own repetitions, decides. A prediction whose lead over the runner-up is too
-narrow is marked as rejected.
+reduced to lower-case letters and compressed whole, in pieces short enough
+that the dictionary, not the text's own repetitions, decides. A prediction
+whose lead over the runner-up is too narrow is marked as rejected.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.documents import fold_of, read_table
@@ -23,20 +23,26 @@ from encore.llm.documents import fold_of, read_table
 UNKNOWN = "und"
 
 #: Bytes of a language's dictionary, and of all dictionaries together.
-DICTIONARY_BYTES = 96 * 1024
+DICTIONARY_BYTES = 32 * 1024
 ALL_DICTIONARIES_BYTES = 64 << 20
 #: Labelled texts sampled for a language's dictionary, and characters taken from each.
-SAMPLE_TEXTS = 400
-EXCERPT_CHARS = 1200
+SAMPLE_TEXTS = 200
+EXCERPT_CHARS = 400
 #: Compressed texts longer than this are split; every piece is compressed.
-PIECE_CHARS = 3000
+PIECE_CHARS = 4000
 #: Lead over the runner-up, as a share of its size, below which a prediction is rejected.
 LEAST_LEAD = 0.004
 
-_LEVEL = 3
+#: A search deep enough to find short matches, with tables small enough to reset for every piece.
+_SEARCH = {"window_log": 17, "hash_log": 14, "chain_log": 14, "search_log": 2, "min_match": 4, "target_length": 16, "strategy": 5}
 _FOLDS, _HELD_OUT = 4, 2
 
 
+def letters(text: str) -> Column:
+    """A text's lower-case letters, with one space for each run of anything else."""
+    return F.regexp_replace(F.lower(F.col(text).cast("string")), r"[^\p{L}]+", " ")
+
+
 def sample_texts(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, list[str]]:
     """A hash-random sample of excerpts per language, the most frequent language first.
 
@@ -50,10 +56,11 @@ def sample_texts(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text"
     place = F.pmod(F.xxhash64(F.col(doc_id).cast("string")), F.lit(1 << 30)) / float(1 << 30)
     chosen = known.where(place < spread[F.col(lang).cast("string")])
     # An excerpt from anywhere in the text, so that openings are not overweighted.
-    room = F.greatest(F.lit(1), F.length(text) - EXCERPT_CHARS)
+    chosen = chosen.withColumn("_letters", letters(text))
+    room = F.greatest(F.lit(1), F.length("_letters") - EXCERPT_CHARS)
     start = (F.pmod(F.xxhash64(F.col(doc_id).cast("string"), F.lit(7)), room) + 1).cast("int")
     rows = chosen.select(
-        F.col(lang).cast("string").alias("lang"), place.alias("place"), F.substring(F.col(text), start, F.lit(EXCERPT_CHARS)).alias("excerpt")
+        F.col(lang).cast("string").alias("lang"), place.alias("place"), F.substring("_letters", start, F.lit(EXCERPT_CHARS)).alias("excerpt")
     ).collect()
     order = sorted(counts, key=lambda k: (-counts[k], k))
     return {k: [r["excerpt"] for r in sorted(rows, key=lambda r: (r["place"], r["excerpt"])) if r["lang"] == k] for k in order}
@@ -65,28 +72,28 @@ class CompressionClassifier:
     def __init__(self, samples: dict[str, Iterable[str]]) -> None:
         self.languages = list(samples)
         room = min(DICTIONARY_BYTES, ALL_DICTIONARIES_BYTES // max(1, len(samples)))
-        self.contents = [" ".join(x.lower() for x in texts).encode()[:room] for texts in samples.values()]
+        self.contents = [" ".join(texts).encode()[:room] for texts in samples.values()]
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         made = []
         for content in self.contents:
             known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            known.precompute_compress(level=_LEVEL)
-            made.append(zstandard.ZstdCompressor(dict_data=known, write_content_size=False, write_dict_id=False))
+            search = zstandard.ZstdCompressionParameters(**_SEARCH)
+            known.precompute_compress(compression_params=search)
+            made.append(zstandard.ZstdCompressor(dict_data=known, compression_params=search))
         return made
 
     def classify(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float, float]]:
-        """Language, confidence from 0 to 1, and lead over the runner-up."""
+        """Language, confidence from 0 to 1, and lead over the runner-up, for texts reduced to letters."""
         compressors = self.compressors()
         # Compressed alone, a very short text is stored as it is; after a shared
         # opening, the dictionaries' matches count from the first word on.
-        opening = b"\n" * 64
+        opening = b" " * 64
         for text in texts:
-            if not text or not compressors or not any(map(str.isalpha, text)):
+            if not text or text.isspace() or not compressors:
                 yield UNKNOWN, 0.0, 0.0
                 continue
-            small = text.lower()
-            pieces = [opening + small[i: i + PIECE_CHARS].encode("utf-8", "replace") for i in range(0, len(small), PIECE_CHARS)]
+            pieces = [opening + text[i: i + PIECE_CHARS].encode() for i in range(0, len(text), PIECE_CHARS)]
             sizes = np.array([sum(len(c.compress(p)) for p in pieces) for c in compressors], dtype=float)
             best = int(sizes.argmin())
             others = np.delete(sizes, best)
@@ -121,7 +128,7 @@ def identify_languages(
             )
 
     added = ("lang_pred", "score", "rejected")
-    rows = docs.withColumn("_language", predict(F.col(text).cast("string")))
+    rows = docs.withColumn("_language", predict(letters(text)))
     rest = [F.col(c) for c in docs.columns if c not in added]
     return rows.select(*rest, *[F.col("_language")[c].alias(c) for c in added])
 
