@@ -103,18 +103,14 @@ class CompressionClassifier:
             yield self.languages[best], float(1.0 / odds.sum()), lead
 
 
-def identify_languages(
-    docs: DataFrame, classifier: CompressionClassifier, text: str = "text", least_lead: float = LEAST_LEAD
-) -> DataFrame:
-    """Adds ``lang_pred``, ``score`` and ``rejected`` to the rows; other columns pass unchanged.
+def language_of(text: str, classifier: CompressionClassifier, least_lead: float = LEAST_LEAD) -> Column:
+    """``lang_pred``, ``score`` and ``rejected`` of a text column, as one struct.
 
     A null text or one without any letter gives ``und`` with score 0 and is
-    rejected, and so is every text if no language was learned. Columns of the
-    input with one of the three names are replaced.
+    rejected, and so is every text if no language was learned.
     """
-    fields = "struct<lang_pred: string, score: double, rejected: boolean>"
 
-    @F.arrow_udf(fields)
+    @F.arrow_udf("struct<lang_pred: string, score: double, rejected: boolean>")
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             found = list(classifier.classify(batch.to_pylist()))
@@ -127,10 +123,13 @@ def identify_languages(
                 names=["lang_pred", "score", "rejected"],
             )
 
-    added = ("lang_pred", "score", "rejected")
-    rows = docs.withColumn("_language", predict(letters(text)))
-    rest = [F.col(c) for c in docs.columns if c not in added]
-    return rows.select(*rest, *[F.col("_language")[c].alias(c) for c in added])
+    return predict(letters(text))
+
+
+def keep_identified(docs: DataFrame, classifier: CompressionClassifier, text: str = "text") -> DataFrame:
+    """The documents whose language is not rejected, with their own columns."""
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), language_of(text, classifier).alias("found"))
+    return rows.where("not found.rejected").select("row.*")
 
 
 def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> CompressionClassifier:
@@ -141,6 +140,5 @@ def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def identify_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; a quarter of them is held out from learning."""
     docs = read_table(spark, tables_dir)
-    classifier = learn_languages(docs)
-    found = identify_languages(docs.select("doc_id", "text"), classifier)
-    return found.select("doc_id", (fold_of("doc_id", _FOLDS) == _HELD_OUT).alias("held_out"), "lang_pred", "score", "rejected")
+    found = docs.select("doc_id", language_of("text", learn_languages(docs)).alias("found"))
+    return found.select("doc_id", (fold_of("doc_id", _FOLDS) == _HELD_OUT).alias("held_out"), "found.*")

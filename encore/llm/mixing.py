@@ -132,9 +132,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     words, are left out.
     """
     doc_id, text = options.get("doc_id", "doc_id"), options.get("text", "text")
-    mix = mix_sources(docs, **options).where("taken > 0").select(
-        F.col("doc_id").alias("_mix_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")
-    ).distinct()
+    mix = mix_sources(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("_mix_id")).agg(
+        F.max("size").alias("_size"), F.max("taken").alias("_taken")
+    )
     rows = docs.join(mix, docs[doc_id].eqNullSafe(mix["_mix_id"]))
     # Copies 1 to ceil(taken / size); the last one holds the remaining words.
     copy = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("long")))
