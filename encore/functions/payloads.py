@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # The eight event fields of a payload, in the order of the CSV header.
 EVENT_FIELDS = (
@@ -24,12 +24,9 @@ EVENT_FIELDS = (
     "location",
 )
 
-_CORRUPT = "_unparsed"
+PAYLOAD_SCHEMA = StructType([StructField(name, StringType()) for name in EVENT_FIELDS])
 
-PAYLOAD_SCHEMA = StructType(
-    [StructField(name, StringType()) for name in EVENT_FIELDS]
-    + [StructField(_CORRUPT, StringType())]
-)
+_JSON_RULES = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 # How Spark renders a bare NaN token read into a text field.
 _NAN_AS_TEXT = '"NaN"'
@@ -50,12 +47,30 @@ def payload_text(value: Column | str) -> Column:
     return _c(value).cast("string")
 
 
-def _parsed(text: Column) -> Column:
-    return F.from_json(
-        text,
-        PAYLOAD_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
+def _event_object(text: Column) -> Column:
+    """The fields of a text that is exactly one JSON object, else NULL.
+
+    The parser stops after one value and ignores what follows. Inside an array
+    everything up to the closing bracket is read, so trailing text and further
+    objects show. Text that closes the bracket itself fails the same test
+    inside an object.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(PAYLOAD_SCHEMA), _JSON_RULES)
+    member = StructType([StructField("v", PAYLOAD_SCHEMA), StructField("_unparsed", StringType())])
+    inside = F.from_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}")), member, _JSON_RULES | {"columnNameOfCorruptRecord": "_unparsed"}
     )
+    closed = ~F.contains(text, F.lit("]")) | inside["_unparsed"].isNull()
+    return F.when(text.rlike(r"^\s*\{") & (F.size(alone) == 1) & closed, alone[0])
+
+
+def _member_text(text: Column, parsed: Column, name: str) -> Column:
+    """A member as text; a number with a fraction or exponent as it was written."""
+    value = parsed[name]
+    number = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    rewritten = value.rlike(r"^-?[0-9]+\.?[0-9]*(E-?[0-9]+)?$") & value.rlike("[.E]")
+    same = value.try_cast("double") == number.try_cast("double")
+    return F.when(value == F.lit(_NAN_AS_TEXT), None).when(rewritten & same, number).otherwise(value)
 
 
 def decode_event_payload(value: Column | str) -> Column:
@@ -67,20 +82,21 @@ def decode_event_payload(value: Column | str) -> Column:
     payload that is not an object).
     """
     text = payload_text(value)
-    parsed = _parsed(text)
-    is_event = (
-        text.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
-    )
-    members = [
-        F.when(is_event & (parsed[name] != F.lit(_NAN_AS_TEXT)), parsed[name]).alias(name)
-        for name in EVENT_FIELDS
-    ]
+    parsed = _event_object(text)
+    is_event = parsed.isNotNull()
+    members = [_member_text(text, parsed, name).alias(name) for name in EVENT_FIELDS]
     bad = F.when(~is_event & (F.length(text) > 0), text)
     return F.struct(*members, is_event.alias("is_event"), bad.alias("bad_payload"))
 
 
+def _is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value; see ``_event_object`` for the two frames."""
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    one = F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    return F.coalesce(one & inside.isNotNull(), F.lit(False))
+
+
 def payload_reason(value: Column | str) -> Column:
     """Why a payload is not an event object, or NULL when it is one.
 
@@ -90,12 +106,10 @@ def payload_reason(value: Column | str) -> Column:
     """
     raw = _c(value)
     text = payload_text(raw)
-    parsed = _parsed(text)
-    is_event = parsed[_CORRUPT].isNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
     return (
         F.when(raw.isNull(), F.lit("null"))
         .when(F.length(raw) == 0, F.lit("empty"))
-        .when(is_event, F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
+        .when(_event_object(text).isNotNull(), F.lit(None).cast("string"))
+        .when(_is_json(text), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )

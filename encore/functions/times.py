@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
 # Event-time text that staging accepts: ISO-8601 date and time with a 'T',
 # two-digit fields, an optional fraction of 1 to 9 digits and an upper-case Z.
-ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -66,38 +66,44 @@ def utc_instant(text: str) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def whole_units(micros: Column, unit: int) -> Column:
+    """How many whole units fit into a number of microseconds, rounded down; integers throughout."""
+    size = F.lit(unit).cast("long")
+    return F.call_function("div", micros - F.pmod(micros, size), size)
+
+
 def elapsed_micros(later: Column | str, earlier: Column | str) -> Column:
     return F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))
 
 
 def gap_minutes(later: Column | str, earlier: Column | str) -> Column:
     """Whole minutes elapsed from ``earlier`` to ``later``, rounded down."""
-    return F.floor(elapsed_micros(later, earlier) / F.lit(MICROS_PER_MINUTE))
+    return whole_units(elapsed_micros(later, earlier), MICROS_PER_MINUTE)
 
 
 def duration_seconds(end: Column | str, start: Column | str) -> Column:
     """Whole seconds elapsed from ``start`` to ``end``, rounded down."""
-    return F.floor(elapsed_micros(end, start) / F.lit(MICROS_PER_SECOND))
+    return whole_units(elapsed_micros(end, start), MICROS_PER_SECOND)
 
 
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
-    days = F.floor(F.unix_micros(_c(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    days = whole_units(F.unix_micros(_c(ts)), MICROS_PER_DAY).cast("int")
     return F.date_from_unix_date(days)
 
 
 def utc_hour(ts: Column | str) -> Column:
     """A timestamp truncated to its UTC hour."""
-    hours = F.floor(F.unix_micros(_c(ts)) / F.lit(MICROS_PER_HOUR))
+    hours = whole_units(F.unix_micros(_c(ts)), MICROS_PER_HOUR)
     return F.timestamp_micros(hours * F.lit(MICROS_PER_HOUR))
 
 
 def utc_week_start(ts: Column | str) -> Column:
     """The Monday (a date) of the UTC week holding a timestamp."""
-    days = F.floor(F.unix_micros(_c(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    days = whole_units(F.unix_micros(_c(ts)), MICROS_PER_DAY).cast("int")
     return F.date_from_unix_date(days - F.pmod(days - F.lit(_FIRST_MONDAY), F.lit(7)))
 
 
 def time_bucket(ts: Column | str, bucket_micros: int) -> Column:
     """Index of the fixed-width time slice a timestamp falls in."""
-    return F.floor(F.unix_micros(_c(ts)) / F.lit(bucket_micros))
+    return whole_units(F.unix_micros(_c(ts)), bucket_micros)

@@ -19,11 +19,6 @@ def grouped_count(df: DataFrame, keys: list[str], name: str = "count") -> DataFr
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def row_count(df: DataFrame) -> int:
-    """Number of rows (an action)."""
-    return df.count()
-
-
 def song_counts(raw: DataFrame, event_type: str = PLAY) -> DataFrame:
     """Plays per (song_id, song_title, artist_name) from raw events."""
     plays = raw.where((F.col("event_type") == F.lit(event_type)) & F.col("song_id").isNotNull())
@@ -54,20 +49,3 @@ def play_activity(plays: DataFrame, keys: list[str]) -> DataFrame:
         F.count_distinct("user_id").alias("active_users"),
         F.count(F.lit(1)).alias("plays"),
     )
-
-
-def distinct_songs(df: DataFrame, keys: list[str], name: str = "distinct_songs") -> DataFrame:
-    """Exact distinct non-null song ids per group (0 when a group has none)."""
-    return df.groupBy(*keys).agg(F.count_distinct("song_id").alias(name))
-
-
-def last_active_time(plays: DataFrame, ts: str = "event_timestamp") -> DataFrame:
-    """Latest play per user."""
-    return plays.groupBy("user_id").agg(F.max(ts).alias("last_active_time"))
-
-
-def session_bounds(numbered: DataFrame, ts: str = "event_timestamp") -> DataFrame:
-    """First and last event time of every (user, session number)."""
-    return numbered.groupBy("user_id", "session_number").agg(
-        F.min(ts).alias("session_start_time"), F.max(ts).alias("session_end_time")
-    )

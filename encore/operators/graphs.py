@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 DAMPING = 0.85
 
 
+class NotConverged(RuntimeError):
+    """Raised when an iteration ends without reaching its tolerance."""
+
+
 def pagerank(
     edges: DataFrame,
     src: str = "src",
@@ -84,16 +88,18 @@ def pagerank(
         dangling_mass = stats["mass"] or 0.0
         if stats["delta"] < tolerance:
             break
+    else:
+        raise NotConverged(f"ranks still change by {stats['delta']} after {max_rounds} rounds")
     probs.unpersist()
     return state.select("vertex", "rank")
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Smallest vertex id of each vertex's component, for an undirected graph.
 
     Min-label propagation with pointer jumping: each round every vertex takes
     the smallest label among itself and its neighbours, then the label of
-    that label. Returns ``vertex`` and ``component``.
+    that label, until no label changes. Returns ``vertex`` and ``component``.
     """
     both = (
         edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
@@ -105,7 +111,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
         F.col("u").alias("vertex"), "label"
     )
     labels = labels.checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    changed = 1
+    while changed:
         neighbour_min = (
             both.join(labels.select(F.col("vertex").alias("v"), F.col("label").alias("_nl")), "v")
             .groupBy("u")
@@ -125,7 +132,5 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
         previous = labels
         labels = jumped.drop("_old")
         previous.unpersist()
-        if changed == 0:
-            break
     both.unpersist()
     return labels.select("vertex", F.col("label").alias("component"))

@@ -29,12 +29,6 @@ def order_sessions(df: DataFrame) -> DataFrame:
     return df.orderBy(F.asc("user_id"), F.asc("session_start_time"))
 
 
-def top_n(df: DataFrame, limit: int | None, *order) -> DataFrame:
-    """The first ``limit`` rows in the given order (all rows when ``limit`` is None)."""
-    ordered = df.orderBy(*order)
-    return ordered if limit is None else ordered.limit(limit)
-
-
 def top_k_per_group(
     df: DataFrame, group: list[str], order: list, k: int, rank_name: str = "rank"
 ) -> DataFrame:

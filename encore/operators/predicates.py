@@ -17,11 +17,6 @@ from encore.functions.times import gap_minutes
 PLAY = "play"
 
 
-def project_columns(df: DataFrame, *columns: Column | str) -> DataFrame:
-    """Select, rename or add columns."""
-    return df.select(*columns)
-
-
 def require_not_null(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """Keep rows whose listed columns are all non-NULL; empty text passes."""
     cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])

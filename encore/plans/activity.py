@@ -275,9 +275,9 @@ def listener_churn_weekly(timed: DataFrame) -> DataFrame:
     per_week = joined.groupBy("week").agg(
         F.count(F.lit(1)).alias("active_users"), F.count("_back").alias("retained_next_week")
     )
-    last = user_weeks.agg(F.max("week")).first()[0]
+    last = per_week.agg(F.max("week").alias("_last"))
     return (
-        per_week.where(F.col("week") < F.lit(last))
+        per_week.join(F.broadcast(last), F.col("week") < F.col("_last"))
         .select(
             F.col("week").alias("week_start"),
             "active_users",

@@ -52,13 +52,15 @@ ACTIVE_USERS_TABLE = "fct_active_users"
 USER_SESSIONS_TABLE = "fct_user_sessions"
 
 
-def top_songs(staged_counts: DataFrame, limit: int | None = None) -> DataFrame:
+def top_songs(staged_counts: DataFrame, limit: int | None = None, ordered: bool = True) -> DataFrame:
     """Rows with a positive count, most played first; nothing is aggregated."""
     rows = filter_positive_plays(staged_counts).select(
         "song_id", "song_title", "artist_name", F.col("play_count").alias("total_play_count")
     )
-    ordered = order_songs(rows)
-    return ordered if limit is None else ordered.limit(limit)
+    if not ordered:
+        return rows
+    listed = order_songs(rows)
+    return listed if limit is None else listed.limit(limit)
 
 
 def active_users(
@@ -66,6 +68,7 @@ def active_users(
     start: str = ACTIVE_RANGE_START,
     end: str = ACTIVE_RANGE_END,
     more_than: int | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """Plays, distinct songs and last play per user inside ``[start, end)``.
 
@@ -81,7 +84,7 @@ def active_users(
     )
     if more_than is not None:
         per_user = per_user.where(F.col("total_plays_last_7_days") > more_than)
-    return order_active_users(per_user)
+    return order_active_users(per_user) if ordered else per_user
 
 
 def active_users_trailing(staged: DataFrame, as_of: str = TRAILING_AS_OF, days: int = TRAILING_DAYS) -> DataFrame:
@@ -100,7 +103,7 @@ def user_sessions(
 
 def top_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the top songs table and return it, most played first."""
-    mart = top_songs(stage_song_counts(song_totals(spark, tables_dir)))
+    mart = top_songs(stage_song_counts(song_totals(spark, tables_dir)), ordered=False)
     stored = store_table(mart, table_path(spark, TOP_SONGS_TABLE))
     return order_songs(stored)
 
@@ -117,7 +120,7 @@ def _events_in_range(spark: SparkSession, tables_dir: str, start: str, end: str)
 
 def active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the active users table of the fixed May range and return it ordered."""
-    mart = active_users(_events_in_range(spark, tables_dir, ACTIVE_RANGE_START, ACTIVE_RANGE_END))
+    mart = active_users(_events_in_range(spark, tables_dir, ACTIVE_RANGE_START, ACTIVE_RANGE_END), ordered=False)
     return order_active_users(store_table(mart, table_path(spark, ACTIVE_USERS_TABLE)))
 
 
@@ -136,7 +139,7 @@ def active_users_trailing_7d_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the user sessions table and return it by user and start time."""
-    mart = user_sessions(timed_events(spark, tables_dir))
+    mart = sessions(timed_events(spark, tables_dir)).select(*SESSION_COLUMNS)
     return order_sessions(store_table(mart, table_path(spark, USER_SESSIONS_TABLE)))
 
 

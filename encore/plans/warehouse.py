@@ -33,7 +33,6 @@ from encore.sources.lake import (
     load_lake_hours,
     read_lake,
     read_warehouse_events,
-    write_lake_partitions,
 )
 from encore.sources.tables import expose_view, store_table
 from encore.sources.topic import decode_records, file_topic_stream
@@ -54,11 +53,6 @@ SESSIONS_TABLE = "user_sessions"
 USER_BUCKETS = 64
 
 
-def build_lake(records: DataFrame, lake_path: str) -> None:
-    """Decode topic records in batch and write them to the lake."""
-    write_lake_partitions(lake_rows(records), lake_path)
-
-
 def load_lake_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse events after loading one ingest hour from the lake.
 
@@ -132,13 +126,14 @@ def _user_bucket(user: str = "user_id") -> F.Column:
     return F.pmod(F.xxhash64(F.col(user)), F.lit(USER_BUCKETS)).cast("int")
 
 
-def _overwrite_buckets(df: DataFrame, path: str, sort_by: str | None = None) -> None:
+def _overwrite_buckets(df: DataFrame, path: str, sort_by: str | None = None, whole: bool = False) -> None:
+    """Replace the buckets present in ``df``, or the whole table."""
     rows = df.hint("rebalance", "user_bucket")
     if sort_by:
         rows = rows.sortWithinPartitions("user_bucket", sort_by)
     (
         rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("user_bucket")
         .parquet(path)
     )
@@ -159,9 +154,9 @@ def build_sessions_store(staged: DataFrame, events_path: str, sessions_path: str
         F.lit(None).cast("long").alias("offset"),
     )
     events = timed.withColumn("user_bucket", _user_bucket())
-    _overwrite_buckets(events, events_path, sort_by="event_timestamp")
+    _overwrite_buckets(events, events_path, sort_by="event_timestamp", whole=True)
     summary = sessions(timed).select(*SESSION_COLUMNS).withColumn("user_bucket", _user_bucket())
-    _overwrite_buckets(summary, sessions_path)
+    _overwrite_buckets(summary, sessions_path, whole=True)
 
 
 def _renumbered(rows: DataFrame, offset: str) -> DataFrame:
@@ -307,10 +302,10 @@ def end_to_end_run(spark: SparkSession, lines: DataFrame) -> DataFrame:
     from encore.streaming import jobs
     from encore.streaming.runs import run_to_end
 
-    topic = table_path(spark, RUN_TOPIC)
-    lake = table_path(spark, RUN_LAKE)
-    warehouse = table_path(spark, RUN_WAREHOUSE)
-    song_count = table_path(spark, RUN_SONG_COUNT)
+    # Topic, lake and warehouse belong to this run, like the checkpoints that
+    # say how much of them has been read.
+    run = fresh_path(spark, "runs")
+    topic, lake, warehouse, song_count = (f"{run}/{name}" for name in (RUN_TOPIC, RUN_LAKE, RUN_WAREHOUSE, RUN_SONG_COUNT))
     publish_event_files(lines, EVENT_TOPIC, file_topic_path=topic)
     run_to_end(jobs.events_to_lake(file_topic_stream(spark, topic), lake, fresh_path(spark, "checkpoints"), once=True))
     counts_checkpoint = fresh_path(spark, "checkpoints")

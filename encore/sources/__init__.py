@@ -2,7 +2,6 @@
 
 from encore.sources.csv_files import EVENT_CSV_SCHEMA, parse_csv_lines, read_event_csv
 from encore.sources.tables import (
-    catalog_or_path,
     expose_view,
     source_table,
     store_table,
@@ -21,7 +20,6 @@ from encore.sources.topic import (
 __all__ = [
     "EVENT_CSV_SCHEMA",
     "TOPIC_RECORD_SCHEMA",
-    "catalog_or_path",
     "decode_records",
     "event_messages",
     "expose_view",

@@ -8,7 +8,7 @@ stay text, which is what the publisher must forward.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -18,12 +18,9 @@ EVENT_CSV_SCHEMA = StructType([StructField(n, StringType()) for n in EVENT_FIELD
 
 _CSV_OPTIONS = {"escape": '"', "quote": '"', "nullValue": "", "mode": "PERMISSIVE"}
 
-# A quoted cell, doubled inner quotes included; removed before counting commas.
-_QUOTED_CELL = r'"([^"]|"")*"'
-
-# Cells parsed per line beyond the expected fields, so that extra header
-# columns keep their positions.
-_SPARE_CELLS = 8
+# A comma and the cell after it: quoted parts, in which commas count as text,
+# and plain parts. Nothing is tried twice, so cells of any length are safe.
+_CELL = r',((?:"[^"]*+"|[^,"]++|")*+)'
 
 
 def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -37,15 +34,38 @@ def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def cell_count(line: F.Column) -> F.Column:
-    """Number of cells in a CSV line: commas outside quotes, plus one."""
-    return F.size(F.split(F.regexp_replace(line, _QUOTED_CELL, ""), ",", -1))
+def _cells(line: Column) -> Column:
+    """The cells of a CSV line as an array of text; an empty cell is NULL."""
+
+    def unquoted(cell: Column) -> Column:
+        quoted = (F.length(cell) > 1) & cell.startswith('"') & cell.endswith('"')
+        inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        text = F.when(quoted, inner).otherwise(cell)
+        return F.when(text != "", text)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(1)), unquoted)
+
+
+def _with_headers(lines: DataFrame, file_col: str, line_no_col: str, line_col: str) -> DataFrame:
+    """Data lines with the cells of their own and of their file's header."""
+    headers = lines.where(F.col(line_no_col) == 1).select(F.col(file_col).alias("_file"), _cells(F.col(line_col)).alias("_header"))
+    data = lines.where(F.col(line_no_col) > 1).select(file_col, line_no_col, _cells(F.col(line_col)).alias("_cells"))
+    return data.join(headers, data[file_col] == headers["_file"], "left")
 
 
-def _cells(line: F.Column, width: int) -> F.Column:
-    schema = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = F.from_csv(line, schema, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+def csv_line_objects(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no", line_col: str = "line") -> DataFrame:
+    """Each data line as a JSON object (``value``) with one member per header field.
+
+    Cells are strings and empty ones ``null``. Of header fields with the same
+    name the first counts; a field without a name is left out.
+    """
+    named = F.filter(
+        F.transform("_header", lambda name, k: F.struct(name.alias("name"), F.get("_cells", k).alias("cell"), k.alias("k"))),
+        lambda x: x["name"].isNotNull() & (F.array_position("_header", x["name"]) == x["k"] + 1),
+    )
+    members = F.map_from_entries(F.transform(named, lambda x: F.struct(x["name"], x["cell"])))
+    rows = _with_headers(lines, file_col, line_no_col, line_col)
+    return rows.select(file_col, line_no_col, F.to_json(members, {"ignoreNullFields": "false"}).alias("value"))
 
 
 def parse_csv_lines(
@@ -62,24 +82,9 @@ def parse_csv_lines(
     lacks it). The result also carries ``cell_count`` and ``header_cells`` so
     that callers can spot malformed lines.
     """
-    width = len(fields) + _SPARE_CELLS
-    headers = lines.where(F.col(line_no_col) == 1).select(
-        F.col(file_col).alias("_file"),
-        _cells(F.col(line_col), width).alias("_header"),
-        cell_count(F.col(line_col)).alias("header_cells"),
-    )
-    data = lines.where(F.col(line_no_col) > 1).select(
-        F.col(file_col),
-        F.col(line_no_col),
-        _cells(F.col(line_col), width).alias("_cells"),
-        cell_count(F.col(line_col)).alias("cell_count"),
-    )
-    joined = data.join(headers, data[file_col] == headers["_file"], "left")
+    joined = _with_headers(lines, file_col, line_no_col, line_col)
     picked = [
-        F.element_at(
-            F.col("_cells"),
-            F.when(F.array_position("_header", name) > 0, F.array_position("_header", name).cast("int")),
-        ).alias(name)
+        F.get("_cells", F.array_position("_header", name).cast("int") - 1).alias(name)
         for name in fields
     ]
-    return joined.select(file_col, line_no_col, *picked, "cell_count", "header_cells")
+    return joined.select(file_col, line_no_col, *picked, F.size("_cells").alias("cell_count"), F.size("_header").alias("header_cells"))

@@ -9,12 +9,14 @@ repeated load changes nothing.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from encore.functions.payloads import EVENT_FIELDS
-from encore.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date, utc_hour
+from encore.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date, utc_hour, utc_instant
 from encore.sources.topic import decode_records
 
 LAKE_COLUMNS = (
@@ -57,8 +59,17 @@ def write_lake_partitions(rows: DataFrame, lake_path: str) -> None:
     )
 
 
+LAKE_SCHEMA = StructType(
+    [StructField("topic", StringType()), StructField("partition", IntegerType()), StructField("offset", LongType()),
+     StructField("ingest_time", TimestampType())]
+    + [StructField(n, StringType()) for n in (*EVENT_FIELDS, "bad_payload")]
+    + [StructField("is_event", BooleanType()), StructField("ingest_hour", TimestampType())]
+)
+
+
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    return spark.read.parquet(lake_path)
+    """Scan the lake; a lake whose hours are all empty gives no rows."""
+    return spark.read.schema(LAKE_SCHEMA).parquet(lake_path)
 
 
 def hour_key(ts: F.Column) -> F.Column:
@@ -69,8 +80,6 @@ def hour_key(ts: F.Column) -> F.Column:
 
 
 def _hour_text(hour: str) -> str:
-    from datetime import datetime, timezone
-
     value = datetime.fromisoformat(hour)
     if value.tzinfo is not None:
         value = value.astimezone(timezone.utc)
@@ -105,7 +114,10 @@ def load_hour_into_warehouse(lake: DataFrame, warehouse_path: str, hour: str) ->
     and an hour with no lake events ends up empty rather than stale.
     """
     key = _hour_text(hour)
-    rows = lake.where(hour_key(F.col("ingest_hour")) == F.lit(key)).where(F.col("is_event"))
+    start = datetime.strptime(key, "%Y-%m-%d-%H").replace(tzinfo=timezone.utc)
+    # Plain comparisons with constant instants, so the range reaches the scan.
+    since, until = (utc_instant((start + timedelta(hours=h)).isoformat()) for h in (0, 1))
+    rows = lake.where((F.col("ingest_time") >= since) & (F.col("ingest_time") < until) & F.col("is_event"))
     (
         rows.select(*EVENT_FIELDS, "ingest_time")
         .write.mode("overwrite")
@@ -133,8 +145,6 @@ def load_lake_hours(lake: DataFrame, warehouse_path: str) -> None:
 
 def day_bounds(day: str) -> tuple[int, int]:
     """Microsecond range ``[start, end)`` of a UTC date given as text."""
-    from datetime import date
-
     start = (date.fromisoformat(day) - date(1970, 1, 1)).days * MICROS_PER_DAY
     return start, start + MICROS_PER_DAY
 
@@ -144,6 +154,9 @@ def backfill_lake_day(records: DataFrame, lake_path: str, day: str) -> None:
 
     Only records whose record time falls on ``day`` are decoded and written;
     the dynamic overwrite replaces that day's hour partitions and no other.
+    Hours of the day without any record are overwritten with nothing, so no
+    rows of an earlier load stay behind. The session time zone must be UTC,
+    as for every lake writer.
     """
     start, end = day_bounds(day)
     # Plain comparisons with constant instants, so the range reaches the scan.
@@ -151,4 +164,10 @@ def backfill_lake_day(records: DataFrame, lake_path: str, day: str) -> None:
     day_records = records.where(
         (ts >= F.timestamp_micros(F.lit(start))) & (ts < F.timestamp_micros(F.lit(end)))
     )
-    write_lake_partitions(lake_rows(day_records), lake_path)
+    rows = lake_rows(day_records)
+    write_lake_partitions(rows, lake_path)
+    filled = {r[0] for r in rows.select(hour_key(F.col("ingest_hour"))).distinct().collect()}
+    nothing = rows.drop("ingest_hour").limit(0)
+    for hour in range(24):
+        if f"{day}-{hour:02}" not in filled:
+            nothing.write.mode("overwrite").parquet(f"{lake_path.rstrip('/')}/ingest_hour={day} {hour:02}%3A00%3A00")

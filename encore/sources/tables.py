@@ -22,13 +22,6 @@ def source_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(tables_dir, name))
 
 
-def catalog_or_path(spark: SparkSession, name: str, tables_dir: str | None = None) -> DataFrame:
-    """Resolve a logical source name: a catalog table if one exists, else a path."""
-    if tables_dir is None:
-        return spark.table(name)
-    return source_table(spark, tables_dir, name)
-
-
 def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a model in full, replacing what was there, and scan it back."""
     writer = df.write.mode("overwrite")

@@ -12,19 +12,9 @@ has passed it, so each result row is written once, by an append sink.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from encore.functions.payloads import EVENT_FIELDS
 from encore.functions.times import MICROS_PER_MINUTE, duration_seconds, utc_date
@@ -44,7 +34,8 @@ LATENESS = "4 days"
 SESSION_GAP = f"{31 * MICROS_PER_MINUTE - 1} microseconds"
 # How long a delivered payload is remembered to drop its retries.
 RETRY_WINDOW = "10 minutes"
-RETRY_WINDOW_MICROS = 10 * MICROS_PER_MINUTE
+# Session windows merge records less than their gap apart; exactly 10 minutes still counts.
+RETRY_GAP = f"{10 * MICROS_PER_MINUTE + 1} microseconds"
 TOP_SONGS_PER_HOUR = 10
 
 
@@ -201,76 +192,23 @@ def user_sessions(records: DataFrame, path: str, checkpoint: str, once: bool = F
 
 DEDUPED_COLUMNS = ("topic", "partition", "offset", "record_time", *EVENT_FIELDS)
 
-_KEPT_SCHEMA = StructType(
-    [
-        StructField("topic", StringType()),
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("timestamp", TimestampType()),
-        StructField("value", StringType()),
-    ]
-)
-_STATE_SCHEMA = StructType([StructField("kept_micros", LongType())])
-
-
-def _micros(ts: pd.Series) -> pd.Series:
-    if getattr(ts.dt, "tz", None) is not None:
-        ts = ts.dt.tz_convert("UTC").dt.tz_localize(None)
-    return ts.astype("datetime64[us]").astype("int64")
-
-
-def _first_delivery(key, frames, state):
-    """Pass the earliest copy of a payload; drop copies within 10 minutes of it.
-
-    Memory stays bounded however many copies arrive: each Arrow batch is
-    reduced to its earliest copy per 10-minute bucket before the buckets'
-    candidates are walked in time order.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    order = ["micros", "partition", "offset"]
-    best = None
-    for frame in frames:
-        frame = frame.assign(micros=_micros(frame["timestamp"]))
-        frame = frame.assign(bucket=frame["micros"] // RETRY_WINDOW_MICROS)
-        earliest = frame.sort_values(order).drop_duplicates("bucket")
-        merged = earliest if best is None else pd.concat([best, earliest], ignore_index=True)
-        best = merged.sort_values(order).drop_duplicates("bucket")
-    if best is None:
-        return
-    kept_micros = state.get[0] if state.exists else None
-    keep = []
-    for row in best.sort_values(order).itertuples(index=False):
-        if kept_micros is None or row.micros - kept_micros > RETRY_WINDOW_MICROS:
-            keep.append(row)
-            kept_micros = int(row.micros)
-    state.update((kept_micros,))
-    expiry_ms = kept_micros // 1000 + RETRY_WINDOW_MICROS // 1000
-    state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-    if keep:
-        yield pd.DataFrame(keep, columns=best.columns)[list(_KEPT_SCHEMA.fieldNames())]
-
-
 def dedupe_messages(records: DataFrame, path: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Drop retried deliveries: each payload passes once per 10-minute window.
+    """Drop retried deliveries: copies of a payload within 10 minutes pass once.
 
-    Records are grouped by payload; state holds, per payload, the record time
-    of the copy last passed on and is dropped once the watermark (record time
-    minus 10 minutes) is past it, so state stays bounded. Within a group the
-    earliest copy (record time, then partition, then offset) is kept.
-    Records without a payload all pass.
+    Copies less than 10 minutes of record time apart form one session of their
+    payload, of which the earliest record (then lowest partition and offset)
+    passes when the session has closed. State holds one record per payload
+    hash and forgets it once the watermark has passed. Records without a
+    payload all pass at once.
     """
-    marked = records.withWatermark("timestamp", RETRY_WINDOW)
-    with_value = marked.where(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value")
-    )
-    kept = with_value.groupBy("value").applyInPandasWithState(
-        _first_delivery, _KEPT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    without = marked.where(F.col("value").isNull()).select(
-        "topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value")
+    envelope = ("topic", "partition", "offset", "timestamp", "value")
+    marked = records.select(*envelope).withWatermark("timestamp", RETRY_WINDOW)
+    first = F.min_by(F.struct(*envelope), F.struct("timestamp", "partition", "offset"))
+    kept = (
+        marked.where(F.col("value").isNotNull())
+        .groupBy(F.session_window("timestamp", RETRY_GAP), F.unhex(F.sha2("value", 256)).alias("payload"))
+        .agg(first.alias("first"))
+        .select("first.*")
     )
-    passed = kept.unionByName(without)
-    decoded = decode_records(passed.withColumn("value", F.col("value").cast("binary")))
-    return _start(decoded.select(*DEDUPED_COLUMNS), checkpoint, "append", once, path=path)
+    passed = kept.unionByName(marked.where(F.col("value").isNull()))
+    return _start(decode_records(passed).select(*DEDUPED_COLUMNS), checkpoint, "append", once, path=path)

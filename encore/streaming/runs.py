@@ -7,22 +7,22 @@ Run again with the same checkpoint, it picks up only records added since.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from encore.config import fresh_path, table_path
+from encore.config import fresh_path, use_utc
 from encore.plans.inputs import TOPIC_RECORDS
-from encore.plans.messages import DECODED_RECORDS_SQL
+from encore.plans.marts import sessions_sql
+from encore.plans.messages import DECODED_RECORDS_SQL, TOPIC_TIMED_SQL
 from encore.plans.warehouse import LAKE_ROWS_SQL
 from encore.sources.lake import LAKE_COLUMNS
-from encore.sources.topic import file_topic_stream
+from encore.sources.topic import TOPIC_RECORD_SCHEMA, file_topic_stream
 from encore.streaming import jobs
 
-STREAM_LAKE_TABLE = "stream_lake"
-STREAM_SONG_COUNT_TABLE = "stream_song_count"
-STREAM_EVENT_COUNTS_TABLE = "stream_event_counts"
-STREAM_LOCATION_COUNTS_TABLE = "stream_location_counts"
-STREAM_DEDUPED_TABLE = "stream_deduped_messages"
-
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic table of a tables directory, read as a stream of records."""
@@ -36,35 +36,102 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
+# A record far in the future. It moves the watermark past every real window,
+# so that all of them close; its own window stays open and is never written.
+_CLOSING_PAYLOAD = (
+    '{"user_id": "end-of-stream", "event_type": "play", "timestamp": "2999-01-01T00:00:00Z", "song_id": "end-of-stream"}'
+)
+
+
+def run_and_close(records: Callable[[], DataFrame], job: Callable[..., StreamingQuery], folder: str) -> DataFrame:
+    """Run an event-time job over a finite stream to its complete result.
+
+    Such a job withholds windows until the watermark has passed them, so the
+    last days of a stream that ends would never appear. First the job reads
+    everything that ``records`` (a function that opens the stream) has, in as
+    many batches as it takes, and commits it. Only then one closing record
+    far in the future is added and the job resumed, which closes what is left.
+
+    ``folder`` is new storage shared by the cluster. It receives the table and
+    its checkpoint as a pair. The checkpoint is finished afterwards: the
+    watermark has passed all real time, so later records would be late.
+    """
+    closing = f"{folder}/closing"
+    spark = records().sparkSession
+    spark.createDataFrame([], TOPIC_RECORD_SCHEMA).write.parquet(closing)
+
+    def run() -> None:
+        stream = records().unionByName(file_topic_stream(spark, closing))
+        run_to_end(job(stream, f"{folder}/table", f"{folder}/checkpoint", once=True))
+
+    run()
+    end = datetime(2999, 1, 1, tzinfo=timezone.utc)
+    row = (None, bytearray(_CLOSING_PAYLOAD, "utf-8"), "end-of-stream", 0, 0, end, 0)
+    spark.createDataFrame([row], TOPIC_RECORD_SCHEMA).write.mode("append").parquet(closing)
+    run()
+    return spark.read.parquet(f"{folder}/table")
+
+
+def _closed(spark: SparkSession, tables_dir: str, job: Callable[..., StreamingQuery]) -> DataFrame:
+    use_utc(spark)
+    return run_and_close(lambda: topic_stream(spark, tables_dir), job, fresh_path(spark, "streams"))
+
+
 def stream_events_to_lake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lake = table_path(spark, STREAM_LAKE_TABLE)
-    run_to_end(jobs.events_to_lake(topic_stream(spark, tables_dir), lake, fresh_path(spark, "checkpoints"), once=True))
-    return spark.read.parquet(lake).select(*LAKE_COLUMNS)
+    """The whole topic appended to a new lake."""
+    use_utc(spark)
+    run = fresh_path(spark, "streams")
+    run_to_end(jobs.events_to_lake(topic_stream(spark, tables_dir), f"{run}/lake", f"{run}/checkpoint", once=True))
+    return spark.read.parquet(f"{run}/lake").select(*LAKE_COLUMNS)
 
 
-def _counts(spark: SparkSession, tables_dir: str, kind: str, table: str) -> DataFrame:
-    path = table_path(spark, table)
-    checkpoint = fresh_path(spark, "checkpoints")
-    run_to_end(jobs.running_counts(topic_stream(spark, tables_dir), kind, path, checkpoint, once=True))
-    return spark.read.parquet(path)
+def _counts(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    run = fresh_path(spark, "streams")
+    run_to_end(jobs.running_counts(topic_stream(spark, tables_dir), kind, f"{run}/table", f"{run}/checkpoint", once=True))
+    return spark.read.parquet(f"{run}/table")
 
 
 def stream_song_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _counts(spark, tables_dir, "songs", STREAM_SONG_COUNT_TABLE)
+    return _counts(spark, tables_dir, "songs")
 
 
 def stream_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _counts(spark, tables_dir, "event_types", STREAM_EVENT_COUNTS_TABLE)
+    return _counts(spark, tables_dir, "event_types")
 
 
 def stream_location_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _counts(spark, tables_dir, "locations", STREAM_LOCATION_COUNTS_TABLE)
+    return _counts(spark, tables_dir, "locations")
 
 
 def stream_dedupe_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(spark, STREAM_DEDUPED_TABLE)
-    run_to_end(jobs.dedupe_messages(topic_stream(spark, tables_dir), path, fresh_path(spark, "checkpoints"), once=True))
-    return spark.read.parquet(path)
+    """Every payload of the topic once per delivery, without its retries."""
+    return _closed(spark, tables_dir, jobs.dedupe_messages)
+
+
+def stream_user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every session of the topic's listeners."""
+    return _closed(spark, tables_dir, jobs.user_sessions)
+
+
+def stream_daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active listeners and plays of every UTC day."""
+    return _closed(spark, tables_dir, jobs.daily_active_users)
+
+
+def stream_weekly_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active listeners and plays of every seven-day window."""
+    return _closed(spark, tables_dir, jobs.weekly_active_users)
+
+
+def stream_hourly_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and listeners of every hour and event type."""
+    return _closed(spark, tables_dir, jobs.hourly_event_counts)
+
+
+def stream_top_songs_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most played songs of every hour."""
+    top = _closed(spark, tables_dir, jobs.top_songs_hourly)
+    return top.select("window_start", F.col("song_rank").cast("int").alias("song_rank"), "song_id", "play_count")
 
 
 # DuckDB statements of the final tables, used to check the stream jobs: a
@@ -88,3 +155,29 @@ QUALIFY value IS NULL
   OR lag(record_time) OVER (PARTITION BY value ORDER BY record_time, "partition", "offset") IS NULL
   OR record_time - lag(record_time) OVER (PARTITION BY value ORDER BY record_time, "partition", "offset")
     > INTERVAL 10 MINUTE"""
+
+# DuckDB statements of the closed-window results over the same records.
+STREAM_USER_SESSIONS_SQL = f"""SELECT user_id, session_start_time, session_end_time, session_duration_seconds,
+  total_events_in_session, distinct_songs_in_session FROM ({sessions_sql(TOPIC_TIMED_SQL)})"""
+
+STREAM_DAILY_ACTIVE_USERS_SQL = f"""SELECT CAST(event_timestamp AS DATE) AS activity_date,
+  count(DISTINCT user_id) AS active_users, count(*) AS plays
+FROM ({TOPIC_TIMED_SQL}) WHERE event_type = 'play' GROUP BY 1"""
+
+STREAM_WEEKLY_ACTIVE_USERS_SQL = f"""WITH p AS (
+  SELECT user_id, CAST(CAST(event_timestamp AS DATE) AS TIMESTAMP) AS d FROM ({TOPIC_TIMED_SQL})
+  WHERE event_type = 'play')
+SELECT d - INTERVAL (k) DAY AS window_start, d - INTERVAL (k) DAY + INTERVAL 7 DAY AS window_end,
+  count(DISTINCT user_id) AS active_users, count(*) AS plays
+FROM p, range(7) AS r(k) GROUP BY 1, 2"""
+
+STREAM_HOURLY_EVENT_COUNTS_SQL = f"""SELECT date_trunc('hour', event_timestamp) AS window_start, event_type,
+  count(*) AS events, count(DISTINCT user_id) AS users
+FROM ({TOPIC_TIMED_SQL}) GROUP BY 1, 2"""
+
+STREAM_TOP_SONGS_HOURLY_SQL = f"""SELECT window_start, CAST(song_rank AS INTEGER) AS song_rank, song_id, play_count
+FROM (
+  SELECT date_trunc('hour', event_timestamp) AS window_start, song_id, count(*) AS play_count,
+    row_number() OVER (PARTITION BY date_trunc('hour', event_timestamp) ORDER BY count(*) DESC, song_id) AS song_rank
+  FROM ({TOPIC_TIMED_SQL}) WHERE event_type = 'play' AND song_id IS NOT NULL GROUP BY 1, 2)
+WHERE song_rank <= 10"""

@@ -11,7 +11,7 @@ from encore.operators.aggregates import event_counts, location_counts, song_coun
 from encore.sources.lake import LAKE_COLUMNS, lake_rows
 from encore.sources.topic import decode_records, file_topic_stream
 from encore.streaming import jobs
-from encore.streaming.runs import run_to_end
+from encore.streaming.runs import run_and_close, run_to_end
 from tests.conftest import as_multiset
 
 
@@ -63,6 +63,7 @@ def test_dedupe_passes_each_payload_once(spark):
         (None, b'{"user_id": "1"}', "t", 0, 11, "2024-05-01 10:00:05"),
         (None, b'{"user_id": "2"}', "t", 0, 12, "2024-05-01 10:01:00"),
         (None, b'{"user_id": "2"}', "t", 0, 40, "2024-05-01 11:01:00"),
+        (None, b"\xff\xfe", "t", 1, 6, "2024-05-01 10:03:00"),
         (None, None, "t", 0, 13, "2024-05-01 10:02:00"),
         (None, None, "t", 1, 5, "2024-05-01 10:02:00"),
     ]
@@ -73,10 +74,10 @@ def test_dedupe_passes_each_payload_once(spark):
     )
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     records.write.parquet(f"{folder}/part-1")
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/kept"
-    run_to_end(jobs.dedupe_messages(file_topic_stream(spark, f"{folder}/*"), out, f"{out}-checkpoint", once=True))
-    kept = sorted((r.partition, r.offset) for r in spark.read.parquet(out).collect())
-    assert kept == [(0, 10), (0, 12), (0, 13), (0, 40), (1, 5)]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = run_and_close(lambda: file_topic_stream(spark, f"{folder}/*"), jobs.dedupe_messages, out)
+    kept = sorted((r.partition, r.offset) for r in table.collect())
+    assert kept == [(0, 10), (0, 12), (0, 13), (0, 40), (1, 5), (1, 6)]
 
 
 def test_lake_writer_on_a_processing_time_trigger(spark, halves):
