@@ -21,6 +21,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +68,16 @@ class WordTokenizer:
         if len(self.known) > MOST_KNOWN_WORDS:
             self.known.clear()
         split = [text.translate(_TO_SPACE).split(" ") for text in texts]
-        fresh = list({word for words in split for word in words if word not in self.known})
+        found = [[*map(self.known.get, words)] for words in split]
+        fresh = list({word for words, ids in zip(split, found) if None in ids for word, own in zip(words, ids) if own is None})
         for start in range(0, len(fresh), 10_000):
             part = fresh[start: start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join([self.known[word] for word in words]) for words in split]
+            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                ids = encoded.ids
+                self.known[word] = pack(f"<{len(ids)}I", *ids)
+        return [
+            b"".join(ids if None not in ids else [self.known[word] for word in words]) for words, ids in zip(split, found)
+        ]
 
 
 _TO_SPACE = {code: " " for code in range(9, 14)}
