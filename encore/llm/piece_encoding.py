@@ -29,7 +29,7 @@ from encore.llm.documents import read_table, slices, tokenizer_file, whole_text
 MODEL_FILE = "piece_bpe_32k.model"
 
 #: Words kept per task; beyond it the memory of words starts anew.
-MOST_KNOWN_WORDS = 500_000
+MOST_KNOWN_WORDS = 250_000
 
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]*")
@@ -145,7 +145,7 @@ class PieceEncoder:
                 pair = before << 24 | token
                 fits = compatible.get(pair)
                 if fits is None:
-                    if len(compatible) >= 1 << 20:
+                    if len(compatible) >= 1 << 18:
                         compatible.clear()
                     fits = compatible[pair] = self._stay_apart(before, token)
                 if not fits:
