@@ -9,11 +9,10 @@ whose chunks also occur in another text measures how far it is contained there.
 
 from __future__ import annotations
 
+import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import xxhash
