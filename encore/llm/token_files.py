@@ -17,11 +17,11 @@ complete; files of a failed or repeated attempt are never referred to.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
-from struct import pack
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import fresh_path
-from encore.llm.documents import read_table, slices, tokenizer_file, whole_text
+from encore.llm.documents import WORD, read_table, slices, tokenizer_file, whole_text
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -39,6 +39,7 @@ END_ID = 1
 #: Words kept per task; beyond it the memory of words starts anew.
 MOST_KNOWN_WORDS = 500_000
 
+_WORD = re.compile(WORD)
 _SHARD = "place int, shard string, n_docs long, n_tokens long"
 
 
@@ -67,20 +68,16 @@ class WordTokenizer:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > MOST_KNOWN_WORDS:
             self.known.clear()
-        split = [text.translate(_TO_SPACE).split(" ") for text in texts]
-        found = [[*map(self.known.get, words)] for words in split]
-        fresh = list({word for words, ids in zip(split, found) if None in ids for word, own in zip(words, ids) if own is None})
+        split = [_WORD.findall(text) for text in texts]
+        fresh = list(set(chain.from_iterable(split)).difference(self.known))
         for start in range(0, len(fresh), 10_000):
+            # Encoded as one text that is already split: the library then makes one result for all, not one a word.
             part = fresh[start: start + 10_000]
-            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                ids = encoded.ids
-                self.known[word] = pack(f"<{len(ids)}I", *ids)
-        return [
-            b"".join(ids if None not in ids else [self.known[word] for word in words]) for words, ids in zip(split, found)
-        ]
-
-
-_TO_SPACE = {code: " " for code in range(9, 14)}
+            encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, dtype="<u4").tobytes()
+            stops = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(part) + 1)) * 4
+            self.known.update((word, ids[a:b]) for word, a, b in zip(part, stops.tolist(), stops[1:].tolist()))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def _write_shard(vocabulary: bytes, folder: str, end_id: int):
