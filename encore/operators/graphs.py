@@ -2,9 +2,9 @@
 
 Each round is one join of the edge table with the current vertex values and
 one aggregation per target vertex. The edge table is cached once; vertex
-values are checkpointed every round, so lineage (and the work to recover a
-lost executor) stays one round long and the plan never grows. Only scalars
-(convergence measures, dangling mass) reach the driver.
+values are checkpointed every round or every few, so lineage (and the work to
+recover a lost executor) stays short and the plan never grows. Only scalars
+(convergence measures) reach the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 DAMPING = 0.85
 
+#: Rounds of rank updates in one plan; their result is checkpointed and compared with the one before.
+ROUNDS_PER_CHECKPOINT = 10
+
 
 class NotConverged(RuntimeError):
     """Raised when an iteration ends without reaching its tolerance."""
@@ -32,14 +35,16 @@ def pagerank(
     """Stationary importance of every vertex of a weighted directed graph.
 
     Solves ``r(v) = (1 - d)/N + d * (sum over u->v of r(u) w(u,v)/W(u) + D/N)``
-    with ``D`` the rank held by vertices without outgoing edges, by power
-    iteration until the L1 change falls below ``tolerance``. Returns
-    ``vertex`` and ``rank`` (summing to 1).
+    with ``D`` the rank held by vertices without outgoing edges. ``D`` only
+    scales the solution, so the rounds leave it out and the result is scaled
+    to sum to 1. Returns ``vertex`` and ``rank``. Rounds go on until
+    ``ROUNDS_PER_CHECKPOINT`` of them change the ranks by less than
+    ``tolerance`` (L1); ``NotConverged`` is raised if ``max_rounds`` don't do.
 
-    The edge table is hash-partitioned by source and the rank table by
-    vertex with the same partition count, so a round's join with the edges
-    and its join with the summed contributions need no shuffle; the only
-    exchange per round is the aggregation by target vertex.
+    The edge table is hash-partitioned by source and the vertex table by
+    vertex with the same partition count, so a round's joins need no shuffle;
+    the only exchange per round is the aggregation by target vertex. A round
+    reads the ranks before it once, so several make one plan of that length.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -52,46 +57,36 @@ def pagerank(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     vertices = (
-        e.select(F.col("src").alias("vertex"))
-        .unionByName(e.select(F.col("dst").alias("vertex")))
+        e.select(F.explode(F.array("src", "dst")).alias("vertex"))
         .distinct()
-        .join(out_weight.select(F.col("src").alias("vertex"), F.lit(False).alias("_sink")), "vertex", "left")
-        .select("vertex", F.coalesce("_sink", F.lit(True)).alias("dangling"))
         .repartition(parts, "vertex")
-        .checkpoint()
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     n = vertices.count()
-    if n == 0:
-        probs.unpersist()
-        return vertices.select("vertex", F.lit(0.0).alias("rank"))
-    state = vertices.withColumn("rank", F.lit(1.0 / n))
-    dangling_mass = vertices.where("dangling").count() / n
-    base = (1.0 - damping) / n
-    for _ in range(max_rounds):
-        contrib = (
-            probs.join(state.select(F.col("vertex").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        )
-        spread = damping * dangling_mass / n
-        fresh = F.lit(base + spread) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
-        stepped = (
-            state.join(contrib, state["vertex"] == contrib["dst"], "left")
-            .select("vertex", "dangling", fresh.alias("rank"), F.col("rank").alias("_old"))
-            .checkpoint()
-        )
-        stats = stepped.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("mass"),
-        ).first()
-        state = stepped.select("vertex", "dangling", "rank")
-        dangling_mass = stats["mass"] or 0.0
-        if stats["delta"] < tolerance:
-            break
-    else:
-        raise NotConverged(f"ranks still change by {stats['delta']} after {max_rounds} rounds")
+    ranks = vertices.select("vertex", F.lit(1.0 / max(n, 1)).alias("rank"))
+    rounds, change = 0, float(n > 0)
+    while change >= tolerance:
+        if rounds >= max_rounds:
+            raise NotConverged(f"ranks still change by {change} after {rounds} rounds")
+        before = ranks
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            received = (
+                probs.join(ranks.withColumnRenamed("vertex", "src"), "src")
+                .groupBy(F.col("dst").alias("vertex"))
+                .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
+            )
+            ranks = vertices.join(received, "vertex", "left").select(
+                "vertex", (F.lit((1.0 - damping) / n) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")
+            )
+        ranks = ranks.checkpoint()
+        rounds += ROUNDS_PER_CHECKPOINT
+        moved = ranks.join(before.withColumnRenamed("rank", "_before"), "vertex")
+        change = moved.agg(F.sum(F.abs(F.col("rank") - F.col("_before"))) / F.sum("rank")).first()[0]
+    total = ranks.agg(F.sum("rank")).first()[0]
+    scaled = ranks.select("vertex", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
     probs.unpersist()
-    return state.select("vertex", "rank")
+    vertices.unpersist()
+    return scaled
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

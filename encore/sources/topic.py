@@ -50,6 +50,31 @@ def event_messages(events: DataFrame, *keep: str) -> DataFrame:
     return events.select(*keep, encode_event_json().alias("value"))
 
 
+def publish_options(servers: str, topic: str, acks: str = PUBLISH_ACKS) -> dict[str, str]:
+    """Settings of Spark's Kafka sink for the event publisher."""
+    return {
+        "kafka.bootstrap.servers": servers,
+        "topic": topic,
+        "kafka.acks": acks,
+        "kafka.request.timeout.ms": PUBLISH_REQUEST_TIMEOUT_MS,
+        "kafka.metadata.max.age.ms": PUBLISH_METADATA_MAX_AGE_MS,
+    }
+
+
+def subscribe_options(
+    servers: str, topic: str, starting_offsets: str = "latest", fail_on_data_loss: bool = True
+) -> dict[str, str]:
+    """Settings of Spark's Kafka source for a subscriber of one topic."""
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
+        "kafka.session.timeout.ms": CONSUMER_SESSION_TIMEOUT_MS,
+        "kafka.request.timeout.ms": CONSUMER_REQUEST_TIMEOUT_MS,
+    }
+
+
 def publish_to_kafka(
     messages: DataFrame, servers: str, topic: str, acks: str = PUBLISH_ACKS
 ) -> int:
@@ -63,11 +88,7 @@ def publish_to_kafka(
         messages.select(F.col("value").cast("binary").alias("value"))
         .observe(sent, F.count(F.lit(1)).alias("rows"))
         .write.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .option("kafka.acks", acks)
-        .option("kafka.request.timeout.ms", PUBLISH_REQUEST_TIMEOUT_MS)
-        .option("kafka.metadata.max.age.ms", PUBLISH_METADATA_MAX_AGE_MS)
+        .options(**publish_options(servers, topic, acks))
         .save()
     )
     return int(sent.get["rows"])
@@ -105,16 +126,8 @@ def kafka_stream(
     fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Subscribe to one Kafka topic as a stream of records."""
-    return (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", str(fail_on_data_loss).lower())
-        .option("kafka.session.timeout.ms", CONSUMER_SESSION_TIMEOUT_MS)
-        .option("kafka.request.timeout.ms", CONSUMER_REQUEST_TIMEOUT_MS)
-        .load()
-    )
+    options = subscribe_options(servers, topic, starting_offsets, fail_on_data_loss)
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def file_topic_stream(

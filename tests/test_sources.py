@@ -12,7 +12,7 @@ from encore.functions.payloads import EVENT_FIELDS
 from encore.plans.messages import csv_event_scan_job, publish_event_files
 from encore.sources.csv_files import read_event_csv
 from encore.sources.tables import expose_view, store_table
-from encore.sources.topic import TOPIC_RECORD_SCHEMA, decode_records
+from encore.sources.topic import TOPIC_RECORD_SCHEMA, decode_records, publish_options, subscribe_options
 from tests.conftest import as_multiset
 
 
@@ -51,3 +51,11 @@ def test_published_topic_decodes_to_the_file_cells(spark, sf0001):
     decoded = decode_records(records).select(*EVENT_FIELDS)
     scanned = csv_event_scan_job(spark, sf0001).select(*EVENT_FIELDS)
     assert as_multiset(tuple(r) for r in decoded.collect()) == as_multiset(tuple(r) for r in scanned.collect())
+
+
+def test_kafka_settings():
+    sent = publish_options("broker:9092", "listening-events")
+    assert sent["topic"] == "listening-events" and sent["kafka.acks"] == "1" and sent["kafka.request.timeout.ms"] == "15000"
+    read = subscribe_options("broker:9092", "listening-events", fail_on_data_loss=False)
+    assert read["subscribe"] == "listening-events" and read["failOnDataLoss"] == "false" and read["startingOffsets"] == "latest"
+    assert all(isinstance(value, str) for value in (sent | read).values())
