@@ -48,9 +48,11 @@ SONG_COUNT_TABLE = "warehouse_song_count"
 SESSION_EVENTS_TABLE = "session_events"
 SESSIONS_TABLE = "user_sessions"
 
-# Hash buckets of the sessions table and its event store; an upsert rewrites
-# only the buckets of users with new events.
+# Hash buckets of a new sessions table and its event store; an upsert rewrites
+# only the buckets of users with new events. The stored events keep the number
+# they were built with in their schema.
 USER_BUCKETS = 64
+_BUCKETS_KEY = "user_buckets"
 
 
 def load_lake_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,8 +124,11 @@ def merge_song_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_table(merged, path)
 
 
-def _user_bucket(user: str = "user_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(user)), F.lit(USER_BUCKETS)).cast("int")
+def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Add each user's hash bucket, and note the number of buckets on ``user_id``."""
+    return df.withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")).withMetadata(
+        "user_id", {_BUCKETS_KEY: buckets}
+    )
 
 
 def _overwrite_buckets(df: DataFrame, path: str, sort_by: str | None = None, whole: bool = False) -> None:
@@ -139,8 +144,13 @@ def _overwrite_buckets(df: DataFrame, path: str, sort_by: str | None = None, who
     )
 
 
-def build_sessions_store(staged: DataFrame, events_path: str, sessions_path: str) -> None:
-    """Write the event store and the sessions table, both bucketed by user.
+def build_sessions_store(
+    staged: DataFrame, events_path: str, sessions_path: str, buckets: int = USER_BUCKETS
+) -> None:
+    """Write the event store and the sessions table, both in ``buckets`` hash buckets of users.
+
+    Choose ``buckets`` so that one holds a few gigabytes: it is what an upsert
+    rewrites at least.
 
     Events are sorted by time inside each bucket, so Parquet row-group
     statistics let a later upsert skip the history it does not need.
@@ -153,10 +163,9 @@ def build_sessions_store(staged: DataFrame, events_path: str, sessions_path: str
         F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("long").alias("offset"),
     )
-    events = timed.withColumn("user_bucket", _user_bucket())
-    _overwrite_buckets(events, events_path, sort_by="event_timestamp", whole=True)
-    summary = sessions(timed).select(*SESSION_COLUMNS).withColumn("user_bucket", _user_bucket())
-    _overwrite_buckets(summary, sessions_path, whole=True)
+    _overwrite_buckets(_with_bucket(timed, buckets), events_path, sort_by="event_timestamp", whole=True)
+    summary = sessions(timed).select(*SESSION_COLUMNS)
+    _overwrite_buckets(_with_bucket(summary, buckets), sessions_path, whole=True)
 
 
 def _renumbered(rows: DataFrame, offset: str) -> DataFrame:
@@ -183,28 +192,31 @@ def upsert_sessions(
     the tail of their history is read, so a busy account does not cause its
     whole history to be recomputed on every batch.
     """
+    event_store = spark.read.parquet(events_path)
+    bucket_count = event_store.schema["user_id"].metadata[_BUCKETS_KEY]
     decoded = decode_records(records).where(F.col("is_event"))
     staged = stage_events(decoded, keep=("topic", "partition", "offset"))
-    fresh = (
-        staged.where(F.col("event_timestamp").isNotNull())
-        .select("user_id", "event_timestamp", "song_id", "topic", "partition", "offset")
-        .withColumn("user_bucket", _user_bucket())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    timed = staged.where(F.col("event_timestamp").isNotNull()).select(
+        "user_id", "event_timestamp", "song_id", "topic", "partition", "offset"
     )
+    fresh = _with_bucket(timed, bucket_count).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per bucket: which are touched, and the topic positions the batch spans.
+    touched = fresh.groupBy("user_bucket").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
+    if not touched:
+        fresh.unpersist()
+        return
+    buckets = [r["user_bucket"] for r in touched]
     cuts = (
         fresh.groupBy("user_id", "user_bucket")
         .agg(F.min("event_timestamp").alias("_cut"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    buckets = [r.user_bucket for r in cuts.select("user_bucket").distinct().collect()]
-    if not buckets:
-        return
     position = ["topic", "partition", "offset"]
-    known = (
-        spark.read.parquet(events_path)
-        .where(F.col("user_bucket").isin(buckets) & F.col("offset").isNotNull())
-        .select(*position)
-    )
+    # The bounds reach the scan, which skips events of earlier batches and those loaded without a position.
+    known = event_store.where(
+        F.col("user_bucket").isin(buckets)
+        & F.col("offset").between(min(r["first"] for r in touched), max(r["last"] for r in touched))
+    ).select(*position)
     unseen = fresh.join(known, position, "left_anti").checkpoint()
     unseen.hint("rebalance", "user_bucket").write.mode("append").partitionBy("user_bucket").parquet(events_path)
 
@@ -235,13 +247,8 @@ def upsert_sessions(
     )
     renewed = _renumbered(sessions(tail).join(bounds.select("user_id", "_kept"), "user_id"), "_kept")
     untouched = stored.join(cuts.select("user_id"), "user_id", "left_anti").select(*SESSION_COLUMNS)
-    table = (
-        untouched.unionByName(kept.select(*SESSION_COLUMNS))
-        .unionByName(renewed)
-        .withColumn("user_bucket", _user_bucket())
-        .checkpoint()
-    )
-    _overwrite_buckets(table, sessions_path)
+    table = untouched.unionByName(kept.select(*SESSION_COLUMNS)).unionByName(renewed)
+    _overwrite_buckets(_with_bucket(table, bucket_count).checkpoint(), sessions_path)
     for small in (fresh, cuts, bounds):
         small.unpersist()
 

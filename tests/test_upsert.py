@@ -49,7 +49,7 @@ def base_events(spark):
 def test_upsert_equals_full_rebuild_and_repeats_cleanly(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     events_path, sessions_path = f"{folder}/events", f"{folder}/sessions"
-    build_sessions_store(stage_events(base_events(spark)), events_path, sessions_path)
+    build_sessions_store(stage_events(base_events(spark)), events_path, sessions_path, buckets=3)
     upsert_sessions(spark, records(spark), events_path, sessions_path)
     first = as_multiset(tuple(r) for r in spark.read.parquet(sessions_path).select(*SESSION_COLUMNS).collect())
 
@@ -64,4 +64,7 @@ def test_upsert_equals_full_rebuild_and_repeats_cleanly(spark):
     upsert_sessions(spark, records(spark), events_path, sessions_path)
     again = as_multiset(tuple(r) for r in spark.read.parquet(sessions_path).select(*SESSION_COLUMNS).collect())
     assert again == first
-    assert spark.read.parquet(events_path).count() == len(BASE) + len(NEW)
+    stored = spark.read.parquet(events_path)
+    assert stored.count() == len(BASE) + len(NEW)
+    # The number of buckets is kept with the table, so later batches go on with it.
+    assert {r.user_bucket for r in stored.select("user_bucket").distinct().collect()} <= {0, 1, 2}
