@@ -3,7 +3,8 @@
 Documents are ordered by id and written in shards, one per range of ids:
 
 - ``<shard>.bin``: the ids of all documents, one after the other, as
-  little-endian unsigned 32-bit integers;
+  little-endian unsigned integers of 16 bits if all ids fit, else of 32; the
+  shard's name ends in ``u2`` or ``u4`` accordingly;
 - ``<shard>.idx``: where each document starts, and where the last one ends, as
   little-endian unsigned 64-bit integers counted from the shard's start;
 - ``<shard>.doc``: the document ids, as an Arrow file.
@@ -57,15 +58,17 @@ class WordTokenizer:
     space; the library encodes the words between it.
     """
 
-    def __init__(self, vocabulary: bytes) -> None:
+    def __init__(self, vocabulary: bytes, end_id: int = END_ID) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        highest = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
+        self.width = "u2" if max(highest, end_id) < 1 << 16 else "u4"
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+        """The ids of each text as little-endian unsigned integers of the tokenizer's ``width``."""
         if len(self.known) > MOST_KNOWN_WORDS:
             self.known.clear()
         split = [_WORD.findall(text) for text in texts]
@@ -74,17 +77,17 @@ class WordTokenizer:
             # Encoded as one text that is already split: the library then makes one result for all, not one a word.
             part = fresh[start: start + 10_000]
             encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, dtype="<u4").tobytes()
-            stops = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(part) + 1)) * 4
+            ids = np.array(encoded.ids, dtype=f"<{self.width}").tobytes()
+            stops = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(part) + 1)) * int(self.width[1])
             self.known.update((word, ids[a:b]) for word, a, b in zip(part, stops.tolist(), stops[1:].tolist()))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def _write_shard(vocabulary: bytes, folder: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = WordTokenizer(vocabulary, end_id)
         system, path = open_folder(folder)
-        shard, end = f"tokens-{uuid.uuid4().hex}", np.array([end_id], dtype="<u4").tobytes()
+        shard, end = f"tokens-{uuid.uuid4().hex}-{tokenizer.width}", np.array([end_id], dtype=f"<{tokenizer.width}").tobytes()
         system.create_dir(path, recursive=True)
         n_docs = n_tokens = 0
         names = None
@@ -96,7 +99,7 @@ def _write_shard(vocabulary: bytes, folder: str, end_id: int):
                     names = pa.ipc.new_file(system.open_output_stream(f"{path}/{shard}.doc"), schema)
                 encoded = [x + end for x in tokenizer.encode(batch.column(1).to_pylist())]
                 ids.write(b"".join(encoded))
-                stops = n_tokens + np.cumsum([len(x) // 4 for x in encoded], dtype=np.int64)
+                stops = n_tokens + np.cumsum([len(x) // len(end) for x in encoded], dtype=np.int64)
                 offsets.write(stops.astype("<u8").tobytes())
                 names.write_batch(pa.RecordBatch.from_arrays([batch.column(0)], schema=schema))
                 n_docs, n_tokens = n_docs + len(encoded), int(stops[-1])
@@ -141,7 +144,7 @@ def read_shard(folder: str, shard: str) -> tuple[np.ndarray, np.ndarray, pa.Chun
 
     with system.open_input_file(f"{path}/{shard}.doc") as file:
         names = pa.ipc.open_file(file).read_all().column(0)
-    return numbers("bin", "<u4"), numbers("idx", "<u8"), names
+    return numbers("bin", f"<{shard[-2:]}"), numbers("idx", "<u8"), names
 
 
 def _read_shards(folder: str):
@@ -151,7 +154,7 @@ def _read_shards(folder: str):
                 ids, offsets, names = read_shard(folder, row["shard"])
                 for start in range(0, len(names), 10_000):
                     stops = offsets[start: start + 10_001].tolist()
-                    sums = [zlib.crc32(ids[a:b]) for a, b in zip(stops, stops[1:])]
+                    sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(stops, stops[1:])]
                     begins = np.array(stops[:-1], dtype=np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -167,7 +170,7 @@ def _read_shards(folder: str):
 
 
 def read_token_files(spark: SparkSession, folder: str, shards: list[tuple[str, int, int]], id_type: str = "bigint") -> DataFrame:
-    """One row per document of the files: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``."""
+    """One row per document of the files: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` (of the ids in 32 bits)."""
     listed = spark.createDataFrame(shards, "shard string, base long, length long").repartition(max(1, len(shards)))
     return listed.mapInArrow(_read_shards(folder), f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")
 
