@@ -7,8 +7,8 @@ at least 0.8; linked documents form groups. The join runs in four steps:
 2. Shingles are globally ordered by hash. Every two neighbours among a set's
    first shingles make a key, and documents that share a key and have similar
    sketches meet in a candidate group. For a pair at the threshold, the chance
-   to share no key is below 1 in 10**9; a set shorter than the part that is
-   looked at always shares one.
+   to share no key or to have sketches too different is below 1 in 10**9 in
+   all; a set shorter than the part that makes keys always shares one.
 3. A candidate group's sets are stored in a prefix tree, rarest shingle first.
    Each set walks down the tree once: the overlap counted so far is shared by
    all sets below a branch, and a branch is left as soon as what remains of
@@ -34,8 +34,8 @@ from encore.operators.graphs import connected_components
 #: Least similarity of linked documents, in percent.
 SIMILARITY = 80
 
-#: Shingles of a set that make keys, shingles that its sketch looks at, and bits of a sketch.
-_KEYED, _SKETCHED, _SKETCH_BITS = 32, 192, 256
+#: Shingles of a set that make keys, and bits of a sketch.
+_KEYED, _SKETCH_BITS = 32, 256
 #: Sketch bits in which linked documents may differ: 26 are expected at the threshold, 37 more is 7 standard deviations.
 _MOST_DIFFERENT = 63
 #: Sets of a candidate group that one block holds.
@@ -43,13 +43,23 @@ _BLOCK = 4000
 #: Shingles between two levels of a prefix tree.
 _STRIDE = 16
 
-_PERMUTATIONS = mix(np.arange(1, _SKETCH_BITS + 1, dtype=np.uint64)) | np.uint64(1)
+#: Shingles that a sketch takes in at once.
+_SKETCH_STEP = 256
+
+_PERMUTATIONS = mix(np.arange(1, _SKETCH_BITS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """One bit from the smallest shingle under each of several permutations: similar sets agree in most."""
-    smallest = (shingles[:_SKETCHED, None] * _PERMUTATIONS).min(axis=0)
-    return np.packbits((smallest >> np.uint64(9)).astype(np.uint8) & 1).tobytes()
+    """One bit from the smallest shingle under each of several permutations: similar sets agree in most.
+
+    All shingles count. With only the first ones of each set, a text and its
+    beginning would look less similar than they are.
+    """
+    low = shingles.astype(np.uint32)[:, None]
+    smallest = np.full(_SKETCH_BITS, np.iinfo(np.uint32).max, dtype=np.uint32)
+    for start in range(0, len(low), _SKETCH_STEP):
+        np.minimum(smallest, (low[start: start + _SKETCH_STEP] * _PERMUTATIONS).min(axis=0), out=smallest)
+    return np.packbits((smallest >> np.uint32(4)).astype(np.uint8) & 1).tobytes()
 
 
 def _describe_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

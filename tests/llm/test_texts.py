@@ -77,6 +77,17 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_truncated_and_extended_copies_are_linked(spark):
+    """Made-up texts of numbers, each with a copy of just 80% similarity that lacks the end or goes on."""
+    chance, rows = np.random.default_rng(3), []
+    for k in range(0, 4000, 2):
+        text = list(map(str, chance.integers(0, 10**9, 1000)))
+        copy = text[:801] if k % 4 else text + list(map(str, chance.integers(0, 10**9, 249)))
+        rows += [(k, " ".join(text)), (k + 1, " ".join(copy))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r["doc_id"] for r in got if r["component_id"] != r["doc_id"] // 2 * 2] == []
+
+
 def test_prefix_tree_finds_all_links():
     chance = np.random.default_rng(5)
     sets = []
