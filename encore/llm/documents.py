@@ -23,6 +23,12 @@ def whole_text(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit(""))
 
 
+def row_key(*columns: str) -> Column:
+    """128 bits that stand for the values of a row, so that rows with null or repeated ids can be told apart."""
+    parts = [F.coalesce(F.md5(F.col(c).cast("string")), F.lit("-")) for c in columns]
+    return F.unhex(F.md5(F.concat_ws(" ", *parts)))
+
+
 def fold_of(doc_id: str, folds: int) -> Column:
     """A document's fold: the CRC-32 of its id written as text, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds

@@ -10,12 +10,16 @@ all rows sends one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.documents import SPACES, read_table, whole_text
 
 
+def _plain(text: str) -> Column:
+    return F.regexp_replace(whole_text(text), SPACES, " ")
+
+
 def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with the document that stands for its text.
 
@@ -28,7 +32,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     repeat an id and its text each give a row and count in ``group_size``.
     An empty table gives an empty result; other columns are ignored.
     """
-    plain = docs.select(F.col(doc_id).alias("doc_id"), F.regexp_replace(whole_text(text), SPACES, " ").alias("_text"))
+    plain = docs.select(F.col(doc_id).alias("doc_id"), _plain(text).alias("_text"))
     digest = F.unhex(F.md5("_text"))
     groups = (
         plain.groupBy(digest.alias("_md5"), "_text")
@@ -51,22 +55,22 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """The documents that stay, with all their columns.
 
     Rows that repeat an id together with its text are reduced to one of them.
+    Rows are told apart by id and text, so ids may be null or repeated.
     """
     found = exact_duplicates(docs, doc_id, text).where("group_size > 1")
-    # One row per id in a group of copies: dropped, or kept with its number of repetitions.
-    marks = found.groupBy(F.col("doc_id").alias("_mark_id"), "text_sha256").agg(
+    # One row per id and text in a group of copies: dropped, or kept although repeated.
+    marks = found.groupBy(F.col("doc_id").alias("_mark_id"), F.unhex("text_sha256").alias("_mark_sha")).agg(
         F.first("kept").alias("_kept"), (F.count(F.lit(1)) > 1).alias("_repeated")
     )
-    marks = marks.where("not _kept or _repeated").groupBy("_mark_id").agg(
-        F.min("_kept").alias("_kept"), F.max("_repeated").alias("_repeated")
-    )
-    marks = marks.checkpoint()
-    marked = docs.join(marks, docs[doc_id].eqNullSafe(marks["_mark_id"]), "left").where("coalesce(_kept, true)")
+    marks = marks.where("not _kept or _repeated").checkpoint()
+    same = docs[doc_id].eqNullSafe(marks["_mark_id"]) & (F.col("_sha") == F.col("_mark_sha"))
+    hashed = docs.withColumn("_sha", F.unhex(F.sha2(_plain(text), 256)))
+    marked = hashed.join(marks, same, "left").where("coalesce(_kept, true)")
     single = marked.where("not coalesce(_repeated, false)").select(*[docs[c] for c in docs.columns])
     if marks.where("_kept and _repeated").isEmpty():
         return single
-    repeated = marked.where("_repeated").select(*[docs[c] for c in docs.columns])
-    return single.unionByName(repeated.dropDuplicates([doc_id, text]))
+    repeated = marked.where("_repeated").dropDuplicates(["_mark_id", "_mark_sha"])
+    return single.unionByName(repeated.select(*docs.columns))
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

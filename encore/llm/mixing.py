@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.config import storage_root
-from encore.llm.documents import WORD, read_table, whole_text
+from encore.llm.documents import WORD, read_table, row_key, whole_text
 
 #: Weights given to sources in their order, repeating.
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -77,15 +77,30 @@ def mix_sources(
     more if it lies before the cut; the document on the cut is taken in part,
     so each source meets its target to the word. Documents without words take
     nothing. Equal rows are separate documents and share one place in the
-    order. The result depends only on ids, sources and sizes, so reruns agree.
+    order. Documents without an id are placed by their text. The result depends
+    only on the rows, so reruns agree.
     """
+    return _taken(docs, weights, most_epochs, seed, doc_id, text, source).drop("_row")
+
+
+def _taken(
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    most_epochs: int = MOST_EPOCHS,
+    seed: int = 1,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
+    """The mix with a key of each row's id, text and source."""
     storage_root(docs.sparkSession)
-    key = F.xxhash64(F.lit(seed), F.col(doc_id).cast("string"))
+    key = F.xxhash64(F.lit(seed), F.coalesce(F.col(doc_id).cast("string"), F.md5(whole_text(text))))
     rows = docs.select(
         F.col(doc_id).alias("doc_id"),
         F.col(source).cast("string").alias("_source"),
         F.regexp_count(whole_text(text), F.lit(WORD)).cast("long").alias("size"),
         key.alias("_key"),
+        row_key(doc_id, text, source).alias("_row"),
     ).checkpoint()
     totals = rows.groupBy("_source").agg(F.sum("size").alias("n")).limit(MOST_SOURCES + 1).collect()
     if len(totals) > MOST_SOURCES:
@@ -112,11 +127,11 @@ def mix_sources(
     # What is left of the budget when the last, smallest range begins.
     rest = F.col("_left") - F.col("_before1") - F.col("_before2")
     on_cut = F.col("_part2") == F.col("_cut2")
-    order = Window.partitionBy("_source").orderBy("_key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("_source").orderBy("_key", "doc_id", "_row").rowsBetween(Window.unboundedPreceding, -1)
     last = rows.where(on_cut).withColumn("_ahead", F.coalesce(F.sum("size").over(order), F.lit(0)))
     partly = F.greatest(F.lit(0), F.least("size", rest - F.col("_ahead")))
     whole = F.when((F.col("_part1") < F.col("_cut1")) | (F.col("_part2") < F.col("_cut2")), F.col("size")).otherwise(0)
-    result = ["doc_id", "size", "source_size", "target"]
+    result = ["_row", "doc_id", "size", "source_size", "target"]
     return (
         rows.where(~F.coalesce(on_cut, F.lit(False)))
         .select(*result, (F.col("_epochs") * F.col("size") + whole).cast("long").alias("taken"))
@@ -129,13 +144,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     The document on a source's cut appears once more with its first words only,
     up to the budget. Documents of which nothing is taken, and those without
-    words, are left out.
+    words, are left out. Rows that repeat an id, its text and its source are
+    taken alike, as often as the first of them.
     """
-    doc_id, text = options.get("doc_id", "doc_id"), options.get("text", "text")
-    mix = mix_sources(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("_mix_id")).agg(
+    text = options.get("text", "text")
+    key = row_key(options.get("doc_id", "doc_id"), text, options.get("source", "source"))
+    mix = _taken(docs, **options).where("taken > 0").groupBy(F.col("_row").alias("_mix_row")).agg(
         F.max("size").alias("_size"), F.max("taken").alias("_taken")
     )
-    rows = docs.join(mix, docs[doc_id].eqNullSafe(mix["_mix_id"]))
+    rows = docs.withColumn("_row", key).join(mix, F.col("_row") == F.col("_mix_row"))
     # Copies 1 to ceil(taken / size); the last one holds the remaining words.
     copy = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("long")))
     rows = rows.select(*[docs[c] for c in docs.columns], "_size", "_taken", copy.alias("_copy"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import storage_root
-from encore.llm.documents import read_table, slices, whole_text
+from encore.llm.documents import read_table, row_key, slices, whole_text
 from encore.llm.shingles import mix, shingle_sets
 from encore.operators.graphs import connected_components
 
@@ -76,8 +76,8 @@ def _describe_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             first = shingles[:_KEYED]
             keys.append(mix(first[1:] + mix(first[:-1])).view(np.int64))
             sketches.append(sketch(shingles))
-        arrays = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-        yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_shingles", "digest", "keys", "sketch"])
+        arrays = [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+        yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "row", "n_shingles", "digest", "keys", "sketch"])
 
 
 def _sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -111,31 +111,27 @@ def _similar_sketches(sketches: np.ndarray) -> Iterator[np.ndarray]:
             yield np.array(group)
 
 
-def _candidate_rows(id_type: pa.DataType):
+def _candidate_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents that share a key and have similar sketches, as rows of a leader and a member."""
+    seen: set[tuple] = set()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[tuple] = set()
+    def rows() -> pa.RecordBatch:
+        leaders, members = zip(*seen) if seen else ((), ())
+        seen.clear()
+        return pa.RecordBatch.from_arrays([pa.array(leaders, pa.binary()), pa.array(members, pa.binary())], names=["leader", "member"])
 
-        def rows() -> pa.RecordBatch:
-            leaders, members = zip(*seen) if seen else ((), ())
-            seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(leaders, id_type), pa.array(members, id_type)], names=["leader", "member"])
-
-        for group in _sorted_groups(batches, "key"):
-            if group.num_rows < 2:
-                continue
-            sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint64).reshape(group.num_rows, -1)
-            ids = group.column("rep").to_pylist()
-            for near in _similar_sketches(sketches):
-                own = [ids[k] for k in near.tolist()]
-                leader = min(own)
-                seen.update((leader, member) for member in own)
-            if len(seen) > 200_000:
-                yield rows()
-        yield rows()
-
-    return run
+    for group in _sorted_groups(batches, "key"):
+        if group.num_rows < 2:
+            continue
+        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint64).reshape(group.num_rows, -1)
+        reps = group.column("rep").to_pylist()
+        for near in _similar_sketches(sketches):
+            own = [reps[k] for k in near.tolist()]
+            leader = min(own)
+            seen.update((leader, member) for member in own)
+        if len(seen) > 200_000:
+            yield rows()
+    yield rows()
 
 
 class PrefixTree:
@@ -229,47 +225,38 @@ def linked_groups(sets: list[np.ndarray]) -> Iterator[list[int]]:
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         packed = [s.tobytes() for s in shingle_sets(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), batch.column(2)], names=["doc_id", "shingles", "groups"])
-
-
-def _link_rows(id_type: pa.DataType):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _sorted_groups(batches, "group"):
-            # The blocks of a large group may bring a document along more than once.
-            sets = dict(zip(group.column("doc_id").to_pylist(), group.column("shingles").to_pylist()))
-            ids, values = list(sets), [np.frombuffer(s, dtype=np.uint64) for s in sets.values()]
-            found = [(min(ids[k] for k in linked), [ids[k] for k in linked]) for linked in linked_groups(values)]
-            pairs = [(a, b) for a, members in found for b in members if a != b]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([a for a, _ in pairs], id_type), pa.array([b for _, b in pairs], id_type)], names=["a", "b"]
-            )
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), batch.column(2)], names=["row", "shingles", "groups"])
 
-    return run
 
+def _link_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in _sorted_groups(batches, "group"):
+        # The blocks of a large group may bring a document along more than once.
+        sets = dict(zip(group.column("row").to_pylist(), group.column("shingles").to_pylist()))
+        rows, values = list(sets), [np.frombuffer(s, dtype=np.uint64) for s in sets.values()]
+        found = [(min(rows[k] for k in linked), [rows[k] for k in linked]) for linked in linked_groups(values)]
+        pairs = [(a, b) for a, members in found for b in members if a != b]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([a for a, _ in pairs], pa.binary()), pa.array([b for _, b in pairs], pa.binary())], names=["a", "b"]
+        )
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The group of near duplicates of every document.
 
-    Columns: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
-    that can be reached by links, the document itself included. Null texts
-    count as empty; a document without words is linked with nothing. A
-    document whose id is null joins the group of an equal text, or has a null
-    ``component_id``. Rows that repeat an id each give a row.
-    """
+def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Every row with its key and, if it has near duplicates, the first document of its group."""
     storage_root(docs.sparkSession)
-    field = docs.schema[doc_id]
-    id_name, id_type = field.dataType.simpleString(), docs.select(doc_id).limit(0).toArrow().schema.field(0).type
-    rows = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
+    id_name = docs.schema[doc_id].dataType.simpleString()
+    rows = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"), row_key(doc_id, text).alias("row"))
     described = rows.mapInArrow(
-        _describe_rows, f"doc_id {id_name}, n_shingles long, digest binary, keys array<long>, sketch binary"
+        _describe_rows, f"doc_id {id_name}, row binary, n_shingles long, digest binary, keys array<long>, sketch binary"
     ).checkpoint()
+    # Null ids come last.
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
     distinct = described.where("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("_copies"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")
-    )
-    keyed = distinct.where("rep is not null").select("rep", "sketch", F.explode("keys").alias("key"))
+        F.min(place).alias("_first"), F.count(F.lit(1)).alias("_copies"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")
+    ).withColumn("rep", F.col("_first.row"))
+    keyed = distinct.select("rep", "sketch", F.explode("keys").alias("key"))
     candidates = (
         keyed.repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_candidate_rows(id_type), f"leader {id_name}, member {id_name}")
+        .mapInArrow(_candidate_rows, "leader binary, member binary")
         .distinct().checkpoint()
     )
     # A group of several blocks is compared block by block: each member goes wherever its block is needed.
@@ -278,30 +265,47 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     meetings = F.transform(
         F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.xxhash64("leader", F.least(own, other), F.greatest(own, other))
     )
-    placed = candidates.join(blocks, "leader").groupBy(F.col("member").alias("doc_id")).agg(F.flatten(F.collect_set(meetings)).alias("groups"))
-    sets = rows.join(placed, "doc_id").mapInArrow(_shingle_rows, f"doc_id {id_name}, shingles binary, groups array<long>")
+    placed = candidates.join(blocks, "leader").groupBy(F.col("member").alias("row")).agg(F.flatten(F.collect_set(meetings)).alias("groups"))
+    sets = rows.join(placed, "row").select("row", "text", "groups").mapInArrow(_shingle_rows, "row binary, shingles binary, groups array<long>")
     links = (
-        sets.select("doc_id", "shingles", F.explode("groups").alias("group"))
+        sets.select("row", "shingles", F.explode("groups").alias("group"))
         .repartition("group").sortWithinPartitions("group")
-        .mapInArrow(_link_rows(id_type), f"a {id_name}, b {id_name}")
+        .mapInArrow(_link_rows, "a binary, b binary")
         .distinct().checkpoint()
     )
     groups = connected_components(links)
     named = (
-        distinct.select("digest", "rep", "_copies")
+        distinct.select("digest", "rep", "_first", "_copies")
         .join(groups, F.col("rep") == F.col("vertex"), "left")
         .where("_copies > 1 or component is not null")
-        .select("digest", F.coalesce("component", "rep").alias("_component"))
-    )
-    return described.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id")
+        .select("digest", "_first", F.coalesce("component", "rep").alias("_component"))
     )
+    firsts = named.groupBy("_component").agg(F.min("_first").alias("first"))
+    named = named.select("digest", "_component").join(firsts, "_component").select("digest", "first")
+    return described.select("doc_id", "row", "n_shingles", "digest").join(named, "digest", "left")
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The group of near duplicates of every document.
+
+    Columns: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
+    that can be reached by links, the document itself included. Null texts
+    count as empty; a document without words is linked with nothing. Documents
+    are told apart by id and text, so ids may be null or repeated; a group has
+    a null ``component_id`` only if none of its documents has an id. Rows that
+    repeat an id each give a row.
+    """
+    component = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    return _grouped(docs, doc_id, text).select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, with all columns."""
-    extra = near_duplicates(docs, doc_id, text).where("component_id <> doc_id").select(F.col("doc_id").alias("_drop_id")).distinct()
-    return docs.join(extra, docs[doc_id] == extra["_drop_id"], "left_anti")
+    """One document of each group of near duplicates, the one with the smallest id, with all columns.
+
+    Rows that repeat the id and the text of a document that stays, stay too.
+    """
+    extra = _grouped(docs, doc_id, text).where("first.row <> row").select(F.col("row").alias("_drop_row")).distinct()
+    return docs.withColumn("_row", row_key(doc_id, text)).join(extra, F.col("_row") == F.col("_drop_row"), "left_anti").drop("_row")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

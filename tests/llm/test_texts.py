@@ -192,6 +192,27 @@ def test_mixing_meets_every_budget(docs, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_null_and_repeated_ids_lose_no_text(spark):
+    """Made-up documents: several without an id, and one id with several texts."""
+    a, b, c, d, e = (words(k, 100) for k in range(20, 25))
+    schema = "doc_id long, text string, source string"
+    docs = spark.createDataFrame([(1, a, "s"), (None, a, "s"), (None, b, "s"), (None, c, "s"), (5, a, "s"), (5, d, "s"), (5, e, "s")], schema)
+    texts = lambda df: sorted(r["text"] for r in df.collect())
+    assert texts(exact_dedup.drop_exact_duplicates(docs)) == sorted([a, b, c, d, e])
+    near = spark.createDataFrame(
+        [(1, a, "s"), (None, a + " more", "s"), (None, b, "s"), (None, c, "s"), (5, a + " end", "s"), (5, d, "s"), (5, d + " end", "s"), (5, e, "s")], schema
+    )
+    left = texts(near_duplicates.drop_near_duplicates(near))
+    assert len(left) == 5 and {a, b, c, e} < set(left)
+    groups = sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in near_duplicates.near_duplicates(near).collect())
+    assert groups == [(0, 0), (0, 0), (0, 1), (1, 1), (5, 1), (5, 5), (5, 5), (5, 5)]
+    uneven = [(k % 2 or None, words(30 + k, 10 + 30 * k), "st"[k % 3 > 0]) for k in range(12)]
+    docs = spark.createDataFrame(uneven, schema)
+    wanted = mixing.source_targets({s: sum(len(t.split()) for _, t, own in uneven if own == s) for s in "st"})
+    got = {s: sum(len(r["text"].split()) for r in mixing.mixed_documents(docs).where(f"source = '{s}'").collect()) for s in "st"}
+    assert got == {s: round(n) for s, n in wanted.items()}
+
+
 def test_languages_held_out(spark, sf001):
     known = {r[0]: r[1] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang").collect()}
     found = [r for r in language_id.identify_languages_job(spark, sf001).collect() if r["held_out"]]
