@@ -10,9 +10,8 @@ in which the budget runs out, and only that range is divided further.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from encore.config import storage_root
 from encore.llm.documents import WORD, read_table, row_key, whole_text
@@ -21,9 +20,9 @@ from encore.llm.documents import WORD, read_table, row_key, whole_text
 WEIGHTS = (1.0, 2.0, 3.0)
 #: A source is used at most this many times over.
 MOST_EPOCHS = 3
-#: Sources are described by one row each on the driver; more than this is an error.
-MOST_SOURCES = 200_000
 
+#: Up to so many sources, their budgets are sent to every task; those of more are joined like any table.
+_FEW_SOURCES = 200_000
 _RANGE_BITS = 12
 
 
@@ -50,6 +49,45 @@ def source_targets(
     return targets
 
 
+def _running_sums(rows: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
+    """The rows with ``upto_`` sums over each row and all before it; no task holds all rows."""
+    rows = rows.repartitionByRange(*order).withColumn("_place", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_place").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = rows.groupBy("_place").agg(*[F.sum(c).alias(f"_sum_{c}") for c in columns]).select(
+        "_place", *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in columns]
+    )
+    sums = [(F.sum(c).over(inside) + F.col(f"_before_{c}")).alias(f"upto_{c}") for c in columns]
+    return rows.join(F.broadcast(offsets), "_place").select(*[c for c in rows.columns if c != "_place"], *sums)
+
+
+def _shares(rows: DataFrame, weights: tuple[float, ...], most_epochs: int) -> tuple[DataFrame, int]:
+    """The targets of ``source_targets`` as a table with whole epochs and the words left, and the number of sources.
+
+    By size over weight, the sources whose target stops at their epochs come
+    first: each one is tested with what those before it leave over.
+    """
+    by_source = F.col("_source").asc_nulls_last()
+    sizes = rows.groupBy("_source").agg(F.sum("size").alias("n")).withColumn("one", F.lit(1))
+    place = ((F.col("upto_one") - 1) % len(weights) + 1).cast("int")
+    weighted = _running_sums(sizes, [by_source], ["one"]).select(
+        "_source", "n", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), place).alias("w")
+    ).withColumn("ratio", F.try_divide("n", "w"))
+    ordered = _running_sums(weighted, [F.col("ratio").asc_nulls_last(), by_source], ["n", "w"]).checkpoint()
+    n_sources, words, weight = ordered.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0)), F.sum("w")).first()
+    most = most_epochs * F.col("n")
+    left = F.lit(words) - most_epochs * (F.col("upto_n") - F.col("n"))
+    share = F.try_divide(left, F.lit(weight or 0.0) - (F.col("upto_w") - F.col("w")))
+    ordered = ordered.withColumn("full", F.coalesce(F.col("w") * share > most, F.lit(False)))
+    used, open_weight = ordered.agg(F.sum(F.when(F.col("full"), F.col("n"))), F.sum(F.when(~F.col("full"), F.col("w")))).first()
+    rest = (words - most_epochs * (used or 0)) / open_weight if open_weight else 0.0
+    target = F.when(F.col("full"), most.cast("double")).otherwise(F.col("w") * rest)
+    plan = ordered.select(F.col("_source").alias("_plan_source"), F.col("n").alias("source_size"), target.alias("target"))
+    plan = plan.withColumn("_budget", F.least(F.rint("target").cast("long"), most_epochs * F.col("source_size")))
+    plan = plan.withColumn("_epochs", F.expr("coalesce(_budget div nullif(source_size, 0), 0)"))
+    return plan.withColumn("_left", F.col("_budget") - F.col("_epochs") * F.col("source_size")).drop("_budget"), n_sources
+
+
 def _cut(rows: DataFrame, part: str, level: int) -> DataFrame:
     """Per source, the key range in which its budget runs out and the words before it."""
     before, found = f"_before{level}", f"_cut{level}"
@@ -102,28 +140,17 @@ def _taken(
         key.alias("_key"),
         row_key(doc_id, text, source).alias("_row"),
     ).checkpoint()
-    totals = rows.groupBy("_source").agg(F.sum("size").alias("n")).limit(MOST_SOURCES + 1).collect()
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    sizes = {r["_source"]: r["n"] for r in totals}
-    targets = source_targets(sizes, weights, most_epochs)
-    plan = []
-    for name, size in sizes.items():
-        budget = min(round(targets[name]), most_epochs * size)
-        epochs = budget // size if size else 0
-        plan.append((name, size, targets[name], epochs, budget - epochs * size))
-    fields = [("_plan_source", T.StringType()), ("source_size", T.LongType()), ("target", T.DoubleType()),
-              ("_epochs", T.LongType()), ("_left", T.LongType())]
-    shares = docs.sparkSession.createDataFrame(plan, T.StructType([T.StructField(*f) for f in fields]))
-    rows = rows.join(F.broadcast(shares), F.col("_source").eqNullSafe(F.col("_plan_source"))).drop("_plan_source")
+    shares, n_sources = _shares(rows, weights, most_epochs)
+    small = F.broadcast if n_sources <= _FEW_SOURCES else lambda per_source: per_source
+    rows = rows.join(small(shares), F.col("_source").eqNullSafe(F.col("_plan_source"))).drop("_plan_source")
     rows = rows.withColumn("_part1", F.shiftrightunsigned("_key", 64 - _RANGE_BITS)).withColumn(
         "_part2", F.shiftrightunsigned("_key", 64 - 2 * _RANGE_BITS)
     )
     first = _cut(rows, "_part1", 1)
-    rows = rows.join(F.broadcast(first), F.col("_source").eqNullSafe(F.col("_source1")), "left")
+    rows = rows.join(small(first), F.col("_source").eqNullSafe(F.col("_source1")), "left")
     inside = rows.where("_part1 = _cut1").withColumn("_left", F.col("_left") - F.col("_before1"))
     second = _cut(inside.select("_source", "_part2", "size", "_left"), "_part2", 2)
-    rows = rows.join(F.broadcast(second), F.col("_source").eqNullSafe(F.col("_source2")), "left")
+    rows = rows.join(small(second), F.col("_source").eqNullSafe(F.col("_source2")), "left")
     # What is left of the budget when the last, smallest range begins.
     rest = F.col("_left") - F.col("_before1") - F.col("_before2")
     on_cut = F.col("_part2") == F.col("_cut2")

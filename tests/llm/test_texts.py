@@ -192,6 +192,14 @@ def test_mixing_meets_every_budget(docs, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mixing_takes_any_number_of_sources(spark):
+    docs = spark.range(200_001).selectExpr("id doc_id", "repeat('a ', int(id % 50)) text", "string(id) source")
+    wanted = mixing.source_targets({str(k): k % 50 for k in range(200_001)})
+    got = mixing.mix_sources(docs).toPandas()
+    assert len(got) == len(wanted) and got["target"].tolist() == pytest.approx([wanted[str(k)] for k in got["doc_id"]])
+    assert (abs(got["taken"] - got["target"]) <= 0.5).all()
+
+
 def test_null_and_repeated_ids_lose_no_text(spark):
     """Made-up documents: several without an id, and one id with several texts."""
     a, b, c, d, e = (words(k, 100) for k in range(20, 25))
