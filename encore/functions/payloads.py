@@ -73,20 +73,37 @@ def _member_text(text: Column, parsed: Column, name: str) -> Column:
     return F.when(value == F.lit(_NAN_AS_TEXT), None).when(rewritten & same, number).otherwise(value)
 
 
-def decode_event_payload(value: Column | str) -> Column:
-    """Decode payload bytes into a struct of the eight fields plus flags.
+def parse_payload(value: Column | str) -> Column:
+    """Payload bytes as a struct of their ``text`` and, if that is one JSON object, its ``event`` fields."""
+    text = payload_text(value)
+    return F.struct(text.alias("text"), _event_object(text).alias("event"))
+
 
-    The struct holds the eight fields as text (a JSON number keeps its JSON
-    text; ``null``, ``NaN`` and missing members are NULL), ``is_event`` (the
-    payload is a JSON object) and ``bad_payload`` (the text of a non-empty
-    payload that is not an object).
+def parse_once(value: Column | str) -> Column:
+    """``parse_payload`` as the two columns ``text`` and ``event``, evaluated once a row.
+
+    A generator of one row: the optimizer moves filters and projections on its
+    result only up to it, so none of them repeats the parse.
     """
-    text = payload_text(value)
-    parsed = _event_object(text)
-    is_event = parsed.isNotNull()
-    members = [_member_text(text, parsed, name).alias(name) for name in EVENT_FIELDS]
-    bad = F.when(~is_event & (F.length(text) > 0), text)
-    return F.struct(*members, is_event.alias("is_event"), bad.alias("bad_payload"))
+    return F.inline(F.array(parse_payload(value)))
+
+
+def payload_fields(text: Column, event: Column) -> list[Column]:
+    """The eight fields and the two flags of a payload, from its text and event object.
+
+    The fields are text (a JSON number keeps its JSON text; ``null``, ``NaN``
+    and missing members are NULL), ``is_event`` says that the payload is a JSON
+    object, and ``bad_payload`` is the text of a non-empty payload that is not.
+    """
+    bad = F.when(event.isNull() & (F.length(text) > 0), text)
+    members = [_member_text(text, event, name).alias(name) for name in EVENT_FIELDS]
+    return [*members, event.isNotNull().alias("is_event"), bad.alias("bad_payload")]
+
+
+def decode_event_payload(value: Column | str) -> Column:
+    """Payload bytes as one struct of the eight fields and flags, for a few rows or a single use."""
+    parsed = parse_payload(value)
+    return F.struct(*payload_fields(parsed["text"], parsed["event"]))
 
 
 def _is_json(text: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from encore.functions.payloads import EVENT_FIELDS, decode_event_payload, encode_event_json
+from encore.functions.payloads import EVENT_FIELDS, encode_event_json, parse_once, payload_fields
 
 TOPIC_RECORD_SCHEMA = StructType(
     [
@@ -147,19 +147,7 @@ def decode_records(records: DataFrame, time_name: str = "record_time") -> DataFr
     have a ``timestamp`` field of their own), the eight fields as text and
     ``bad_payload``; ``is_event`` marks payloads that are JSON objects.
     """
-    p = decode_event_payload("value")
-    return records.select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias(time_name),
-        p.alias("_p"),
-    ).select(
-        "topic",
-        "partition",
-        "offset",
-        time_name,
-        *[F.col(f"_p.{n}").alias(n) for n in EVENT_FIELDS],
-        F.col("_p.bad_payload").alias("bad_payload"),
-        F.col("_p.is_event").alias("is_event"),
-    )
+    envelope = ("topic", "partition", "offset", time_name)
+    parsed = records.withColumnRenamed("timestamp", time_name).select(*envelope, parse_once("value"))
+    decoded = parsed.select(*envelope, *payload_fields(F.col("text"), F.col("event")))
+    return decoded.select(*envelope, *EVENT_FIELDS, "bad_payload", "is_event")

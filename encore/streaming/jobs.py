@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.functions.payloads import EVENT_FIELDS
-from encore.functions.times import MICROS_PER_MINUTE, duration_seconds, utc_date
+from encore.functions.times import MICROS_PER_MINUTE, duration_seconds, utc_date, utc_hour
 from encore.operators.aggregates import event_counts, location_counts, song_counts
 from encore.operators.predicates import PLAY
 from encore.sources.lake import lake_rows
@@ -71,13 +71,14 @@ def events_to_lake(
     are kept in ``bad_payload`` instead of failing the stream. A micro-batch
     runs every ``every`` (two minutes by default) unless ``once`` is set.
     """
-    rows = lake_rows(records)
     parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range-partition each micro-batch on (hour, topic position): a batch that
     # spans many hours (a catch-up after an outage) spreads the hours over
     # the tasks, and a batch within one busy hour splits that hour evenly,
-    # so no task writes everything and files stay few and even.
-    balanced = rows.repartitionByRange(parts, "ingest_hour", "partition", "offset")
+    # so no task writes everything and files stay few and even. The records
+    # are dealt out before they are decoded, as sampling for the ranges reads
+    # them once more.
+    balanced = lake_rows(records.repartitionByRange(parts, utc_hour("timestamp"), "partition", "offset"))
     return _start(
         balanced, checkpoint, "append", once, path=lake_path, partition_by=["ingest_hour"], every=every
     )

@@ -42,3 +42,15 @@ def test_sessions_scan_the_events_once(spark, sf0001):
     plan = final_part(executed_plan(marts.user_sessions(timed_events(spark, sf0001))))
     assert plan.count("FileScan parquet") == 1
     assert "ReusedExchange" in plan
+
+
+def test_payloads_are_parsed_once(spark, sf0001):
+    """Filters and projections on decoded fields don't repeat the parse: one payload costs the same few calls."""
+    from encore.plans.inputs import topic_records
+    from encore.plans.staging import stage_events
+    from encore.sources.topic import decode_records
+
+    decoded = decode_records(topic_records(spark, sf0001))
+    plays = stage_events(decoded.where("is_event")).where("event_type = 'play' and event_timestamp is not null")
+    for rows in (decoded, plays):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 4
