@@ -31,7 +31,7 @@ ABSORBED = 50
 BEST = 2000
 
 #: Bytes of text whose phrases one transducer and one range of prefixes hold; bounds the memory of a task.
-_BLOCK = 12 << 20
+_BLOCK = 8 << 20
 #: Parts in which a language's phrases are ranked before the best of each are ranked together.
 _RANKING_PARTS = 64
 
@@ -175,7 +175,7 @@ def united(transducers: list[CountTransducer], least: int) -> tuple[list[str], l
     return phrases, np.concatenate([weights[pairs_kept], triple_weights[triples_kept]]).tolist()
 
 
-_TRANSDUCER = "words array<string>, pairs array<long>, weights array<long>, states array<long>, fans array<long>, thirds array<long>, third_weights array<long>"
+_TRANSDUCER = "words array<string>, pairs array<long>, weights array<int>, states array<int>, fans array<int>, thirds array<int>, third_weights array<int>"
 
 
 def _transducer_rows(ranges: int):
@@ -184,7 +184,9 @@ def _transducer_rows(ranges: int):
             for lang in batch.column(0).unique():
                 texts = batch.filter(pa.compute.equal(batch.column(0), lang)).column(1)
                 for part, transducer in count_phrases(texts, ranges):
-                    columns = [transducer.words.cast(pa.string()), *[pa.array(x, pa.int64()) for x in transducer[1:]]]
+                    # No number in a block of text needs more than 32 bits.
+                    columns = [transducer.words.cast(pa.string()), pa.array(transducer.pairs)]
+                    columns += [pa.array(x.astype(np.int32)) for x in transducer[2:]]
                     lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
                     yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()]), pa.array([part], pa.int32()), *lists], names=["lang", "part", *CountTransducer._fields])
 
@@ -210,7 +212,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, text: str = "text",
                 sizes, values, at = column
                 parts.append(values.slice(at, sizes[k]))
                 column[2] = at + sizes[k]
-            transducers.append(CountTransducer(parts[0], *[p.to_numpy() for p in parts[1:]]))
+            transducers.append(CountTransducer(parts[0], *[p.to_numpy().astype(np.int64) for p in parts[1:]]))
         phrases, counts = united(transducers, least)
         langs = pa.array([table.column("lang")[0].as_py()] * len(phrases), pa.string())
         return pa.table({"lang": langs, "phrase": pa.array(phrases, pa.string()), "count": pa.array(counts, pa.int64())})
