@@ -175,20 +175,22 @@ def united(transducers: list[CountTransducer], least: int) -> tuple[list[str], l
     return phrases, np.concatenate([weights[pairs_kept], triple_weights[triples_kept]]).tolist()
 
 
-_TRANSDUCER = "words array<string>, pairs array<long>, weights array<int>, states array<int>, fans array<int>, thirds array<int>, third_weights array<int>"
+#: A transducer as a row: words one to a line, numbers in 32 bits, of which a block of text never needs more.
+_TRANSDUCER = "words string, firsts array<int>, seconds array<int>, weights array<int>, states array<int>, fans array<int>, thirds array<int>, third_weights array<int>"
 
 
 def _transducer_rows(ranges: int):
+    names = ["lang", "part", *[column.split()[0] for column in _TRANSDUCER.split(", ")]]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _BLOCK):
             for lang in batch.column(0).unique():
                 texts = batch.filter(pa.compute.equal(batch.column(0), lang)).column(1)
                 for part, transducer in count_phrases(texts, ranges):
-                    # No number in a block of text needs more than 32 bits.
-                    columns = [transducer.words.cast(pa.string()), pa.array(transducer.pairs)]
-                    columns += [pa.array(x.astype(np.int32)) for x in transducer[2:]]
-                    lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-                    yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()]), pa.array([part], pa.int32()), *lists], names=["lang", "part", *CountTransducer._fields])
+                    numbers = [transducer.pairs >> 32, transducer.pairs & _LOW, *transducer[2:]]
+                    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x.astype(np.int32))) for x in numbers]
+                    words = pa.array(["\n".join(transducer.words.to_pylist())])
+                    yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()]), pa.array([part], pa.int32()), words, *lists], names=names)
 
     return run
 
@@ -203,16 +205,12 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, text: str = "text",
     ranges = max(1, size // _BLOCK)
 
     def unite(table: pa.Table) -> pa.Table:
-        columns = [table.column(name).combine_chunks() for name in CountTransducer._fields]
-        rows = [[c.value_lengths().to_pylist(), c.flatten(), 0] for c in columns]
         transducers = []
-        for k in range(table.num_rows):
-            parts = []
-            for column in rows:
-                sizes, values, at = column
-                parts.append(values.slice(at, sizes[k]))
-                column[2] = at + sizes[k]
-            transducers.append(CountTransducer(parts[0], *[p.to_numpy().astype(np.int64) for p in parts[1:]]))
+        for batch in table.select(range(2, table.num_columns)).to_batches():
+            for k in range(batch.num_rows):
+                firsts, seconds, *others = [c[k].values.to_numpy().astype(np.int64) for c in batch.columns[1:]]
+                words = pa.array(batch.column(0)[k].as_py().split("\n"), pa.large_string())
+                transducers.append(CountTransducer(words, firsts << 32 | seconds, *others))
         phrases, counts = united(transducers, least)
         langs = pa.array([table.column("lang")[0].as_py()] * len(phrases), pa.string())
         return pa.table({"lang": langs, "phrase": pa.array(phrases, pa.string()), "count": pa.array(counts, pa.int64())})
