@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from encore.config import storage_root
 from encore.llm.documents import read_table, slices, whole_text
 from encore.llm.shingles import mix, word_hashes
+from encore.llm.words import coded_words, picked, text_bytes
 
 LEAST_COUNT = 10
 #: Share of a phrase's occurrences, in percent, from which a longer phrase stands for it.
@@ -44,36 +45,16 @@ _BETWEEN[[*b" \t"]] = True
 _LOW = np.int64(0xFFFFFFFF)
 
 
-def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def words_and_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """All words of the texts as numbers, the piece each one stands in, and the distinct words that the numbers mean.
 
     A to Z are in lower case. Pieces end at punctuation, line breaks and the ends of texts.
     """
-    texts = texts.cast(pa.large_string())
-    _, offset_buffer, value_buffer = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, dtype=np.int64)[texts.offset: texts.offset + len(texts) + 1]
-    data = np.frombuffer(value_buffer, dtype=np.uint8) if value_buffer is not None else np.zeros(0, np.uint8)
-    data = _LOWER[data[offsets[0]: offsets[-1]]]
-    inside = ~_BETWEEN[data]
-    # A word begins at the start of a text, or where the byte before it is none of a word.
-    cuts = np.unique(offsets[:-1] - offsets[0])
-    begins = np.diff(inside, prepend=False) & inside
-    inner = cuts[cuts < len(data)]
-    begins[inner] = inside[inner]
-    first = np.flatnonzero(begins)
-    stops = np.cumsum(inside, dtype=np.int64)[first] - 1 if len(first) else np.zeros(0, np.int64)
-    letters = data[inside]
-    bounds = np.append(stops, len(letters))
-    words = pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(letters)]).dictionary_encode()
+    data, offsets = text_bytes(texts)
+    data = _LOWER[data]
+    codes, first, words = coded_words(data, offsets[:-1], ~_BETWEEN[data])
     breaks = np.flatnonzero(_ENDS_PIECE[data])
-    pieces = np.searchsorted(breaks, first) + np.searchsorted(cuts, first, side="right")
-    return words.indices.to_numpy().astype(np.int64), pieces, words.dictionary
-
-
-def _picked(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions of several runs, one run after the other."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+    return codes, np.searchsorted(breaks, first) + np.searchsorted(offsets[:-1], first, side="right"), words
 
 
 def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,7 +86,7 @@ class CountTransducer(NamedTuple):
     def arcs(self) -> tuple[np.ndarray, np.ndarray]:
         """For each phrase of three words, the place of its pair and that of its last arc."""
         fans = self.fans[self.states]
-        return np.repeat(np.arange(len(self.pairs)), fans), _picked((np.cumsum(self.fans) - self.fans)[self.states], fans)
+        return np.repeat(np.arange(len(self.pairs)), fans), picked((np.cumsum(self.fans) - self.fans)[self.states], fans)
 
 
 def _minimal(words: pa.Array, pairs: np.ndarray, weights: np.ndarray, fans: np.ndarray, thirds: np.ndarray, third_weights: np.ndarray) -> CountTransducer:
@@ -115,13 +96,13 @@ def _minimal(words: pa.Array, pairs: np.ndarray, weights: np.ndarray, fans: np.n
     codes = np.append(np.uint64(0), np.cumsum(mix((thirds << 32 | third_weights).astype(np.uint64) + np.uint64(1)), dtype=np.uint64))
     ends = np.cumsum(fans)
     _, examples, states = np.unique(codes[ends] - codes[ends - fans], return_index=True, return_inverse=True)
-    kept = _picked((ends - fans)[examples], fans[examples])
+    kept = picked((ends - fans)[examples], fans[examples])
     return CountTransducer(words.take(pa.array(used)), first << 32 | second, weights, states, fans[examples], thirds[kept], third_weights[kept])
 
 
 def count_phrases(texts: pa.Array, ranges: int) -> Iterator[tuple[int, CountTransducer]]:
     """The phrases of some texts as one transducer for each range of prefixes that occurs."""
-    codes, pieces, words = coded_words(texts)
+    codes, pieces, words = words_and_pieces(texts)
     if not len(codes):
         return
     empty, words = len(words), pa.concat_arrays([words, pa.array([""], words.type)])
@@ -139,16 +120,15 @@ def count_phrases(texts: pa.Array, ranges: int) -> Iterator[tuple[int, CountTran
     pairs, weights = np.concatenate([found, alone]), np.concatenate([weights, counts])
     fans, starts = (np.append(x, np.zeros(empty + 1, dtype=np.int64)) for x in (fans, starts))
 
-    lengths = np.diff(np.frombuffer(words.buffers()[1], dtype=np.int64)[: len(words) + 1])
+    letters, offsets = text_bytes(words)
     hashes = np.zeros(len(words), dtype=np.uint64)
-    offsets = np.append(0, np.cumsum(lengths))
-    hashes[lengths > 0] = word_hashes(np.frombuffer(words.buffers()[2], dtype=np.uint8)[: offsets[-1]], offsets)[0]
+    hashes[np.diff(offsets) > 0] = word_hashes(letters, offsets)[0]
     prefix = mix(hashes[pairs >> 32] + mix(hashes[pairs & _LOW] + np.uint64(1))) >> np.uint64(32)
     part = (prefix * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
     order = np.lexsort((pairs, part))
     cuts = np.flatnonzero(np.diff(part[order])) + 1
     for own in np.split(order, cuts):
-        arcs = _picked(starts[own], fans[own])
+        arcs = picked(starts[own], fans[own])
         yield int(part[own[0]]), _minimal(words, pairs[own], weights[own], fans[own], triples[arcs] & _LOW, triple_weights[arcs])
 
 
@@ -168,7 +148,7 @@ def united(transducers: list[CountTransducer], least: int) -> tuple[list[str], l
         longer_weights.append(t.third_weights[arcs])
     triples, _, triple_weights = _summed(np.concatenate(longer), np.concatenate(longer_weights))
     pairs_kept, triples_kept = np.flatnonzero(weights >= least), np.flatnonzero(triple_weights >= least)
-    word = vocabulary.dictionary.to_pylist()
+    word = vocabulary.dictionary.to_numpy(zero_copy_only=False)
     spell = lambda pair: f"{word[pair >> 32]} {word[pair & 0xFFFFFFFF]}".rstrip(" ")
     phrases = [spell(p) for p in pairs[pairs_kept].tolist()]
     phrases += [f"{spell(pairs[t >> 32].item())} {word[t & 0xFFFFFFFF]}" for t in triples[triples_kept].tolist()]
@@ -189,7 +169,7 @@ def _transducer_rows(ranges: int):
                 for part, transducer in count_phrases(texts, ranges):
                     numbers = [transducer.pairs >> 32, transducer.pairs & _LOW, *transducer[2:]]
                     lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x.astype(np.int32))) for x in numbers]
-                    words = pa.array(["\n".join(transducer.words.to_pylist())])
+                    words = pa.array(["\n".join(transducer.words.to_numpy(zero_copy_only=False))])
                     yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()]), pa.array([part], pa.int32()), words, *lists], names=names)
 
     return run

@@ -18,11 +18,12 @@ complete; files of a failed or repeated attempt are never referred to.
 from __future__ import annotations
 
 import os
-import re
+import sys
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +33,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import fresh_path
-from encore.llm.documents import WORD, read_table, slices, tokenizer_file, whole_text
+from encore.llm.documents import read_table, slices, tokenizer_file, whole_text
+from encore.llm.words import coded_words, picked, text_bytes
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1
 
-#: Words kept per task; beyond it the memory of words starts anew.
-MOST_KNOWN_WORDS = 500_000
+#: Words that a worker process remembers; beyond it the memory of words starts anew.
+MOST_KNOWN_WORDS = 1_000_000
 
-_WORD = re.compile(WORD)
+_IN_WORD = np.ones(256, dtype=bool)
+_IN_WORD[[*b" \t\n\x0b\x0c\r"]] = False
+_MARK = np.zeros(256, dtype=bool)
+_MARK[[*b".,;:!?"]] = True
+_ALNUM = np.array([chr(k).isalnum() and k < 128 for k in range(256)])
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
 _SHARD = "place int, shard string, n_docs long, n_tokens long"
 
 
@@ -48,14 +56,31 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder's URI, and the path in it."""
     if folder.startswith("file:"):
         folder = "/" + folder.removeprefix("file:").lstrip("/")
+    for scheme in ("s3a://", "s3n://"):
+        # Hadoop's names for what is s3:// elsewhere.
+        folder = f"s3://{folder.removeprefix(scheme)}" if folder.startswith(scheme) else folder
     return fs.FileSystem.from_uri(folder)
 
 
+def _kept_words(key: tuple) -> dict[str, bytes]:
+    """A dictionary that lives as long as the worker process and serves one vocabulary at a time.
+
+    The code of this package is sent to the tasks and loaded anew for each, so
+    its own global values would be empty at the start of every task.
+    """
+    kept = sys.modules.setdefault("encore_kept_words", ModuleType("encore_kept_words")).__dict__
+    if kept.get("key") != key:
+        kept.update(key=key, words={})
+    return kept["words"]
+
+
 class WordTokenizer:
     """Token ids of texts, encoding each distinct word once.
 
     For vocabularies whose splitting rule never joins text across ASCII white
-    space; the library encodes the words between it.
+    space, nor ASCII letters and figures with a following mark (``.,;:!?``); the
+    library encodes what lies between. If the vocabulary ignores case, words
+    that differ only in that are one, too.
     """
 
     def __init__(self, vocabulary: bytes, end_id: int = END_ID) -> None:
@@ -65,22 +90,47 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         highest = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
         self.width = "u2" if max(highest, end_id) < 1 << 16 else "u4"
-        self.known: dict[str, bytes] = {}
+        self.known = _kept_words((zlib.crc32(vocabulary), len(vocabulary), self.width))
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned integers of the tokenizer's ``width``."""
-        if len(self.known) > MOST_KNOWN_WORDS:
-            self.known.clear()
-        split = [_WORD.findall(text) for text in texts]
-        fresh = list(set(chain.from_iterable(split)).difference(self.known))
-        for start in range(0, len(fresh), 10_000):
+    def _learn(self, words: list[str]) -> None:
+        for start in range(0, len(words), 10_000):
             # Encoded as one text that is already split: the library then makes one result for all, not one a word.
-            part = fresh[start: start + 10_000]
+            part = words[start: start + 10_000]
             encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoded.ids, dtype=f"<{self.width}").tobytes()
             stops = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(part) + 1)) * int(self.width[1])
             self.known.update((word, ids[a:b]) for word, a, b in zip(part, stops.tolist(), stops[1:].tolist()))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def encode(self, texts: pa.Array, end: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after the other, each with the id ``end``, and the number of ids of each.
+
+        Ids are little-endian unsigned integers of the tokenizer's ``width``.
+        """
+        data, offsets = text_bytes(texts)
+        if self.ignores_case:
+            lower = _LOWER[data]
+            # Special tokens do mind the case: where one may stand, letters stay as they are.
+            content = lower.tobytes()
+            data = data if any(token in content for token in self.special) else lower
+        cut = _MARK[data]
+        cut[1:] &= _ALNUM[data[:-1]]
+        cut[:1] = False
+        codes, first, words = coded_words(data, offsets[:-1], _IN_WORD[data], cut)
+        if len(self.known) > MOST_KNOWN_WORDS:
+            self.known.clear()
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        self._learn([word for word in words if word not in self.known])
+        # One more entry, the end of a text, follows the last word of each.
+        entries = [*map(self.known.__getitem__, words), end]
+        sizes = np.array([len(e) for e in entries], dtype=np.int64) // int(self.width[1])
+        last = np.searchsorted(first, offsets[1:])
+        codes = np.insert(codes, last, len(words))
+        ids = np.frombuffer(b"".join(entries), dtype=f"<{self.width}")
+        stops = np.append(0, np.cumsum(sizes[codes]))[last + np.arange(1, len(last) + 1)]
+        return ids[picked((np.cumsum(sizes) - sizes)[codes], sizes[codes])], np.diff(stops, prepend=0)
 
 
 def _write_shard(vocabulary: bytes, folder: str, end_id: int):
@@ -97,12 +147,12 @@ def _write_shard(vocabulary: bytes, folder: str, end_id: int):
                 if names is None:
                     schema = pa.schema([pa.field("doc_id", batch.schema.field(0).type)])
                     names = pa.ipc.new_file(system.open_output_stream(f"{path}/{shard}.doc"), schema)
-                encoded = [x + end for x in tokenizer.encode(batch.column(1).to_pylist())]
-                ids.write(b"".join(encoded))
-                stops = n_tokens + np.cumsum([len(x) // len(end) for x in encoded], dtype=np.int64)
+                encoded, counts = tokenizer.encode(batch.column(1), end)
+                ids.write(encoded.tobytes())
+                stops = n_tokens + np.cumsum(counts)
                 offsets.write(stops.astype("<u8").tobytes())
                 names.write_batch(pa.RecordBatch.from_arrays([batch.column(0)], schema=schema))
-                n_docs, n_tokens = n_docs + len(encoded), int(stops[-1])
+                n_docs, n_tokens = n_docs + len(counts), int(stops[-1])
         if names is not None:
             names.close()
             place = TaskContext.get().partitionId()
