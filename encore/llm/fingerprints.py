@@ -26,6 +26,9 @@ SMALLEST, USUAL, LARGEST = 24, 64, 512
 #: The hash's leading bits that must be zero at a border, before and after the usual size.
 _STRICT, _LOOSE = np.uint16(0xFC00), np.uint16(0xF000)
 
+#: Bytes of text in a range of ids, and the most ranges, whose ends pass through the driver.
+_RANGE_BYTES, _MOST_RANGES = 16 << 20, 100_000
+
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 
 
@@ -92,8 +95,11 @@ def fingerprint_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     return docs.select(F.col(doc_id).alias("doc_id"), F.length(body).cast("long").alias("n_chars"), of(body).alias("fingerprint"))
 
 
-def _bucket_ends(ids: DataFrame) -> list:
-    """The largest id of each of about equally large ranges, in order."""
+def _bucket_ends(rows: DataFrame) -> list:
+    """The largest id of each range of ids, in order; ranges hold about ``_RANGE_BYTES`` of text each.
+
+    Their number is given, as the ids alone are so small that Spark would put them all into one range.
+    """
 
     def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = None
@@ -103,7 +109,10 @@ def _bucket_ends(ids: DataFrame) -> list:
         if end is not None:
             yield end
 
-    ordered = ids.where("doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ids = rows.select("doc_id").where("doc_id is not null")
+    ranges = min(_MOST_RANGES, 1 + size // _RANGE_BYTES)
+    ordered = ids.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id")
     return sorted(r[0] for r in ordered.mapInArrow(last, ids.schema).collect())
 
 
@@ -144,17 +153,20 @@ def edit_resistance(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     document that precedes it, so ranges are compared independently.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
-    ends = _bucket_ends(rows.select("doc_id"))
+    ends = _bucket_ends(rows)
     count = max(1, len(ends))
 
     @F.arrow_udf("int")
     def bucket_of(ids: pa.Array) -> pa.Array:
-        return pa.array([0 if i is None else bisect_left(ends, i) for i in ids.to_pylist()], pa.int32())
+        """Twice the number of an id's range, and one more for its last id."""
+        at = [(i, 0 if i is None else bisect_left(ends, i)) for i in ids.to_pylist()]
+        return pa.array([2 * k + (i is not None and i == ends[k]) for i, k in at], pa.int32())
 
     # A range's last document also opens the range after it; the very last one opens the first.
-    own = F.struct(F.col("_at").alias("bucket"), F.lit(True).alias("own"))
-    opening = F.struct(F.pmod(F.col("_at") + 1, F.lit(count)).cast("int").alias("bucket"), F.lit(False).alias("own"))
-    places = F.when(F.col("doc_id").isin(ends), F.array(own, opening)).otherwise(F.array(own))
+    bucket = F.shiftright("_at", 1)
+    own = F.struct(bucket.alias("bucket"), F.lit(True).alias("own"))
+    opening = F.struct(F.pmod(bucket + 1, F.lit(count)).cast("int").alias("bucket"), F.lit(False).alias("own"))
+    places = F.when(F.col("_at") % 2 == 1, F.array(own, opening)).otherwise(F.array(own))
     placed = rows.withColumn("_at", bucket_of("doc_id")).select("doc_id", "text", F.explode(places).alias("_place"))
     ordered = (
         placed.select("doc_id", "text", F.col("_place.own").alias("own"), F.col("_place.bucket").alias("_bucket"))
