@@ -12,12 +12,12 @@ has passed it, so each result row is written once, by an append sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.functions.payloads import EVENT_FIELDS
-from encore.functions.times import MICROS_PER_MINUTE, duration_seconds, utc_date, utc_hour
+from encore.functions.times import MICROS_PER_MINUTE, duration_seconds, time_bucket, utc_date, utc_hour
 from encore.operators.aggregates import event_counts, location_counts, song_counts
 from encore.operators.predicates import PLAY
 from encore.sources.lake import lake_rows
@@ -34,8 +34,8 @@ LATENESS = "4 days"
 SESSION_GAP = f"{31 * MICROS_PER_MINUTE - 1} microseconds"
 # How long a delivered payload is remembered to drop its retries.
 RETRY_WINDOW = "10 minutes"
-# Session windows merge records less than their gap apart; exactly 10 minutes still counts.
-RETRY_GAP = f"{10 * MICROS_PER_MINUTE + 1} microseconds"
+# How far a topic partition may fall behind the others before its retries can pass.
+LONGEST_LAG = "1 day"
 TOP_SONGS_PER_HOUR = 10
 
 
@@ -141,8 +141,6 @@ def hourly_event_counts(records: DataFrame, path: str, checkpoint: str, once: bo
 
 
 def _append_top_songs(table_path: str, k: int):
-    from pyspark.sql import Window
-
     def write(batch: DataFrame, batch_id: int) -> None:
         order = Window.partitionBy("window_start").orderBy(F.desc("play_count"), F.asc("song_id"))
         ranked = batch.withColumn("song_rank", F.row_number().over(order)).where(F.col("song_rank") <= k)
@@ -192,24 +190,66 @@ def user_sessions(records: DataFrame, path: str, checkpoint: str, once: bool = F
 
 
 DEDUPED_COLUMNS = ("topic", "partition", "offset", "record_time", *EVENT_FIELDS)
+_ENVELOPE = ("topic", "partition", "offset", "timestamp", "value")
+_WAITING_SCHEMA = "payload binary, first struct<topic:string,partition:int,offset:bigint,timestamp:timestamp,value:binary>, last timestamp"
+_REACHED_SCHEMA = "topic string, partition int, reached timestamp"
+
+
+def _deliveries(waiting: DataFrame, records: DataFrame) -> DataFrame:
+    """The first record and the last time of each run of copies, from those still open and new records.
+
+    Copies at most ``RETRY_WINDOW`` of record time apart belong together. They
+    are reduced to one row a minute before any payload's rows are put in order.
+    """
+    minute = time_bucket("timestamp", MICROS_PER_MINUTE)
+    order = F.struct("timestamp", "partition", "offset")
+    fresh = records.groupBy(F.unhex(F.sha2("value", 256)).alias("payload"), minute.alias("_minute")).agg(
+        F.min_by(F.struct(*_ENVELOPE), order).alias("first"), F.max("timestamp").alias("last")
+    )
+    along = Window.partitionBy("payload").orderBy("first.timestamp", "last")
+    before = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    runs = waiting.unionByName(fresh.drop("_minute")).withColumn(
+        "_new", F.coalesce(F.col("first.timestamp") > before + F.expr(f"INTERVAL {RETRY_WINDOW}"), F.lit(True)).cast("int")
+    )
+    first = F.min_by("first", F.struct("first.timestamp", "first.partition", "first.offset"))
+    numbered = runs.withColumn("_run", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("payload", "_run").agg(first.alias("first"), F.max("last").alias("last")).drop("_run")
+
+
+def _pass_on(path: str, memory: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Two places for the memory, in turn: a batch that is run again finds what the one before it left.
+        old, new = (f"{memory}/{(batch_id + k) % 2}" for k in (1, 0))
+        if batch_id:
+            waiting = spark.read.schema(_WAITING_SCHEMA).parquet(f"{old}/waiting")
+            reached = spark.read.schema(_REACHED_SCHEMA).parquet(f"{old}/reached")
+        else:
+            waiting, reached = spark.createDataFrame([], _WAITING_SCHEMA), spark.createDataFrame([], _REACHED_SCHEMA)
+        records = batch.select(*_ENVELOPE)
+        times = records.select("topic", "partition", F.col("timestamp").alias("reached"))
+        reached.unionByName(times).groupBy("topic", "partition").agg(F.max("reached").alias("reached")).write.mode("overwrite").parquet(f"{new}/reached")
+        slowest = F.greatest(F.min("reached"), F.max("reached") - F.expr(f"INTERVAL {LONGEST_LAG}"))
+        settled = F.col("last") < F.lit(spark.read.parquet(f"{new}/reached").agg(slowest).first()[0]) - F.expr(f"INTERVAL {RETRY_WINDOW}")
+        runs = _deliveries(waiting, records.where(F.col("value").isNotNull())).persist()
+        runs.where(~settled).write.mode("overwrite").parquet(f"{new}/waiting")
+        passed = runs.where(settled).select("first.*").unionByName(records.where(F.col("value").isNull()))
+        decode_records(passed).select(*DEDUPED_COLUMNS).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        runs.unpersist()
+
+    return write
+
 
 def dedupe_messages(records: DataFrame, path: str, checkpoint: str, once: bool = False) -> StreamingQuery:
     """Drop retried deliveries: copies of a payload within 10 minutes pass once.
 
-    Copies less than 10 minutes of record time apart form one session of their
-    payload, of which the earliest record (then lowest partition and offset)
-    passes when the session has closed. State holds one record per payload
-    hash and forgets it once the watermark has passed. Records without a
-    payload all pass at once.
+    Of a run of copies, each at most 10 minutes of record time after the one
+    before, the earliest record (then lowest partition and offset) passes, once
+    the slowest partition of the topic is more than 10 minutes past the last.
+    A partition may lag behind by up to ``LONGEST_LAG``; records that come later
+    still pass, but their copies may, too. So no payload is ever lost, and only
+    those of the time between the slowest and the fastest partition are
+    remembered, in a folder beside the checkpoint. Records without a payload
+    all pass at once. Each batch writes a folder of its own in the table.
     """
-    envelope = ("topic", "partition", "offset", "timestamp", "value")
-    marked = records.select(*envelope).withWatermark("timestamp", RETRY_WINDOW)
-    first = F.min_by(F.struct(*envelope), F.struct("timestamp", "partition", "offset"))
-    kept = (
-        marked.where(F.col("value").isNotNull())
-        .groupBy(F.session_window("timestamp", RETRY_GAP), F.unhex(F.sha2("value", 256)).alias("payload"))
-        .agg(first.alias("first"))
-        .select("first.*")
-    )
-    passed = kept.unionByName(marked.where(F.col("value").isNull()))
-    return _start(decode_records(passed).select(*DEDUPED_COLUMNS), checkpoint, "append", once, path=path)
+    return _start(records, checkpoint, "append", once, foreach_batch=_pass_on(path, f"{checkpoint.rstrip('/')}-memory"))

@@ -105,7 +105,7 @@ def stream_location_counts_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_dedupe_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every payload of the topic once per delivery, without its retries."""
-    return _closed(spark, tables_dir, jobs.dedupe_messages)
+    return _closed(spark, tables_dir, jobs.dedupe_messages).select(*jobs.DEDUPED_COLUMNS)
 
 
 def stream_user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,6 +80,30 @@ def test_dedupe_passes_each_payload_once(spark):
     assert kept == [(0, 10), (0, 12), (0, 13), (0, 40), (1, 5), (1, 6)]
 
 
+def test_dedupe_keeps_the_records_of_a_partition_that_lags(spark):
+    """Partition 1 is an hour behind; a restart follows each file, and nothing unique is lost or repeated."""
+    folder, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    # Made-up payloads as (payload, partition, offset, minute of record time); "b", "e" and "h" are sent twice.
+    files = [
+        [("a", 0, 1, 0), ("b", 0, 2, 62), ("late 1", 1, 1, 1), ("c", 0, 3, 63)],
+        [("d", 0, 4, 90), ("e", 0, 5, 91), ("late 2", 1, 2, 30), ("e", 0, 6, 95)],
+        [("f", 0, 7, 130), ("b", 1, 3, 61), ("late 3", 1, 4, 64), (None, 1, 5, 65)],
+        [("g", 0, 8, 2000), ("very late", 1, 6, 70), ("h", 1, 7, 1990), ("h", 0, 9, 1995)],
+        [("still open", 0, 10, 900_000)],
+    ]
+    for number, rows in enumerate(files):
+        df = spark.createDataFrame(rows, "text string, partition int, offset long, minute int")
+        df.select(
+            F.lit(None).cast("binary").alias("key"), F.col("text").cast("binary").alias("value"), F.lit("t").alias("topic"),
+            "partition", "offset", F.timestamp_seconds(1_714_000_000 + 60 * F.col("minute")).alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        ).coalesce(1).write.parquet(f"{folder}/part-{number}")
+        run_to_end(jobs.dedupe_messages(file_topic_stream(spark, f"{folder}/*"), f"{out}/table", f"{out}/checkpoint", once=True))
+    table = spark.read.parquet(f"{out}/table")
+    kept = sorted((r["partition"], r["offset"]) for r in table.collect())
+    assert kept == [(0, 1), (0, 3), (0, 4), (0, 5), (0, 7), (0, 8), (1, 1), (1, 2), (1, 3), (1, 4), (1, 5), (1, 6), (1, 7)]
+
+
 def test_lake_writer_on_a_processing_time_trigger(spark, halves):
     records, folder, first, second = halves
     first.write.parquet(f"{folder}/part-1")
