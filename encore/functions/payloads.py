@@ -100,6 +100,19 @@ def payload_fields(text: Column, event: Column) -> list[Column]:
     return [*members, event.isNotNull().alias("is_event"), bad.alias("bad_payload")]
 
 
+def json_members(text: Column | str) -> Column:
+    """All top-level members of a JSON object text, as a map from names to values of any type."""
+    return F.from_json(_c(text), "map<string,variant>", _JSON_RULES)
+
+
+def json_type(value: Column | str) -> Column:
+    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``; a bare ``NaN`` counts as ``null``."""
+    kind = F.regexp_extract(F.schema_of_variant(_c(value)), "^[A-Z]+", 0)
+    missing = (kind == "VOID") | ((kind == "DOUBLE") & F.isnan(F.try_variant_get(_c(value), "$", "double")))
+    named = F.when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
+    return F.when(missing | kind.isNull(), "null").otherwise(F.coalesce(named, F.lit("number")))
+
+
 def decode_event_payload(value: Column | str) -> Column:
     """Payload bytes as one struct of the eight fields and flags, for a few rows or a single use."""
     parsed = parse_payload(value)

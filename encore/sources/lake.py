@@ -18,6 +18,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from encore.functions.payloads import EVENT_FIELDS
 from encore.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date, utc_hour, utc_instant
 from encore.sources.topic import decode_records
+from encore.sources.upkeep import HourlyTable, read_hours
 
 LAKE_COLUMNS = (
     "topic",
@@ -69,7 +70,12 @@ LAKE_SCHEMA = StructType(
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """Scan the lake; a lake whose hours are all empty gives no rows."""
-    return spark.read.schema(LAKE_SCHEMA).parquet(lake_path)
+    return read_hours(spark, lake_table(lake_path))
+
+
+def lake_table(lake_path: str) -> HourlyTable:
+    """The lake as a table that can be compacted and from which listeners can be erased."""
+    return HourlyTable(lake_path, LAKE_SCHEMA, "ingest_hour")
 
 
 def hour_key(ts: F.Column) -> F.Column:
@@ -103,7 +109,12 @@ def build_warehouse_events(events: DataFrame, warehouse_path: str) -> None:
 
 
 def read_warehouse_events(spark: SparkSession, warehouse_path: str) -> DataFrame:
-    return spark.read.schema(WAREHOUSE_EVENT_SCHEMA).parquet(warehouse_path)
+    return read_hours(spark, warehouse_table(warehouse_path))
+
+
+def warehouse_table(warehouse_path: str) -> HourlyTable:
+    """The warehouse events as a table that can be compacted and from which listeners can be erased."""
+    return HourlyTable(warehouse_path, WAREHOUSE_EVENT_SCHEMA, WAREHOUSE_HOUR)
 
 
 def load_hour_into_warehouse(lake: DataFrame, warehouse_path: str, hour: str) -> None:

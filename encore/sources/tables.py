@@ -31,6 +31,12 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def expose_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model to SQL under ``name`` (a temporary view) and return it."""
     df.createOrReplaceTempView(name)

@@ -189,6 +189,39 @@ def user_sessions(records: DataFrame, path: str, checkpoint: str, once: bool = F
     return _start(out, checkpoint, "append", once, path=path)
 
 
+REACTIONS = ("like", "skip", "add_to_playlist")
+REACTION_WINDOW = "30 minutes"
+
+
+def play_reactions(records: DataFrame, path: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Append every play with the listener's first reaction to that song within 30 minutes.
+
+    Plays and reactions of a listener and song are joined while both can still
+    matter: state holds the last ``LATENESS`` and 30 minutes. A play leaves when
+    its time is up, with its earliest reaction (of tied ones the smallest type)
+    or with none. One reaction may answer several plays.
+    """
+    position = ("topic", "partition", "offset")
+
+    def side(name: str, types: tuple[str, ...]) -> DataFrame:
+        staged = stage_events(decode_records(records).where(F.col("is_event")), keep=position)
+        rows = staged.where(F.col("event_type").isin(*types) & F.col("song_id").isNotNull() & F.col("event_timestamp").isNotNull())
+        return rows.withColumnRenamed("event_timestamp", name).withWatermark(name, LATENESS)
+
+    plays = side("played_at", (PLAY,)).select(*position, "user_id", "song_id", "played_at")
+    reactions = side("reacted_at", REACTIONS).select(
+        F.col("user_id").alias("_user"), F.col("song_id").alias("_song"), "reacted_at", F.col("event_type").alias("reaction")
+    )
+    answers = (
+        (F.col("user_id") == F.col("_user")) & (F.col("song_id") == F.col("_song"))
+        & (F.col("reacted_at") >= F.col("played_at")) & (F.col("reacted_at") <= F.col("played_at") + F.expr(f"INTERVAL {REACTION_WINDOW}"))
+    )
+    first = F.min(F.when(F.col("reaction").isNotNull(), F.struct("reacted_at", "reaction"))).alias("_first")
+    settled = plays.join(reactions, answers, "left").groupBy(*position, "user_id", "song_id", "played_at").agg(first)
+    out = settled.select(*position, "user_id", "song_id", "played_at", "_first.reaction", "_first.reacted_at")
+    return _start(out, checkpoint, "append", once, path=path)
+
+
 DEDUPED_COLUMNS = ("topic", "partition", "offset", "record_time", *EVENT_FIELDS)
 _ENVELOPE = ("topic", "partition", "offset", "timestamp", "value")
 _WAITING_SCHEMA = "payload binary, first struct<topic:string,partition:int,offset:bigint,timestamp:timestamp,value:binary>, last timestamp"

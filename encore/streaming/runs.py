@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from encore.config import fresh_path, use_utc
 from encore.plans.inputs import TOPIC_RECORDS
 from encore.plans.marts import sessions_sql
-from encore.plans.messages import DECODED_RECORDS_SQL, TOPIC_TIMED_SQL
+from encore.plans.messages import DECODED_RECORDS_SQL, TOPIC_EVENTS_SQL, TOPIC_TIMED_SQL
+from encore.plans.staging import EVENT_TIME_SQL
 from encore.plans.warehouse import LAKE_ROWS_SQL
 from encore.sources.lake import LAKE_COLUMNS
 from encore.sources.topic import TOPIC_RECORD_SCHEMA, file_topic_stream
@@ -36,10 +37,12 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-# A record far in the future. It moves the watermark past every real window,
-# so that all of them close; its own window stays open and is never written.
-_CLOSING_PAYLOAD = (
-    '{"user_id": "end-of-stream", "event_type": "play", "timestamp": "2999-01-01T00:00:00Z", "song_id": "end-of-stream"}'
+# Records far in the future. They move the watermark past every real window, so
+# that all of them close; their own windows stay open and are never written.
+# There is a play and a reaction, as a join of the two waits for both.
+_CLOSING_PAYLOADS = tuple(
+    f'{{"user_id": "end-of-stream", "event_type": "{kind}", "timestamp": "2999-01-01T00:00:00Z", "song_id": "end-of-stream"}}'
+    for kind in ("play", "like")
 )
 
 
@@ -49,8 +52,8 @@ def run_and_close(records: Callable[[], DataFrame], job: Callable[..., Streaming
     Such a job withholds windows until the watermark has passed them, so the
     last days of a stream that ends would never appear. First the job reads
     everything that ``records`` (a function that opens the stream) has, in as
-    many batches as it takes, and commits it. Only then one closing record
-    far in the future is added and the job resumed, which closes what is left.
+    many batches as it takes, and commits it. Only then closing records far
+    in the future are added and the job resumed, which closes what is left.
 
     ``folder`` is new storage shared by the cluster. It receives the table and
     its checkpoint as a pair. The checkpoint is finished afterwards: the
@@ -66,8 +69,8 @@ def run_and_close(records: Callable[[], DataFrame], job: Callable[..., Streaming
 
     run()
     end = datetime(2999, 1, 1, tzinfo=timezone.utc)
-    row = (None, bytearray(_CLOSING_PAYLOAD, "utf-8"), "end-of-stream", 0, 0, end, 0)
-    spark.createDataFrame([row], TOPIC_RECORD_SCHEMA).write.mode("append").parquet(closing)
+    rows = [(None, bytearray(text, "utf-8"), "end-of-stream", 0, k, end, 0) for k, text in enumerate(_CLOSING_PAYLOADS)]
+    spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.mode("append").parquet(closing)
     run()
     return spark.read.parquet(f"{folder}/table")
 
@@ -108,6 +111,11 @@ def stream_dedupe_messages_job(spark: SparkSession, tables_dir: str) -> DataFram
     return _closed(spark, tables_dir, jobs.dedupe_messages).select(*jobs.DEDUPED_COLUMNS)
 
 
+def stream_play_reactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every play of the topic with the first reaction to it."""
+    return _closed(spark, tables_dir, jobs.play_reactions)
+
+
 def stream_user_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every session of the topic's listeners."""
     return _closed(spark, tables_dir, jobs.user_sessions)
@@ -156,6 +164,20 @@ QUALIFY value IS NULL
   OR record_time - lag(record_time) OVER (PARTITION BY value ORDER BY record_time, "partition", "offset")
     > INTERVAL 10 MINUTE"""
 
+# Timed events of the topic with their positions.
+TOPIC_TIMED_POSITIONS_SQL = f"""SELECT * FROM (SELECT *, {EVENT_TIME_SQL} AS event_timestamp FROM {TOPIC_EVENTS_SQL}
+  WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND "timestamp" IS NOT NULL) WHERE event_timestamp IS NOT NULL"""
+
+STREAM_PLAY_REACTIONS_SQL = f"""WITH plays AS (SELECT * FROM ({TOPIC_TIMED_POSITIONS_SQL}) WHERE event_type = 'play' AND song_id IS NOT NULL),
+answers AS (
+  SELECT p.topic, p."partition", p."offset", r.event_type AS reaction, r.event_timestamp AS reacted_at
+  FROM plays p JOIN ({TOPIC_TIMED_POSITIONS_SQL}) r ON r.user_id = p.user_id AND r.song_id = p.song_id
+    AND r.event_timestamp >= p.event_timestamp AND r.event_timestamp <= p.event_timestamp + INTERVAL 30 MINUTE
+  WHERE r.event_type IN ('like', 'skip', 'add_to_playlist')
+  QUALIFY row_number() OVER (PARTITION BY p.topic, p."partition", p."offset" ORDER BY r.event_timestamp, r.event_type) = 1)
+SELECT topic, "partition", "offset", user_id, song_id, event_timestamp AS played_at, reaction, reacted_at
+FROM plays LEFT JOIN answers USING (topic, "partition", "offset")"""
+
 # DuckDB statements of the closed-window results over the same records.
 STREAM_USER_SESSIONS_SQL = f"""SELECT user_id, session_start_time, session_end_time, session_duration_seconds,
   total_events_in_session, distinct_songs_in_session FROM ({sessions_sql(TOPIC_TIMED_SQL)})"""

@@ -14,17 +14,19 @@ from encore.plans.activity import daily_active_users
 from encore.plans.staging import stage_events
 from encore.sources.topic import TOPIC_RECORD_SCHEMA, decode_records, file_topic_stream
 from encore.streaming import jobs
-from encore.streaming.runs import run_to_end
-from tests.conftest import as_multiset
+from encore.streaming.runs import STREAM_PLAY_REACTIONS_SQL, run_to_end
+from tests.conftest import as_multiset, check_against_sql
 
 
-def end_record(spark):
-    # Made-up far-future play: it moves the watermark past every real window
-    # so the append-mode jobs emit them; its own window never closes.
-    payload = {"user_id": "end", "event_type": "play", "timestamp": "2999-01-01T00:00:00Z", "song_id": "end",
-               "song_title": None, "artist_name": None, "device": None, "location": None}
-    row = (None, bytearray(json.dumps(payload), "utf-8"), "end", 0, 0, dt.datetime(2999, 1, 1), 0)
-    return spark.createDataFrame([row], TOPIC_RECORD_SCHEMA)
+def end_records(spark):
+    # Made-up far-future events: they move the watermark past every real window
+    # so the append-mode jobs emit them; their own windows never close.
+    rows = []
+    for offset, kind in enumerate(("play", "like")):
+        payload = {"user_id": "end", "event_type": kind, "timestamp": "2999-01-01T00:00:00Z", "song_id": "end",
+                   "song_title": None, "artist_name": None, "device": None, "location": None}
+        rows.append((None, bytearray(json.dumps(payload), "utf-8"), "end", 0, offset, dt.datetime(2999, 1, 1), 0))
+    return spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
 
 
 @pytest.fixture()
@@ -42,7 +44,7 @@ def resume(spark, first, second, start_job):
     first.write.parquet(f"{folder}/part-1")
     run_to_end(start_job(file_topic_stream(spark, f"{folder}/*"), f"{out}/table", f"{out}/checkpoint"))
     second.write.parquet(f"{folder}/part-2")
-    end_record(spark).write.parquet(f"{folder}/part-3")
+    end_records(spark).write.parquet(f"{folder}/part-3")
     run_to_end(start_job(file_topic_stream(spark, f"{folder}/*"), f"{out}/table", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table")
 
@@ -69,3 +71,9 @@ def test_sessions_resumed(spark, split_topic):
     assert as_multiset(tuple(r) for r in got.select(*columns).collect()) == as_multiset(
         tuple(r) for r in want.collect()
     )
+
+
+def test_play_reactions_resumed(spark, split_topic, duck):
+    _, first, second = split_topic
+    got = resume(spark, first, second, lambda s, p, c: jobs.play_reactions(s, p, c, once=True))
+    check_against_sql(got, duck, STREAM_PLAY_REACTIONS_SQL)
