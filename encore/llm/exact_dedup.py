@@ -55,7 +55,8 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """The documents that stay, with all their columns.
 
     Rows that repeat an id together with its text are reduced to one of them.
-    Rows are told apart by id and text, so ids may be null or repeated.
+    Rows are told apart by id and text, so ids may be null or repeated. An
+    empty table stays empty.
     """
     found = exact_duplicates(docs, doc_id, text).where("group_size > 1")
     # One row per id and text in a group of copies: dropped, or kept although repeated.
@@ -63,14 +64,14 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.first("kept").alias("_kept"), (F.count(F.lit(1)) > 1).alias("_repeated")
     )
     marks = marks.where("not _kept or _repeated").checkpoint()
-    same = docs[doc_id].eqNullSafe(marks["_mark_id"]) & (F.col("_sha") == F.col("_mark_sha"))
-    hashed = docs.withColumn("_sha", F.unhex(F.sha2(_plain(text), 256)))
-    marked = hashed.join(marks, same, "left").where("coalesce(_kept, true)")
-    single = marked.where("not coalesce(_repeated, false)").select(*[docs[c] for c in docs.columns])
+    # The document travels as one value, so no column of it can clash with the marks.
+    rows = docs.select(F.struct("*").alias("_document"), F.col(doc_id).alias("_id"), F.unhex(F.sha2(_plain(text), 256)).alias("_sha"))
+    same = F.col("_id").eqNullSafe(F.col("_mark_id")) & (F.col("_sha") == F.col("_mark_sha"))
+    marked = rows.join(marks, same, "left").where("coalesce(_kept, true)")
+    single = marked.where("not coalesce(_repeated, false)").select("_document.*")
     if marks.where("_kept and _repeated").isEmpty():
         return single
-    repeated = marked.where("_repeated").dropDuplicates(["_mark_id", "_mark_sha"])
-    return single.unionByName(repeated.select(*docs.columns))
+    return single.unionByName(marked.where("_repeated").dropDuplicates(["_mark_id", "_mark_sha"]).select("_document.*"))
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -172,21 +172,21 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     The document on a source's cut appears once more with its first words only,
     up to the budget. Documents of which nothing is taken, and those without
     words, are left out. Rows that repeat an id, its text and its source are
-    taken alike, as often as the first of them.
+    taken alike, as often as the first of them. An empty table stays empty.
     """
     text = options.get("text", "text")
     key = row_key(options.get("doc_id", "doc_id"), text, options.get("source", "source"))
     mix = _taken(docs, **options).where("taken > 0").groupBy(F.col("_row").alias("_mix_row")).agg(
         F.max("size").alias("_size"), F.max("taken").alias("_taken")
     )
-    rows = docs.withColumn("_row", key).join(mix, F.col("_row") == F.col("_mix_row"))
+    rows = docs.select(F.struct("*").alias("_document"), key.alias("_row")).join(mix, F.col("_row") == F.col("_mix_row"))
     # Copies 1 to ceil(taken / size); the last one holds the remaining words.
     copy = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("long")))
-    rows = rows.select(*[docs[c] for c in docs.columns], "_size", "_taken", copy.alias("_copy"))
-    words = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    start = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(rf"\s*{WORD}"), F.lit(0)), F.lit(1), words.cast("int")), "")
-    part = F.when(words < F.col("_size"), start).otherwise(F.col(text))
-    return rows.select(*[part.alias(c) if c == text else F.col(c) for c in docs.columns])
+    rows = rows.select("_document", "_size", "_taken", copy.alias("_copy"))
+    words, body = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"), F.col("_document")[text]
+    start = F.array_join(F.slice(F.regexp_extract_all(body, F.lit(rf"\s*{WORD}"), F.lit(0)), F.lit(1), words.cast("int")), "")
+    part = F.when(words < F.col("_size"), start).otherwise(body)
+    return rows.select(*[(part if c == text else F.col("_document")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -293,7 +293,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     count as empty; a document without words is linked with nothing. Documents
     are told apart by id and text, so ids may be null or repeated; a group has
     a null ``component_id`` only if none of its documents has an id. Rows that
-    repeat an id each give a row.
+    repeat an id each give a row. An empty table gives no rows.
     """
     component = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
     return _grouped(docs, doc_id, text).select("doc_id", "n_shingles", component.alias("component_id"))
@@ -303,9 +303,11 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """One document of each group of near duplicates, the one with the smallest id, with all columns.
 
     Rows that repeat the id and the text of a document that stays, stay too.
+    An empty table stays empty.
     """
     extra = _grouped(docs, doc_id, text).where("first.row <> row").select(F.col("row").alias("_drop_row")).distinct()
-    return docs.withColumn("_row", row_key(doc_id, text)).join(extra, F.col("_row") == F.col("_drop_row"), "left_anti").drop("_row")
+    rows = docs.select(F.struct("*").alias("_document"), row_key(doc_id, text).alias("_row"))
+    return rows.join(extra, F.col("_row") == F.col("_drop_row"), "left_anti").select("_document.*")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
