@@ -5,6 +5,10 @@ the sources of what is left are mixed to their target weights, and the result
 is encoded to tokens. ``run`` stores each stage's result and reads it back, so
 a lost executor costs at most the work of one stage.
 
+All stages but the last return the columns of the documents, whatever their
+names. Null texts count as empty; they have no language, so the first stage drops
+them. Ids may be null or repeated. An empty table gives an empty result.
+
     from corpus_pipeline import run
     tokens = run(spark, "s3://corpus/tables")   # reads <folder>/documents.parquet
 """
