@@ -35,36 +35,96 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 #: Candidates for the two kinds without an exact form.
 SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+"
-NUMBER = r"(?<![0-9A-Za-z+.])\(?[0-9]{2,4}+[)\x20.-]{1,2}+[0-9]{2,4}+[\x20.-][0-9]{3,4}+(?![0-9A-Za-z])"
+# A run of digit groups that is no part of a longer list and no date; its digits are counted afterwards.
+NUMBER = (
+    r"(?<![0-9A-Za-z+.])(?<![0-9][\x20./-])(?![0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9]))"
+    r"\(?[0-9]{2,}+(?:[)\x20./-]{1,2}+[0-9]{2,}+){0,5}+(?![0-9A-Za-z]|[\x20./-][0-9])"
+)
 
 KINDS = ("email", "ip", "card", "phone", "secret", "number")
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_USUAL_FORM = {"secret": r"^(?:[0-9a-f]{32,}|[0-9A-F]{32,}|[A-Za-z0-9+/_-]{36,})$", "number": r"^(?:\([0-9]{3}\) [0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})$"}
+_USUAL_FORM = {
+    "secret": r"^(?:[0-9a-f]{32,}|[0-9A-F]{32,}|[A-Za-z0-9+/_-]{36,})$",
+    "number": r"^(?:\([0-9]{3}\) [0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|0[1-9](?:[ .][0-9]{2}){4}|0[1-9][0-9]{1,3}[ /-][0-9]{5,8}|[6-9][0-9]{1,2}(?: [0-9]{2,3}){3})$",
+}
 #: Words that announce a secret or a personal number shortly before it.
 _ANNOUNCING = {
     "secret": r"(?i)\b(?:token|secret|password|passwd|api.?key|access.?key|bearer|credential)s?\b",
-    "number": r"(?i)\b(?:phone|tel|telephone|mobile|cell|fax|call|ssn|social security|passport)\b",
+    "number": (
+        r"(?i)\b(?:phone|tel|telephone|mobile|cell|fax|call|ssn|social security|passport"
+        r"|t\u00e9l|t\u00e9l\u00e9phone|portable|appele[rz]|telefon|handy|mobil|rufnummer|anrufen|tel\u00e9fono|m\u00f3vil|llam[ae]r?|pasaporte|reisepass|passeport)\b"
+    ),
 }
 _LABELERS = ("usual_form", "announced", "set_off")
 _FEATURES = ("length", "digits", "variety", "quoted")
-_SPAN = "array<struct<start:int,end:int,match:string>>"
+#: How much of the text before a candidate is searched for announcing words.
+_BEFORE = 24
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(values: Column) -> Column:
+    """An array cut into about as many blocks as each block has values; one empty block if there are none."""
+    width = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(values))).cast("int"))
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(values)), width), lambda at: F.slice(values, at, width))
+
+
+def running_totals(sizes: Column) -> Column:
+    """The sum of an array of integers up to and including each of them.
+
+    A fold copies what it has gathered for every value it adds. So it goes over
+    the blocks first and then inside each block, and never gathers a long list.
+    """
+
+    def fold(values: Column, start: Column) -> Column:
+        return F.aggregate(values, F.array(start), lambda done, value: F.concat(done, F.array(F.element_at(done, -1) + value)))
+
+    def inside(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, value: total + value))
+        starts = F.slice(fold(totals, F.lit(0)), F.lit(1), F.size(blocks))
+        return F.flatten(F.zip_with(blocks, starts, lambda block, start: F.slice(fold(block, start), F.lit(2), F.size(block))))
+
+    return _once(sizes, lambda values: _once(_blocks(values), inside))
 
 
 def find_spans(text: Column, pattern: str, needs: Column) -> Column:
-    """All matches with their offsets, leftmost first; ``needs`` is a cheap test that a match requires."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
-    parts = F.zip_with(matches, gaps, lambda match, gap: F.struct(match.alias("match"), F.length(gap).alias("gap")))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    """All matches with their offsets, leftmost first; ``needs`` is a cheap test that a match requires.
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + part["gap"]
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).cast(_SPAN).alias("spans"))
+    ``before`` is the end of the text since the match before, ``after`` the
+    character that follows.
+    """
 
-    return F.when(needs, F.aggregate(parts, nothing, add, lambda done: done["spans"])).otherwise(F.array().cast(_SPAN))
+    def place(found: Column) -> Column:
+        matches, gaps = found["matches"], found["gaps"]
+        parts = F.zip_with(matches, F.slice(gaps, F.lit(1), F.size(matches)), lambda match, gap: F.struct(
+            match.alias("match"), F.right(gap, F.lit(_BEFORE)).alias("before"), (F.length(gap) + F.length(match)).alias("size")
+        ))
+        parts = F.zip_with(parts, F.slice(gaps, F.lit(2), F.size(matches)), lambda part, gap: F.struct(
+            part["match"].alias("match"), part["before"].alias("before"), F.left(gap, F.lit(1)).alias("after"), part["size"].alias("size")
+        ))
+        return _once(parts, lambda parts: F.zip_with(parts, running_totals(F.transform(parts, lambda part: part["size"])), lambda part, end: F.struct(
+            (end - F.length(part["match"])).alias("start"), end.alias("end"), part["match"].alias("match"),
+            part["before"].alias("before"), part["after"].alias("after"),
+        )))
+
+    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"), F.split(text, pattern, -1).alias("gaps"))
+    nothing = F.array().cast("array<struct<start:int,end:int,match:string,before:string,after:string>>")
+    return F.when(needs, _once(found, place)).otherwise(nothing)
+
+
+def _clear_of(spans: Column, taken: Column) -> Column:
+    """The spans that overlap none of the taken ones, which are searched block by block in order of their starts."""
+    overlap = lambda x, y: (x["start"] < y["end"]) & (y["start"] < x["end"])
+    bounds = lambda block: F.struct(
+        F.get(block, F.lit(0))["start"].alias("start"), F.array_max(F.transform(block, lambda x: x["end"])).alias("end"), block.alias("spans")
+    )
+    return _once(F.transform(_once(F.array_sort(taken), _blocks), bounds), lambda blocks: F.filter(spans, lambda x: ~F.exists(
+        blocks, lambda block: F.coalesce(overlap(x, block), F.lit(False)) & F.exists(block["spans"], lambda y: overlap(x, y))
+    )))
 
 
 def _digits(match: Column) -> Column:
@@ -94,13 +154,12 @@ def base_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def _candidate(kind: str, text: Column):
+def _candidate(kind: str):
     """Votes and features of a candidate span."""
 
     def describe(span: Column) -> Column:
-        match = span["match"]
-        before = F.substring(text, F.greatest(F.lit(1), span["start"] - 23), F.least(F.lit(24), span["start"]))
-        around = F.concat(F.substring(before, -1, 1), F.lit("x"), F.substring(text, span["end"] + 1, F.lit(1)))
+        match, before = span["match"], span["before"]
+        around = F.concat(F.right(before, F.lit(1)), F.lit("x"), span["after"])
         size = F.length(match)
         share = F.length(_digits(match)) / size
         quoted = around.rlike("^[\"'`(\\[<]x[\"'`)\\]>]$")
@@ -203,12 +262,11 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     place = lambda code: lambda x: F.struct(x["start"].alias("start"), F.lit(code).alias("kind"), x["end"].alias("end"))
     exact = F.concat(*[F.transform(base[kind], place(code)) for code, kind in enumerate(KINDS[:4])])
     digit = body.rlike("[0-9]")
-    open_kinds = F.concat(*[
-        F.transform(find_spans(body, pattern, digit), _candidate(kind, body)) for kind, pattern in (("secret", SECRET), ("number", NUMBER))
-    ])
+    numbers = F.filter(find_spans(body, NUMBER, digit), lambda x: F.length(_digits(x["match"])).between(7, 15))
+    open_kinds = F.concat(F.transform(find_spans(body, SECRET, digit), _candidate("secret")), F.transform(numbers, _candidate("number")))
     # The texts are searched once; everything after works on the spans.
     found = rows.select("doc_id", exact.alias("_exact"), open_kinds.alias("_open")).withColumn(
-        "_open", F.filter("_open", lambda x: ~F.exists("_exact", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+        "_open", _clear_of(F.col("_open"), F.col("_exact"))
     ).checkpoint()
     log_odds = train_span_classifier(found.select(F.inline("_open")))
     accepted = F.filter("_open", lambda x: log_odds(x) > 0)
