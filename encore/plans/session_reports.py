@@ -1,11 +1,12 @@
-"""Reports that look inside sessions: listeners at the same time, and what follows a search."""
+"""Reports that look inside sessions: listeners at the same time, what follows a search, and time spent with songs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_date, whole_units
+from encore.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, utc_date, whole_units
+from encore.operators.asof import latest_value
 from encore.operators.predicates import PLAY
 from encore.operators.sessionize import session_numbers, sessions
 from encore.plans.marts import SESSION_EVENTS_SQL, SESSIONS_SQL
@@ -13,6 +14,8 @@ from encore.plans.staging import timed_events
 
 SEARCH = "search"
 KEEPING = ("like", "add_to_playlist")
+#: Events after which the song before them is no longer heard.
+ENDING = (PLAY, "skip", "pause", "logout")
 
 
 def peak_concurrent_listeners(session_rows: DataFrame) -> DataFrame:
@@ -67,6 +70,31 @@ def search_funnel_daily(timed: DataFrame) -> DataFrame:
     )
 
 
+def song_listening_time(timed: DataFrame) -> DataFrame:
+    """Per song, how often listening to it began and for how long it went on.
+
+    A listen begins with a play and ends with the session's next later event
+    that ends one, or else with the session. Of several songs played at one
+    instant the smallest id counts. Sessions of a user follow one another, so
+    the next ending of the user, cut at the end of the session, is the right
+    one, and it is found without putting a session in order in one task.
+    """
+    session = ["user_id", "session_number"]
+    numbered = session_numbers(timed.select("user_id", "event_timestamp", "event_type", "song_id"))
+    instants = numbered.groupBy(*session, F.unix_micros("event_timestamp").alias("_instant")).agg(
+        F.min(F.when(F.col("event_type") == PLAY, F.col("song_id"))).alias("song_id"),
+        F.max(F.when(F.col("event_type").isin(*ENDING), F.unix_micros("event_timestamp"))).alias("_ends"),
+    )
+    closes = instants.groupBy(*session).agg(F.max("_instant").alias("_close"))
+    # Time runs backwards here, so the latest value is the next one.
+    followed = latest_value(instants, "user_id", -F.col("_instant"), "_ends", "_next", including=False)
+    listens = followed.where(F.col("song_id").isNotNull()).join(closes, session)
+    length = F.least("_next", "_close") - F.col("_instant")
+    return listens.groupBy("song_id").agg(
+        F.count(F.lit(1)).alias("listens"), whole_units(F.sum(length), MICROS_PER_SECOND).alias("listened_seconds")
+    )
+
+
 def peak_concurrent_listeners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peak_concurrent_listeners(sessions(timed_events(spark, tables_dir)))
 
@@ -75,6 +103,10 @@ def search_funnel_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_funnel_daily(timed_events(spark, tables_dir))
 
 
+def song_listening_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return song_listening_time(timed_events(spark, tables_dir))
+
+
 # DuckDB statements of the reports, used to check the Spark jobs.
 PEAK_CONCURRENT_LISTENERS_SQL = f"""WITH s AS (SELECT session_start_time AS a, session_end_time AS b FROM ({SESSIONS_SQL})),
 pieces AS (SELECT h AS hour_start, greatest(a, h) AS a, least(b, h + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND) AS b
@@ -93,3 +125,12 @@ k AS (SELECT DISTINCT user_id, session_number, true AS kept FROM e JOIN p USING
 SELECT CAST(started AS DATE) AS session_date, count(*) AS sessions, count(searched) AS searched, count(played) AS played,
   count(kept) AS kept
 FROM s LEFT JOIN p USING (user_id, session_number) LEFT JOIN k USING (user_id, session_number) GROUP BY 1"""
+
+SONG_LISTENING_TIME_SQL = f"""WITH i AS (SELECT user_id, session_number, event_timestamp AS t,
+    min(song_id) FILTER (event_type = 'play') AS song_id, bool_or(event_type IN ('play', 'skip', 'pause', 'logout')) AS ends
+  FROM ({SESSION_EVENTS_SQL}) GROUP BY ALL),
+l AS (SELECT song_id, t, coalesce(
+    min(CASE WHEN ends THEN t END) OVER (PARTITION BY user_id, session_number ORDER BY t ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING),
+    max(t) OVER (PARTITION BY user_id, session_number)) AS until FROM i)
+SELECT song_id, count(*) AS listens, sum(epoch_us(until) - epoch_us(t)) // 1000000 AS listened_seconds
+FROM l WHERE song_id IS NOT NULL GROUP BY song_id"""

@@ -105,6 +105,32 @@ def running_counts(
     return _start(table, checkpoint, "complete", once, foreach_batch=_rewrite(table_path))
 
 
+STOPPING = ("pause", "skip", "logout")
+
+
+def now_playing(records: DataFrame, table_path: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Keep a table of each listener's latest play, rewritten after each micro-batch.
+
+    State is one row per listener: the latest play by event time (then record
+    time, partition and offset) and the latest event that stops music. Both are
+    maxima, so the order in which records arrive doesn't matter.
+    """
+    position = ("record_time", "partition", "offset")
+    staged = stage_events(decode_records(records).where(F.col("is_event")), keep=(*position, "device"))
+    timed = staged.where(F.col("event_timestamp").isNotNull())
+    play = F.struct("event_timestamp", *position, "song_id", "song_title", "artist_name", "device")
+    latest = timed.groupBy("user_id").agg(
+        F.max(F.when((F.col("event_type") == PLAY) & F.col("song_id").isNotNull(), play)).alias("_play"),
+        F.max(F.when(F.col("event_type").isin(*STOPPING), F.col("event_timestamp"))).alias("_stopped"),
+    )
+    started = F.col("_play.event_timestamp")
+    table = latest.where(F.col("_play").isNotNull()).select(
+        "user_id", "_play.song_id", "_play.song_title", "_play.artist_name", "_play.device", started.alias("started_at"),
+        F.coalesce(F.col("_stopped") <= started, F.lit(True)).alias("playing"),
+    )
+    return _start(table, checkpoint, "complete", once, foreach_batch=_rewrite(table_path))
+
+
 def daily_active_users(records: DataFrame, path: str, checkpoint: str, once: bool = False) -> StreamingQuery:
     """Distinct listeners and plays per UTC day, one row per closed day."""
     plays = staged_stream(records).where(F.col("event_type") == PLAY)

@@ -106,6 +106,14 @@ def stream_location_counts_job(spark: SparkSession, tables_dir: str) -> DataFram
     return _counts(spark, tables_dir, "locations")
 
 
+def stream_now_playing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every listener plays at the end of the topic."""
+    use_utc(spark)
+    run = fresh_path(spark, "streams")
+    run_to_end(jobs.now_playing(topic_stream(spark, tables_dir), f"{run}/table", f"{run}/checkpoint", once=True))
+    return spark.read.parquet(f"{run}/table")
+
+
 def stream_dedupe_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every payload of the topic once per delivery, without its retries."""
     return _closed(spark, tables_dir, jobs.dedupe_messages).select(*jobs.DEDUPED_COLUMNS)
@@ -203,3 +211,12 @@ FROM (
     row_number() OVER (PARTITION BY date_trunc('hour', event_timestamp) ORDER BY count(*) DESC, song_id) AS song_rank
   FROM ({TOPIC_TIMED_SQL}) WHERE event_type = 'play' AND song_id IS NOT NULL GROUP BY 1, 2)
 WHERE song_rank <= 10"""
+
+STREAM_NOW_PLAYING_SQL = f"""WITH t AS (SELECT *, {EVENT_TIME_SQL} AS event_timestamp FROM {TOPIC_EVENTS_SQL}
+  WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND "timestamp" IS NOT NULL),
+p AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_timestamp DESC, record_time DESC, "partition" DESC, "offset" DESC) AS k
+  FROM t WHERE event_type = 'play' AND song_id IS NOT NULL AND event_timestamp IS NOT NULL)
+SELECT user_id, song_id, song_title, artist_name, device, event_timestamp AS started_at,
+  NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = p.user_id AND t.event_type IN ('pause', 'skip', 'logout')
+    AND t.event_timestamp > p.event_timestamp) AS playing
+FROM p WHERE k = 1"""
