@@ -8,7 +8,10 @@ at least 0.8; linked documents form groups. The join runs in four steps:
    first shingles make a key, and documents that share a key and have similar
    sketches meet in a candidate group. For a pair at the threshold, the chance
    to share no key or to have sketches too different is below 1 in 10**9 in
-   all; a set shorter than the part that makes keys always shares one.
+   all; a set shorter than the part that makes keys always shares one. The
+   documents of a very common key are dealt out as pairs of blocks. On request
+   the candidates are exact: similar sets always share one of their first
+   shingles, a fifth of the set, and all documents that share one are compared.
 3. A candidate group's sets are stored in a prefix tree, rarest shingle first.
    Each set walks down the tree once: the overlap counted so far is shared by
    all sets below a branch, and a branch is left as soon as what remains of
@@ -20,16 +23,18 @@ at least 0.8; linked documents form groups. The join runs in four steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.config import storage_root
+from encore.config import fresh_path, storage_root
 from encore.llm.documents import read_table, row_key, slices, whole_text
 from encore.llm.shingles import mix, shingle_sets
 from encore.operators.graphs import connected_components
+from encore.sources.tables import store_table
 
 #: Least similarity of linked documents, in percent.
 SIMILARITY = 80
@@ -40,6 +45,8 @@ _KEYED, _SKETCH_BITS = 32, 256
 _MOST_DIFFERENT = 63
 #: Sets of a candidate group that one block holds.
 _BLOCK = 4000
+#: Documents of one key that one block holds, and the part of all documents (one in so many) that tells which keys need several.
+_KEY_BLOCK, _COUNTED = 20_000, 64
 #: Shingles between two levels of a prefix tree.
 _STRIDE = 16
 
@@ -62,7 +69,7 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits((smallest >> np.uint32(4)).astype(np.uint8) & 1).tobytes()
 
 
-def _describe_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_rows(batches: Iterator[pa.RecordBatch], exact: bool) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sizes, digests, keys, sketches = [], [], [], []
         for shingles in shingle_sets(batch.column(1)):
@@ -73,8 +80,12 @@ def _describe_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             # Two independent sums over the set make a 128-bit digest.
             sums = np.array([shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)])
             digests.append(sums.tobytes())
-            first = shingles[:_KEYED]
-            keys.append(mix(first[1:] + mix(first[:-1])).view(np.int64))
+            if exact:
+                # Sets that share none of these have too few shingles left to be similar.
+                keys.append(shingles[: len(shingles) * (100 - SIMILARITY) // 100 + 1].view(np.int64))
+            else:
+                first = shingles[:_KEYED]
+                keys.append(mix(first[1:] + mix(first[:-1])).view(np.int64))
             sketches.append(sketch(shingles))
         arrays = [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
         yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "row", "n_shingles", "digest", "keys", "sketch"])
@@ -240,31 +251,52 @@ def _link_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _meetings(group: str, member: str, blocks: Column) -> Column:
+    """The pairs of blocks that a member of a group takes part in, so that any two members meet in one."""
+    own = F.pmod(F.xxhash64(member), blocks).cast("int")
+    return F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64(group, F.least(own, other), F.greatest(own, other)))
+
+
+def _similar_candidates(distinct: DataFrame, described: DataFrame) -> DataFrame:
+    """Leaders and members of the groups that share a key and have similar sketches."""
+    # Counting only says how many tasks share a key's documents, so a part of them will do.
+    part = described.where("digest is not null").where(F.pmod(F.xxhash64("digest"), F.lit(_COUNTED)) == 0).groupBy("digest").agg(F.first("keys").alias("keys"))
+    size = F.count(F.lit(1)) * _COUNTED
+    common = part.select(F.explode("keys").alias("key")).groupBy("key").agg(F.ceil(size / _KEY_BLOCK).cast("int").alias("_blocks")).where("_blocks > 1")
+    # As a table its size is known, so it is only sent to every task if it is small.
+    common = store_table(common, fresh_path(described.sparkSession, "common_keys"))
+    keyed = distinct.select("rep", "sketch", F.explode("keys").alias("key")).join(common, "key", "left")
+    places = F.when(F.col("_blocks").isNull(), F.array("key")).otherwise(_meetings("key", "rep", F.col("_blocks")))
+    return (
+        keyed.select("rep", "sketch", F.explode(places).alias("key")).repartition("key").sortWithinPartitions("key")
+        .mapInArrow(_candidate_rows, "leader binary, member binary")
+    )
+
+
+def _exact_candidates(distinct: DataFrame) -> DataFrame:
+    """Leaders and members of the groups that share a key, whatever their sketches."""
+    keyed = distinct.select("rep", F.explode("keys").alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min("rep").alias("leader"), F.count(F.lit(1)).alias("_members")).where("_members > 1")
+    return keyed.join(leaders, "key").select("leader", F.col("rep").alias("member"))
+
+
+def _grouped(docs: DataFrame, doc_id: str, text: str, exact: bool = False) -> DataFrame:
     """Every row with its key and, if it has near duplicates, the first document of its group."""
     storage_root(docs.sparkSession)
     id_name = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"), row_key(doc_id, text).alias("row"))
     described = rows.mapInArrow(
-        _describe_rows, f"doc_id {id_name}, row binary, n_shingles long, digest binary, keys array<long>, sketch binary"
+        partial(_describe_rows, exact=exact), f"doc_id {id_name}, row binary, n_shingles long, digest binary, keys array<long>, sketch binary"
     ).checkpoint()
     # Null ids come last.
     place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
     distinct = described.where("digest is not null").groupBy("digest").agg(
         F.min(place).alias("_first"), F.count(F.lit(1)).alias("_copies"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")
     ).withColumn("rep", F.col("_first.row"))
-    keyed = distinct.select("rep", "sketch", F.explode("keys").alias("key"))
-    candidates = (
-        keyed.repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_candidate_rows, "leader binary, member binary")
-        .distinct().checkpoint()
-    )
+    candidates = (_exact_candidates(distinct) if exact else _similar_candidates(distinct, described)).distinct().checkpoint()
     # A group of several blocks is compared block by block: each member goes wherever its block is needed.
     blocks = candidates.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("_blocks"))
-    own = F.pmod(F.xxhash64("member"), F.col("_blocks")).cast("int")
-    meetings = F.transform(
-        F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.xxhash64("leader", F.least(own, other), F.greatest(own, other))
-    )
+    meetings = _meetings("leader", "member", F.col("_blocks"))
     placed = candidates.join(blocks, "leader").groupBy(F.col("member").alias("row")).agg(F.flatten(F.collect_set(meetings)).alias("groups"))
     sets = rows.join(placed, "row").select("row", "text", "groups").mapInArrow(_shingle_rows, "row binary, shingles binary, groups array<long>")
     links = (
@@ -285,7 +317,7 @@ def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return described.select("doc_id", "row", "n_shingles", "digest").join(named, "digest", "left")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", exact: bool = False) -> DataFrame:
     """The group of near duplicates of every document.
 
     Columns: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
@@ -294,9 +326,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     are told apart by id and text, so ids may be null or repeated; a group has
     a null ``component_id`` only if none of its documents has an id. Rows that
     repeat an id each give a row. An empty table gives no rows.
+
+    ``exact`` rules out the tiny chance to miss a link. It compares many more
+    documents, all that share one of a fifth of their shingles, so it suits
+    audits and corpora without passages that very many documents share.
     """
     component = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
-    return _grouped(docs, doc_id, text).select("doc_id", "n_shingles", component.alias("component_id"))
+    return _grouped(docs, doc_id, text, exact).select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
