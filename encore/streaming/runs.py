@@ -26,8 +26,12 @@ from encore.streaming import jobs
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic table of a tables directory, read as a stream of records."""
-    return file_topic_stream(spark, tables_dir, glob=f"{TOPIC_RECORDS}.parquet")
+    """The topic table of a tables directory, read as a stream of records.
+
+    The table may be one file or a folder of files. The braces make the path a
+    pattern, which a file stream accepts for both.
+    """
+    return file_topic_stream(spark, f"{tables_dir.rstrip('/')}/{{{TOPIC_RECORDS}}}.parquet", glob="*")
 
 
 def run_to_end(query) -> None:
