@@ -8,13 +8,14 @@ that it has plays for.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import fresh_path
-from encore.functions.times import utc_date, utc_instant
+from encore.functions.times import utc_date
 from encore.operators.predicates import PLAY
 from encore.plans.staging import EVENT_TIME_SQL, timed_events
 from encore.sources.tables import path_exists
@@ -34,8 +35,14 @@ def _stored(spark: SparkSession, table: str, schema: str, days: list[date] | Non
 
 
 def _write(rows: DataFrame, table: str) -> None:
-    """Replace what this load wrote before; everything else stays."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*_PARTS).parquet(table)
+    """Replace what this load wrote before; everything else stays.
+
+    Rebalancing by day keeps the files few: one for each day, unless it is large.
+    """
+    (
+        rows.hint("rebalance", "report_date")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*_PARTS).parquet(table)
+    )
 
 
 def restate_for_load(plays: DataFrame, store: str, load: date) -> None:
@@ -46,8 +53,8 @@ def restate_for_load(plays: DataFrame, store: str, load: date) -> None:
     same again.
     """
     spark = plays.sparkSession
-    cells = plays.groupBy(utc_date("event_timestamp").alias("report_date"), "user_id").agg(F.count(F.lit(1)).alias("_plays")).persist()
-    days = [row[0] for row in cells.select("report_date").distinct().collect()]
+    cells = plays.groupBy(utc_date("event_timestamp").alias("report_date"), "user_id").agg(F.count(F.lit(1)).alias("_plays"))
+    days = [row[0] for row in plays.select(utc_date("event_timestamp")).distinct().collect()]
     earlier = F.col("load_date") < F.lit(load)
     known = _stored(spark, f"{store}/listeners", LISTENERS_SCHEMA, days).where(earlier).select("report_date", "user_id", F.lit(True).alias("_known"))
     marked = cells.join(known, ["report_date", "user_id"], "left")
@@ -56,12 +63,14 @@ def restate_for_load(plays: DataFrame, store: str, load: date) -> None:
         F.max("plays").alias("_plays_before"), F.max("listeners").alias("_listeners_before")
     )
     added = marked.groupBy("report_date").agg(F.sum("_plays").alias("new_plays"), F.count(F.when(F.col("_known").isNull(), 1)).alias("_new_listeners"))
-    _write(added.join(before, "report_date", "left").select(
+    versions = added.join(before, "report_date", "left").select(
         "new_plays", (F.coalesce("_plays_before", F.lit(0)) + F.col("new_plays")).alias("plays"),
         (F.coalesce("_listeners_before", F.lit(0)) + F.col("_new_listeners")).alias("listeners"), "report_date", this_load,
-    ), f"{store}/figures")
-    _write(marked.where(F.col("_known").isNull()).select("user_id", "report_date", this_load), f"{store}/listeners")
-    cells.unpersist()
+    )
+    fresh = marked.where(F.col("_known").isNull()).select("user_id", "report_date", this_load)
+    # Neither reads what the other writes, so they can be written at the same time.
+    with ThreadPoolExecutor(2) as writers:
+        list(writers.map(_write, (versions, fresh), (f"{store}/figures", f"{store}/listeners")))
 
 
 def daily_figures(spark: SparkSession, store: str) -> DataFrame:
@@ -70,15 +79,18 @@ def daily_figures(spark: SparkSession, store: str) -> DataFrame:
 
 
 def restate_daily_figures(timed: DataFrame, store: str) -> DataFrame:
-    """Bring a store up to date load by load, oldest first; ``timed`` has each event's ``ingest_time``."""
-    plays = timed.where(F.col("event_type") == PLAY).select("user_id", "event_timestamp", "ingest_time")
-    loads = sorted(row[0] for row in plays.select(utc_date("ingest_time")).distinct().collect())
-    for load in loads:
-        start = utc_instant(load.isoformat())
-        # A range of the stored column, which the scan can skip files with.
-        today = (F.col("ingest_time") >= start) & (F.col("ingest_time") < start + F.expr("INTERVAL 24 HOURS"))
-        restate_for_load(plays.where(today), store, load)
-    return daily_figures(timed.sparkSession, store)
+    """Bring a store up to date load by load, oldest first; ``timed`` has each event's ``ingest_time``.
+
+    The plays are first laid out by load, so that each load reads its own alone.
+    """
+    spark = timed.sparkSession
+    plays = timed.where(F.col("event_type") == PLAY).select("user_id", "event_timestamp", utc_date("ingest_time").alias("load_date"))
+    by_load = fresh_path(spark, "loads")
+    plays.hint("rebalance", "load_date").write.partitionBy("load_date").parquet(by_load)
+    arrived = spark.read.schema("user_id string, event_timestamp timestamp, load_date date").parquet(by_load)
+    for load in sorted(row[0] for row in arrived.select("load_date").distinct().collect()):
+        restate_for_load(arrived.where(F.col("load_date") == F.lit(load)).drop("load_date"), store, load)
+    return daily_figures(spark, store)
 
 
 def restate_daily_figures_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,3 +104,18 @@ def test_late_plays_add_versions(spark, raw, own_duck):
     plays = timed(raw).where("event_type = 'play' AND date(ingest_time) = '2024-05-03'")
     daily_figures.restate_for_load(plays, store, date(2024, 5, 3))
     assert sorted(map(tuple, daily_figures.daily_figures(spark, store).collect())) == before
+
+
+def test_events_are_read_once_for_all_loads(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [("a", "play", datetime(2024, 5, day, 9), datetime(2024, 5, day, 10)) for day in range(1, 6)]
+    events = spark.createDataFrame(rows, "user_id string, event_type string, event_timestamp timestamp, ingest_time timestamp")
+    figures = daily_figures.restate_daily_figures(events.mapInArrow(count, events.schema), fresh_path(spark, "figures"))
+    assert figures.count() == 5
+    assert read.value == len(rows)
