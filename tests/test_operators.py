@@ -10,6 +10,7 @@ import random
 import numpy as np
 import pytest
 
+from encore.operators import pairs
 from encore.operators.graphs import connected_components, pagerank
 from encore.operators.ids import dense_ids
 from encore.operators.pairs import pairs_in_groups
@@ -156,6 +157,25 @@ def test_blocked_pairs_cover_each_pair_once(spark):
     assert got == want
 
 
+def test_pairs_of_large_groups_are_counted_in_place(spark, monkeypatch):
+    paired = []
+
+    def record(items, group, *rest):
+        paired.extend(row.g for row in items.select("g").distinct().collect())
+        return pairs_in_groups(items, group, *rest)
+
+    monkeypatch.setattr(pairs, "pairs_in_groups", record)
+    monkeypatch.setattr(pairs, "_STRIP", 8)
+    monkeypatch.setattr(pairs, "_RETURNED", 4)
+    rng = random.Random(5)
+    groups = {g: rng.sample(range(200), 90 if g < 3 else rng.randint(1, 10)) for g in range(30)}
+    df = spark.createDataFrame([(g, f"i{j}") for g, items in groups.items() for j in items], "g long, item string")
+    got = {(r.item_a, r.item_b): r.groups for r in pairs.pair_support(df, ["g"], "item", 2, block_size=10).collect()}
+    want = collections.Counter(p for items in groups.values() for p in itertools.combinations(sorted(f"i{j}" for j in items), 2))
+    assert got == {p: n for p, n in want.items() if n >= 2}
+    assert paired and not {0, 1, 2} & set(paired)
+
+
 def test_pagerank_matches_dense_power_iteration(spark):
     # A made-up weighted graph with a vertex that has no outgoing edge.
     edges = [("a", "b", 2.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 1.0), ("d", "a", 3.0), ("c", "e", 1.0)]
