@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from encore.operators import pairs
-from encore.operators.graphs import connected_components, pagerank
+from encore.operators.graphs import connected_components, pagerank, spanning_edges
 from encore.operators.ids import dense_ids
 from encore.operators.pairs import pairs_in_groups
 from encore.operators.sessionize import number_sessions, session_numbers, sessions, summarize_sessions
@@ -196,6 +196,14 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
 
 
+def test_dense_graph_keeps_few_edges_and_its_components(spark):
+    edges = [(f"{side}{a}", f"{side}{b}") for side in "xy" for a, b in itertools.combinations(range(40), 2)]
+    fewer = spanning_edges(spark.createDataFrame(edges, "a string, b string").repartition(3))
+    assert fewer.count() <= 3 * 78
+    got = {(r.vertex, r.component) for r in connected_components(fewer).collect()}
+    assert got == {(f"{side}{k}", f"{side}0") for side in "xy" for k in range(40)}
+
+
 def test_components_match_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "g"), ("g", "h"), ("h", "f"), ("c", "z"), ("y", "e")]
     got = {r.vertex: r.component for r in connected_components(spark.createDataFrame(edges, "a string, b string")).collect()}
