@@ -70,23 +70,33 @@ def read_hours(spark: SparkSession, table: HourlyTable) -> DataFrame:
 
 
 def hour_files(spark: SparkSession, table: HourlyTable, path: str | None = None) -> DataFrame:
-    """Records, data files and ``needed`` files of each hour, and the ``folder`` that holds them."""
+    """Records, data files and ``needed`` files of each hour, and the ``folder`` that holds them.
+
+    An hour ``in_order`` has a single file that is small enough to be read by one task.
+    """
     files = _scan(spark, table, path).groupBy(table.hour, "_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("n"))
     return files.groupBy(table.hour).agg(
         F.sum("n").alias("records"), F.count(F.lit(1)).alias("files"),
         F.ceil(F.sum("file_size") / FILE_BYTES).cast("int").alias("needed"),
         F.min(F.regexp_replace("file_path", "/[^/]*$", "")).alias("folder"),
+        ((F.count(F.lit(1)) == 1) & (F.sum("file_size") <= FILE_BYTES // 4)).alias("in_order"),
     )
 
 
-def _write_hours(rows: DataFrame, files: DataFrame, path: str, hour: str) -> None:
-    """Overwrite the hours present in ``rows``, each with as many files as ``files`` says that it needs."""
+def _laid_out(rows: DataFrame, files: DataFrame, hour: str) -> DataFrame:
+    """Rows dealt to as many tasks an hour as it needs files; rows of hours in order stay in the task that reads them."""
     columns = [c for c in rows.columns if c != hour]
     part = F.pmod(F.xxhash64(*columns), F.greatest("needed", F.lit(1)))
-    (
-        rows.join(files.select(hour, "needed"), hour).withColumn("_part", part).repartition(hour, "_part").select(*rows.columns)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(hour).parquet(path)
-    )
+    # One row an hour, so small enough for every task.
+    kept = rows.join(F.broadcast(files.where("in_order").select(hour)), hour, "left_semi")
+    dealt = rows.join(F.broadcast(files.where("not in_order").select(hour, "needed")), hour).withColumn("_part", part).repartition(hour, "_part")
+    return kept.select(*rows.columns).unionByName(dealt.select(*rows.columns))
+
+
+def _write_hours(rows: DataFrame, files: DataFrame, path: str, hour: str) -> None:
+    """Overwrite the hours present in ``rows``, each with as many files as ``files`` says that it needs."""
+    laid_out = _laid_out(rows, files, hour)
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(hour).parquet(path)
 
 
 def _content(rows: DataFrame, hour: str) -> DataFrame:
@@ -104,7 +114,7 @@ def _replace(spark: SparkSession, table: HourlyTable, rows: DataFrame, due: Data
         raise ValueError(f"{table.path} belongs to a stream's file sink, whose log names its files; copy its hours to a table first")
     copy = fresh_path(spark, "replacements")
     hours = store_table(hour_files(spark, table).join(due.select(table.hour), table.hour, "left_semi"), f"{copy}-hours")
-    rows = rows.join(hours.select(table.hour), table.hour, "left_semi").select(*table.schema.names)
+    rows = rows.join(F.broadcast(hours.select(table.hour)), table.hour, "left_semi").select(*table.schema.names)
     _write_hours(rows, hours, copy, table.hour)
     copied = _content(_scan(spark, table, copy), table.hour)
     if not _content(rows, table.hour).exceptAll(copied).isEmpty():

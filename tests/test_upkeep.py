@@ -42,6 +42,17 @@ def test_merged_once(spark, lake):
     assert data_files(path) == files
 
 
+def test_hours_in_order_are_not_shuffled(spark, lake):
+    table = lake_table(lake[0])
+    rows, files = spark.read.schema(table.schema).parquet(table.path), upkeep.hour_files(spark, table)
+    single = {r["ingest_hour"] for r in files.where("files = 1").collect()}
+    assert single == {r["ingest_hour"] for r in files.where("in_order").collect()} and 0 < len(single) < files.count()
+    laid_out = upkeep._laid_out(rows, files, "ingest_hour")
+    assert records(laid_out) == records(rows)
+    in_place, dealt = laid_out._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "Join LeftSemi" in in_place and "Join Inner" in dealt
+
+
 def test_large_hours_keep_several_files(spark, lake, monkeypatch):
     monkeypatch.setattr(upkeep, "FILE_BYTES", 4_000)
     path, before = lake
