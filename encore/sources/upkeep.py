@@ -74,22 +74,37 @@ def hour_files(spark: SparkSession, table: HourlyTable, path: str | None = None)
 
     An hour ``in_order`` has a single file that is small enough to be read by one task.
     """
-    files = _scan(spark, table, path).groupBy(table.hour, "_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("n"))
-    return files.groupBy(table.hour).agg(
-        F.sum("n").alias("records"), F.count(F.lit(1)).alias("files"),
+    return _files_by_hour(_scan(spark, table, path), table.hour)
+
+
+def _files_by_hour(rows: DataFrame, hour: str, condition: Column | None = None) -> DataFrame:
+    """``hour_files`` of scanned rows, and how many of an hour's records are ``meant`` by a condition."""
+    meant = F.lit(False) if condition is None else condition
+    files = rows.groupBy(hour, "_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("n"), F.count_if(meant).alias("meant"))
+    return files.groupBy(hour).agg(
+        F.sum("n").alias("records"), F.sum("meant").alias("meant"), F.count(F.lit(1)).alias("files"),
         F.ceil(F.sum("file_size") / FILE_BYTES).cast("int").alias("needed"),
         F.min(F.regexp_replace("file_path", "/[^/]*$", "")).alias("folder"),
         ((F.count(F.lit(1)) == 1) & (F.sum("file_size") <= FILE_BYTES // 4)).alias("in_order"),
     )
 
 
+def _with_records(hours: DataFrame, *columns: str) -> DataFrame:
+    """Hours to join scanned rows with, so that only the partitions of these hours are read.
+
+    There is one row an hour, so small enough for every task. All of them have
+    records, but Spark prunes partitions by a join only if its small side is
+    filtered by a comparison.
+    """
+    return F.broadcast(hours.where(F.col("records") > 0).select(*columns))
+
+
 def _laid_out(rows: DataFrame, files: DataFrame, hour: str) -> DataFrame:
     """Rows dealt to as many tasks an hour as it needs files; rows of hours in order stay in the task that reads them."""
     columns = [c for c in rows.columns if c != hour]
     part = F.pmod(F.xxhash64(*columns), F.greatest("needed", F.lit(1)))
-    # One row an hour, so small enough for every task.
-    kept = rows.join(F.broadcast(files.where("in_order").select(hour)), hour, "left_semi")
-    dealt = rows.join(F.broadcast(files.where("not in_order").select(hour, "needed")), hour).withColumn("_part", part).repartition(hour, "_part")
+    kept = rows.join(_with_records(files.where("in_order"), hour), hour, "left_semi")
+    dealt = rows.join(_with_records(files.where("not in_order"), hour, "needed"), hour).withColumn("_part", part).repartition(hour, "_part")
     return kept.select(*rows.columns).unionByName(dealt.select(*rows.columns))
 
 
@@ -109,13 +124,15 @@ def _content(rows: DataFrame, hour: str) -> DataFrame:
 
 
 def _replace(spark: SparkSession, table: HourlyTable, rows: DataFrame, due: DataFrame) -> None:
-    """Give the hours listed in ``due`` the content ``rows``, after checking a copy of it."""
+    """Give the hours in ``due``, which are rows of ``hour_files``, their content in ``rows``, after checking a copy of it."""
     if path_exists(spark, f"{table.path}/_spark_metadata"):
         raise ValueError(f"{table.path} belongs to a stream's file sink, whose log names its files; copy its hours to a table first")
     copy = fresh_path(spark, "replacements")
-    hours = store_table(hour_files(spark, table).join(due.select(table.hour), table.hour, "left_semi"), f"{copy}-hours")
-    rows = rows.join(F.broadcast(hours.select(table.hour)), table.hour, "left_semi").select(*table.schema.names)
+    # Records without an hour stay where they are.
+    hours = store_table(due.where(F.col(table.hour).isNotNull()), f"{copy}-hours")
+    rows = rows.select(*table.schema.names)
     _write_hours(rows, hours, copy, table.hour)
+    rows = rows.join(_with_records(hours, table.hour), table.hour, "left_semi")
     copied = _content(_scan(spark, table, copy), table.hour)
     if not _content(rows, table.hour).exceptAll(copied).isEmpty():
         raise ChangedRecords(f"the copy in {copy} differs from the records of {table.path}; the table is unchanged")
@@ -129,8 +146,9 @@ def finish_replacement(spark: SparkSession, table: HourlyTable) -> None:
     if copy is None:
         return
     nothing = spark.createDataFrame([], table.schema)
-    filled = hour_files(spark, table, copy)
-    _write_hours(_scan(spark, table, copy), filled, table.path, table.hour)
+    rows = _scan(spark, table, copy)
+    filled = _files_by_hour(rows, table.hour).checkpoint()
+    _write_hours(rows, filled, table.path, table.hour)
     # Hours that keep no record; at most one row an hour reaches the driver.
     emptied = spark.read.parquet(f"{copy}-hours").join(filled, table.hour, "left_anti").select("folder").collect()
     without_hour = nothing.drop(table.hour).coalesce(1)
@@ -147,10 +165,11 @@ def merge_small_files(spark: SparkSession, table: HourlyTable) -> DataFrame:
     ``files_after``. Hours that are in order are not written again.
     """
     finish_replacement(spark, table)
-    before = hour_files(spark, table).checkpoint()
+    rows = _scan(spark, table)
+    before = _files_by_hour(rows, table.hour).checkpoint()
     due = before.where(F.col("files") > F.greatest("needed", F.lit(1)))
     if not due.isEmpty():
-        _replace(spark, table, _scan(spark, table), due)
+        _replace(spark, table, rows, due)
     after = hour_files(spark, table).select(table.hour, "records", F.col("files").alias("files_after"))
     return before.select(table.hour, F.col("files").alias("files_before")).join(after, table.hour).select(
         table.hour, "records", "files_before", "files_after"
@@ -165,8 +184,8 @@ def erase_records(spark: SparkSession, table: HourlyTable, condition: Column) ->
     """
     finish_replacement(spark, table)
     rows, meant = _scan(spark, table), F.coalesce(condition, F.lit(False))
-    report = rows.groupBy(table.hour).agg(F.count_if(meant).alias("rows_removed"), F.count_if(~meant).alias("rows_left")).checkpoint()
-    due = report.where(F.col("rows_removed") > 0)
+    before = _files_by_hour(rows, table.hour, meant).checkpoint()
+    due = before.where(F.col("meant") > 0)
     if not due.isEmpty():
         _replace(spark, table, rows.where(~meant), due)
-    return report
+    return before.select(table.hour, F.col("meant").alias("rows_removed"), (F.col("records") - F.col("meant")).alias("rows_left"))

@@ -53,6 +53,38 @@ def test_hours_in_order_are_not_shuffled(spark, lake):
     assert "Join LeftSemi" in in_place and "Join Inner" in dealt
 
 
+def test_only_hours_with_the_records_are_read_again(spark, lake, monkeypatch):
+    """The whole table is scanned once; after that, joins with the hours to replace choose the partitions."""
+    path, _ = lake
+    table, scan, write = lake_table(path), upkeep._scan, upkeep._write_hours
+    scans, plans = [], []
+
+    def noted_write(rows, files, target, hour):
+        plans.append(upkeep._laid_out(rows, files, hour)._jdf.queryExecution().executedPlan().toString())
+        write(rows, files, target, hour)
+
+    monkeypatch.setattr(upkeep, "_scan", lambda s, t, p=None: scans.append(p or t.path) or scan(s, t, p))
+    monkeypatch.setattr(upkeep, "_write_hours", noted_write)
+    report = upkeep.erase_records(spark, table, F.col("user_id") == "7")
+    assert 0 < report.where("rows_removed > 0").count() < report.count()
+    assert scans.count(path) == 1
+    # One scan for the hours in order and one for the others, each of them of its own partitions.
+    assert plans[0].count(" IN dynamicpruning") == 2
+
+
+def test_records_without_an_hour_stay(spark, lake):
+    path, before = lake
+    table = lake_table(path)
+    # Made-up records: one of the listener and one of somebody else, both without a time of arrival.
+    odd = spark.createDataFrame([("gone",), ("other",)], "user_id string")
+    odd.select(*[F.col(f.name) if f.name == "user_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema]).write.mode(
+        "append").partitionBy(table.hour).parquet(path)
+    for _ in range(2):
+        report = upkeep.erase_records(spark, table, F.col("user_id") == "gone")
+        assert [tuple(r) for r in report.where("rows_removed > 0").collect()] == [(None, 1, 1)]
+        assert len(records(read_lake(spark, path))) == len(before) + 2
+
+
 def test_large_hours_keep_several_files(spark, lake, monkeypatch):
     monkeypatch.setattr(upkeep, "FILE_BYTES", 4_000)
     path, before = lake
