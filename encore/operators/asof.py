song_listening_time: shuffle only the events that end a listen, once

Symptom: the report wrote about eight times its input to shuffles, as it regrouped all events by slice, by session, by user and by session again.
Evidence: on 253,011 events (5.7 MB of Parquet) it wrote 46 MB to shuffles and read 1,012,044 rows, in a plan with 21 exchanges and 5 sort-merge joins.
Fix: the small table of time slices now also tells where a session ends; events that end no listen are dropped before the shuffle, and the others stay by user and slice to the end.
Effect: at 1 GB of input CPU 991 -> 607 s, shuffle 5.00 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.77 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 554 -> 780 MB; at 6 GB of input CPU 4420 -> 2336 s, shuffle 32.63 -> 8.62 GB, spill 0.22 -> 0.01 GB, read 5.87 -> 4.60 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 1147 -> 1577 MB; with hot keys, at 1 GB of input CPU 966 -> 574 s, shuffle 4.76 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.75 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 554 -> 780 MB.

@@ -16,7 +16,8 @@ _SLICE, _AT, _LAST, _CARRIED = "_slice", "_at", "_slice_last", "_carried"
 
 
 def latest_value(
-    rows: DataFrame, key: str, at: Column, value: str, name: str, including: bool = True, slice_width: int = 6 * MICROS_PER_HOUR
+    rows: DataFrame, key: str, at: Column, value: str, name: str, including: bool = True,
+    slice_width: int = 6 * MICROS_PER_HOUR, slices: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the non-null ``value`` of the key's latest row up to this one.
 
@@ -24,13 +25,18 @@ def latest_value(
     with its sign changed the next value is found instead of the last.
     ``including`` says whether rows at the same time count. Where several of
     these have a value, any of them is taken. Rows without a key are dropped.
+
+    ``slices`` names a column that already cuts a key's time into ranges. Rows
+    that lie together by key and this column are not shuffled again.
     """
-    placed = rows.where(F.col(key).isNotNull()).withColumn(_AT, at).withColumn(_SLICE, whole_units(F.col(_AT), slice_width))
-    frame = Window.partitionBy(key, _SLICE).orderBy(_AT).rangeBetween(Window.unboundedPreceding, 0 if including else -1)
+    placed = rows.where(F.col(key).isNotNull()).withColumn(_AT, at)
+    if slices is None:
+        slices, placed = _SLICE, placed.withColumn(_SLICE, whole_units(F.col(_AT), slice_width))
+    frame = Window.partitionBy(key, slices).orderBy(_AT).rangeBetween(Window.unboundedPreceding, 0 if including else -1)
     known = F.when(F.col(value).isNotNull(), F.col(_AT))
-    before = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    slices = placed.groupBy(key, _SLICE).agg(F.max_by(value, known).alias(_LAST)).select(
-        key, _SLICE, F.last(_LAST, ignorenulls=True).over(before).alias(_CARRIED)
+    before = Window.partitionBy(key).orderBy(_AT).rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.groupBy(key, slices).agg(F.max_by(value, known).alias(_LAST), F.min(_AT).alias(_AT)).select(
+        key, slices, F.last(_LAST, ignorenulls=True).over(before).alias(_CARRIED)
     )
-    found = placed.withColumn(name, F.last(value, ignorenulls=True).over(frame)).join(slices, [key, _SLICE])
+    found = placed.withColumn(name, F.last(value, ignorenulls=True).over(frame)).join(carried, [key, slices])
     return found.withColumn(name, F.coalesce(name, _CARRIED)).select(*rows.columns, name)

@@ -119,7 +119,7 @@ def number_sessions(
 
 
 def _slice_starts(
-    events: DataFrame, user: str, ts: str, gap: int, slice_minutes: int | None
+    events: DataFrame, user: str, ts: str, gap: int, slice_minutes: int | None, keep_end: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Events with a slice no wider than the gap, and the numbered slice table.
 
@@ -146,9 +146,9 @@ def _slice_starts(
             "session_number",
             F.sum(_FIRST_FLAG).over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
-        .select(user, SLICE, F.col("session_number").cast("long").alias("session_number"))
     )
-    return e, slices
+    end = [F.max(_LAST).over(Window.partitionBy(user, "session_number")).alias("session_end_time")] if keep_end else []
+    return e, slices.select(user, SLICE, F.col("session_number").cast("long").alias("session_number"), *end)
 
 
 def session_numbers(
@@ -158,14 +158,16 @@ def session_numbers(
     gap: int = DEFAULT_GAP_MINUTES,
     slice_minutes: int | None = None,
     keep_slice: bool = False,
+    keep_end: bool = False,
 ) -> DataFrame:
     """Tag every event with its session number without sorting the events.
 
     Rows with a NULL user or time are dropped. Numbers run 1, 2, ... per user
     and equal those of ``number_sessions``; the events are only joined to the
-    small per-slice table.
+    small per-slice table. ``keep_end`` adds ``session_end_time``, the time of
+    the session's last event.
     """
-    e, slices = _slice_starts(events, user, ts, gap, slice_minutes)
+    e, slices = _slice_starts(events, user, ts, gap, slice_minutes, keep_end)
     out = e.join(slices, [user, SLICE])
     return out if keep_slice else out.drop(SLICE)
 

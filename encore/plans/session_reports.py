@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from encore.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, utc_date, whole_units
 from encore.operators.asof import latest_value
 from encore.operators.predicates import PLAY
-from encore.operators.sessionize import session_numbers, sessions
+from encore.operators.sessionize import SLICE, session_numbers, sessions
 from encore.plans.marts import SESSION_EVENTS_SQL, SESSIONS_SQL
 from encore.plans.staging import timed_events
 
@@ -78,19 +78,20 @@ def song_listening_time(timed: DataFrame) -> DataFrame:
     instant the smallest id counts. Sessions of a user follow one another, so
     the next ending of the user, cut at the end of the session, is the right
     one, and it is found without putting a session in order in one task.
+
+    Other events only matter for where sessions end, which is known by time
+    slice. So only events that end a listen are shuffled, by user and slice, and
+    every later step leaves them where they are.
     """
-    session = ["user_id", "session_number"]
-    numbered = session_numbers(timed.select("user_id", "event_timestamp", "event_type", "song_id"))
-    instants = numbered.groupBy(*session, F.unix_micros("event_timestamp").alias("_instant")).agg(
-        F.min(F.when(F.col("event_type") == PLAY, F.col("song_id"))).alias("song_id"),
-        F.max(F.when(F.col("event_type").isin(*ENDING), F.unix_micros("event_timestamp"))).alias("_ends"),
+    numbered = session_numbers(timed.select("user_id", "event_timestamp", "event_type", "song_id"), keep_slice=True, keep_end=True)
+    close, instant = F.unix_micros("session_end_time").alias("_close"), F.unix_micros("event_timestamp").alias("_instant")
+    instants = numbered.where(F.col("event_type").isin(*ENDING)).groupBy("user_id", SLICE, close, instant).agg(
+        F.min(F.when(F.col("event_type") == PLAY, F.col("song_id"))).alias("song_id")
     )
-    closes = instants.groupBy(*session).agg(F.max("_instant").alias("_close"))
     # Time runs backwards here, so the latest value is the next one.
-    followed = latest_value(instants, "user_id", -F.col("_instant"), "_ends", "_next", including=False)
-    listens = followed.where(F.col("song_id").isNotNull()).join(closes, session)
+    followed = latest_value(instants, "user_id", -F.col("_instant"), "_instant", "_next", including=False, slices=SLICE)
     length = F.least("_next", "_close") - F.col("_instant")
-    return listens.groupBy("song_id").agg(
+    return followed.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
         F.count(F.lit(1)).alias("listens"), whole_units(F.sum(length), MICROS_PER_SECOND).alias("listened_seconds")
     )
 

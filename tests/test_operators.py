@@ -9,14 +9,18 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from encore.operators import pairs
+from encore.operators.asof import latest_value
 from encore.operators.graphs import connected_components, pagerank, spanning_edges
 from encore.operators.ids import dense_ids
 from encore.operators.pairs import pairs_in_groups
-from encore.operators.sessionize import number_sessions, session_numbers, sessions, summarize_sessions
+from encore.operators.sessionize import SLICE, number_sessions, session_numbers, sessions, summarize_sessions
 from encore.operators.sketches import frequent_items
 from encore.plans.sequences import next_song_transitions, song_pairs_in_sessions
+from tests.conftest import as_multiset
 
 BASE = dt.datetime(2024, 5, 1)
 
@@ -109,6 +113,19 @@ def test_sort_free_session_numbers_match_per_user_scan(spark, seed, slice_minute
     )
 
 
+def test_session_ends_and_next_events_by_slice(spark):
+    """The end of each event's session; the next event of a user, found by slices of either kind."""
+    df = spark.createDataFrame(random_events(13), "user_id string, event_timestamp timestamp, event_type string, song_id string")
+    numbered = session_numbers(df, keep_slice=True, keep_end=True)
+    ends = summarize_sessions(number_sessions(df)).select("user_id", "session_number", F.col("session_end_time").alias("end"))
+    assert numbered.join(ends, ["user_id", "session_number"]).where("session_end_time = end").count() == numbered.count() > 0
+    rows = numbered.select("user_id", SLICE, F.unix_micros("event_timestamp").alias("at")).distinct()
+    found = [latest_value(rows, "user_id", -F.col("at"), "at", "next", including=False, slices=s).select("user_id", "at", "next") for s in (SLICE, None)]
+    following = rows.select("user_id", "at", F.lead("at").over(Window.partitionBy("user_id").orderBy("at")).alias("next"))
+    want = as_multiset(tuple(r) for r in following.collect())
+    assert [as_multiset(tuple(r) for r in f.collect()) for f in found] == [want, want]
+
+
 def test_both_session_paths_agree(spark):
     rows = random_events(9)
     df = spark.createDataFrame(rows, "user_id string, event_timestamp timestamp, event_type string, song_id string")

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from encore.plans import activity, counts, marts, sequences
+from encore.plans import activity, counts, marts, sequences, session_reports
 from encore.plans.staging import staged_events, timed_events
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
@@ -44,6 +44,19 @@ def test_sessions_scan_the_events_once(spark, sf0001):
     assert "ReusedExchange" in plan
 
 
+def test_listening_time_keeps_events_by_user_and_slice(spark, sf0001):
+    """Only the scans deal out events; sessions are never brought together in one task."""
+    # These tables are small enough to be sent to every task; large ones are not.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = final_part(executed_plan(session_reports.song_listening_time(timed_events(spark, sf0001))))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert dealt and not any("session_number" in keys or "_groupingexpression" in keys for keys in dealt)
+    assert plan.count("FileScan parquet") == 3
+
+
 def test_payloads_are_parsed_once(spark, sf0001):
     """Filters and projections on decoded fields don't repeat the parse: one payload costs the same few calls."""
     from encore.plans.inputs import topic_records
